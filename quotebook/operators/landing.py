@@ -28,8 +28,9 @@ def with_price(landing: DataFrame, currency: str = "usd") -> DataFrame:
     return landing.withColumn("price", measure(market_data(F.col("response")), PRICE, currency))
 
 
-def reject_reason(price: Column = F.col("price")) -> Column:
+def reject_reason(price: Column | None = None) -> Column:
     """First reason a landed row cannot be loaded, NULL for a valid row."""
+    price = F.col("price") if price is None else price
     return (F.when(F.col("coin_id").isNull() | F.col("date").isNull(), F.lit(NULL_KEY))
              .when(F.col("status") != 200, F.lit(FETCH_FAILED))
              .when(price.isNull(), F.lit(NO_PRICE)))
