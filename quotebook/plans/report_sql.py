@@ -379,3 +379,51 @@ ANTI JOIN ({DONE_KEYS}) k ON k.coin_id = p.coin_id AND k.date = p.date
 LEFT JOIN (SELECT coin_id, date, count(*) AS n FROM snapshot_landing GROUP BY ALL) a
   ON a.coin_id = p.coin_id AND a.date = p.date
 """
+
+DAILY_LOAD_JOB_SQL = f"""
+SELECT coin_id, date, price, response FROM coin_raw
+UNION ALL
+{INSERT_IF_ABSENT_SQL}
+"""
+
+MONTHLY_ROLLUP_REBUILD_SQL = MONTHLY_MIN_MAX_SQL
+
+TOUCHED_MONTHS = f"""
+SELECT DISTINCT coin_id, {MONTH} AS year_month FROM snapshot_landing WHERE {VALID_LANDING}
+"""
+
+MONTHLY_ROLLUP_UPSERT_SQL = f"""
+WITH daily AS ({DAILY_LOAD_JOB_SQL}),
+touched AS ({TOUCHED_MONTHS})
+SELECT a.* FROM coin_aggregated a
+ANTI JOIN touched t ON t.coin_id = a.coin_id AND t.year_month = a.year_month
+UNION ALL
+SELECT t.coin_id, t.year_month, max({CLEAN_PRICE.replace('price', 'd.price')}) AS max_price,
+       min({CLEAN_PRICE.replace('price', 'd.price')}) AS min_price
+FROM touched t
+LEFT JOIN daily d ON d.coin_id = t.coin_id AND CAST(date_trunc('month', d.date) AS DATE) = t.year_month
+GROUP BY t.coin_id, t.year_month
+"""
+
+DELETE_BY_KEY_SQL = f"""
+SELECT a.* FROM coin_aggregated a
+ANTI JOIN (SELECT DISTINCT coin_id, {MONTH} AS year_month FROM snapshot_landing
+           WHERE status = 200 AND coin_id IS NOT NULL AND date IS NOT NULL
+             AND {MONTH} = DATE '2023-06-01') k
+  ON k.coin_id = a.coin_id AND k.year_month = a.year_month
+"""
+
+TABLE_APPEND_SINK_SQL = """
+SELECT * FROM coin_aggregated UNION ALL SELECT * FROM coin_aggregated
+"""
+
+SQL_QUERY_SOURCE_SQL = """
+SELECT coin_id, date, price FROM coin_raw WHERE date >= DATE '2023-01-01'
+"""
+
+LAND_SNAPSHOTS_SQL = """
+SELECT coin_id, date, response, arrival_seq FROM snapshot_landing
+WHERE status = 200 AND coin_id IS NOT NULL AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY coin_id, date
+                           ORDER BY arrival_seq DESC, response DESC NULLS LAST) = 1
+"""

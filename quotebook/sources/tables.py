@@ -24,8 +24,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan a Parquet table at ``path`` with a declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Scan a Parquet table at ``path`` with a declared schema, columns in declared order.
+
+    Partition columns (taken from folder names) would otherwise come last.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -35,7 +38,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
     An empty write still leaves Parquet footers with the schema, so the table
     reads back with its columns before any row arrives.
     """
-    if _exists(spark, path):
+    if exists(spark, path):
         return
     writer = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_by:
@@ -43,9 +46,20 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint asks adaptive execution for a shuffle on the partition
+    columns whose output it coalesces when small and splits when skewed, so
+    each table partition gets a few files of sensible size instead of one
+    file per writing task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``; earlier rows stay."""
-    writer = df.write.mode("append")
+    writer = clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -57,7 +71,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     ``df`` must not be computed from ``path`` itself; cut its lineage first
     (see :func:`quotebook.operators.common.materialize`).
     """
-    (df.write.mode("overwrite")
+    (clustered(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -65,13 +79,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path`` with ``df`` (lineage already cut)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = clustered(df, partition_by).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
