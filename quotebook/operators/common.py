@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotebook.functions.json_fields import nan_to_null
+from quotebook.session import new_work_dir
 
 # Broadcast a join side only when a count has shown it holds at most this many
 # rows; otherwise the join shuffles both sides and AQE decides at run time.
@@ -22,13 +23,18 @@ def clean_price(df: DataFrame, price: str = "price") -> DataFrame:
     return df.withColumn(price, nan_to_null(F.col(price)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder in the shared checkpoint folder; read it back.
 
-    Used before overwriting a table that ``df`` was computed from, and to make
-    a multi-step job restartable from the saved step rather than from sources.
+    This cuts the lineage: used before overwriting a table that ``df`` was
+    computed from, and to make later steps read saved rows instead of
+    recomputing (or re-fetching) them.  Unlike ``DataFrame.checkpoint``, the
+    rows are computed by a single job.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_small(large: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
@@ -42,11 +48,3 @@ def join_small(large: DataFrame, small: DataFrame, on: list[str] | str, how: str
         small = F.broadcast(small)
     return large.join(small, on, how)
 
-
-def latest(order: Column, *values: Column) -> Column:
-    """A struct of ``order`` and ``values`` whose ``max`` picks the latest row.
-
-    ``max``/``min`` over such a struct are partial-aggregatable, so picking the
-    first or last row of a key never sorts or collects a group.
-    """
-    return F.struct(order.alias("k0"), *[v.alias(f"v{i}") for i, v in enumerate(values)])
