@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotebook.operators.common import series_window
+from quotebook.functions.labels import price_label
+from quotebook.operators.common import clean_price, series_window
 
 
 def with_neighbours(df: DataFrame, price: str = "price", key: str = "coin_id",
@@ -108,3 +109,20 @@ def latest_row(panel: DataFrame, value: str = "price", key: str = "coin_id",
     pick = F.max(F.struct(F.col(time).alias("t"), F.col(value).alias("v")))
     return (panel.groupBy(key).agg(pick.alias("_last"))
                  .select(key, F.col("_last.t").alias(time), F.col("_last.v").alias(value)))
+
+
+def trailing_days(panel: DataFrame, as_of: str | None, days: int = 30,
+                  time: str = "date") -> DataFrame:
+    """Rows dated strictly after ``as_of - days``, with no upper bound.
+
+    ``as_of=None`` anchors on the current day.
+    """
+    anchor = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return panel.where(F.col(time) > F.date_sub(anchor, days))
+
+
+def recent_price_series(panel: DataFrame, as_of: str | None, days: int = 30) -> DataFrame:
+    """Each coin's trailing prices with a display label, ordered by day then coin."""
+    rows = clean_price(trailing_days(panel.select("date", "coin_id", "price"), as_of, days))
+    return (rows.select("date", "coin_id", "price", price_label("price").alias("label"))
+                .orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("coin_id")))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebook.functions.json_fields import MARKET_CAP, PRICE, VOLUME, market_data, measure
-from quotebook.functions.labels import price_label
 from quotebook.operators import backfill, calendar, features, forecast, landing, monthly
 from quotebook.operators import rebound, risk, series
 from quotebook.operators.common import clean_price
@@ -92,11 +91,7 @@ def recent_price_series(spark: SparkSession, tables_dir: str, as_of: str | None
 
     ``as_of=None`` uses the current day.
     """
-    anchor = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    rows = clean_price(_raw(spark, tables_dir).select("date", "coin_id", "price"))
-    recent = rows.where(F.col("date") > F.date_sub(anchor, days))
-    return (recent.select("date", "coin_id", "price", price_label("price").alias("label"))
-                  .orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("coin_id")))
+    return series.recent_price_series(_raw(spark, tables_dir), as_of, days)
 
 
 def risk_level(spark: SparkSession, tables_dir: str, high: float = 0.5,
