@@ -24,10 +24,21 @@ KEYS = ["coin_id", "date"]
 
 
 def with_price(landing: DataFrame, currency: str = "usd") -> DataFrame:
-    """Add ``price``: the document's finite price in ``currency`` or NULL."""
+    """Add ``price``: the document's finite price in ``currency`` or NULL.
+
+    A frame that already has ``price`` was parsed before (see
+    :func:`parsed_landing`) and is returned as it is.
+    """
+    if "price" in landing.columns:
+        return landing
     return landing.withColumn("price", measure(market_data(F.col("response")), PRICE, currency))
 
 
+def parsed_landing(landing: DataFrame, currency: str = "usd") -> DataFrame:
+    """The landing with its price parsed once, for callers that use it several times."""
+    return with_price(landing, currency)
+
+
 def reject_reason(price: Column | None = None) -> Column:
     """First reason a landed row cannot be loaded, NULL for a valid row."""
     price = F.col("price") if price is None else price

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,30 +84,39 @@ def read_rejects(spark: SparkSession, stored: StoredTables) -> DataFrame:
 
 def seed_tables(spark: SparkSession, stored: StoredTables, coin_raw: DataFrame,
                 coin_aggregated: DataFrame) -> None:
-    """Create the tables and fill them with existing daily and monthly rows."""
-    create_tables(spark, stored)
+    """Fill the tables with existing daily and monthly rows (creating what stays empty)."""
     tables.append_rows(coin_raw.withColumn("year_month", month_start("date")),
                        stored.coin_raw, MONTH_PARTITION)
     tables.append_rows(coin_aggregated, stored.coin_aggregated, MONTH_PARTITION)
+    create_tables(spark, stored)
 
 
 def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFrame,
-                    currency: str = "usd") -> DataFrame:
-    """Append the first valid landing of every key not yet stored; return the added rows."""
-    added = materialize(landing_ops.insert_if_absent(landing, read_daily(spark, stored),
-                                                     currency))
+                    currency: str = "usd", keep: bool = False) -> DataFrame | None:
+    """Append the first valid landing of every key not yet stored.
+
+    The anti-join and the append run as one job: the scan lists the daily
+    table's files when planned, and the new files are committed at the end.
+    With ``keep``, the added rows are saved first and returned (a lazy frame
+    would find nothing left to add once the append is done).
+    """
+    added = landing_ops.insert_if_absent(landing, read_daily(spark, stored), currency)
+    if keep:
+        added = materialize(added, "added-days")
     tables.append_rows(added.withColumn("year_month", month_start("date")),
                        stored.coin_raw, MONTH_PARTITION)
-    return added
+    return added if keep else None
 
 
 def refresh_touched_months(spark: SparkSession, stored: StoredTables, landing: DataFrame,
                            currency: str = "usd") -> DataFrame:
     """Replace the monthly rows of every coin-month with a valid landing; return them."""
-    touched = materialize(monthly.touched_months(landing_ops.valid_rows(landing, currency)))
+    touched = monthly.touched_months(landing_ops.valid_rows(landing, currency))
     rows = monthly.refresh_monthly(read_monthly(spark, stored), read_daily(spark, stored),
                                    touched)
-    rows = materialize(rows)
+    # The new rows are computed from the monthly table they replace: save
+    # them before the overwrite deletes their sources.
+    rows = materialize(rows, "monthly-rows")
     tables.overwrite_partitions(rows, stored.coin_aggregated, MONTH_PARTITION)
     return touched
 
@@ -121,10 +131,18 @@ def quarantine_rejects(stored: StoredTables, landing: DataFrame, batch_id: int,
 
 def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, batch_id: int,
                currency: str = "usd") -> None:
-    """Apply one batch of landed rows: new days, touched months, rejects."""
-    append_new_days(spark, stored, landing, currency)
-    refresh_touched_months(spark, stored, landing, currency)
-    quarantine_rejects(stored, landing, batch_id, currency)
+    """Apply one batch of landed rows: new days, touched months, rejects.
+
+    The documents are parsed once and the parsed batch is kept (memory, then
+    disk) for the three steps; a lost block is recomputed from the landing.
+    """
+    parsed = landing_ops.parsed_landing(landing, currency).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new_days(spark, stored, parsed, currency)
+        refresh_touched_months(spark, stored, parsed, currency)
+        quarantine_rejects(stored, parsed, batch_id, currency)
+    finally:
+        parsed.unpersist()
 
 
 def batch_label(landing: DataFrame) -> int:

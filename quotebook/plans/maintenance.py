@@ -63,7 +63,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd"
     """
     stored = _seeded(spark, tables_dir, "insert-if-absent", work_root)
     landed = read_table(spark, tables_dir, "snapshot_landing")
-    return loading.append_new_days(spark, stored, landed, currency)
+    return loading.append_new_days(spark, stored, landed, currency, keep=True)
 
 
 def monthly_rollup_upsert(spark: SparkSession, tables_dir: str, currency: str = "usd",
@@ -74,8 +74,7 @@ def monthly_rollup_upsert(spark: SparkSession, tables_dir: str, currency: str =
     """
     stored = _seeded(spark, tables_dir, "monthly-upsert", work_root)
     landed = read_table(spark, tables_dir, "snapshot_landing")
-    loading.append_new_days(spark, stored, landed, currency)
-    loading.refresh_touched_months(spark, stored, landed, currency)
+    loading.load_batch(spark, stored, landed, loading.batch_label(landed), currency)
     return loading.read_monthly(spark, stored)
 
 

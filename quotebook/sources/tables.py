@@ -40,7 +40,8 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     if exists(spark, path):
         return
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    empty = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+    writer = empty.write.mode("ignore")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
