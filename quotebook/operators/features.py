@@ -71,7 +71,7 @@ def feature_table(panel: DataFrame, calendar: DataFrame, lags: int = 7, rows: in
         variance.alias("r7_price_variance"),
         *lag_columns("volume", lags, "volume_d"),
     ).withColumn("price_diff", F.try_divide(F.col("price"), F.col("price_d2")))
-    worst = F.min("price_diff").over(Window.partitionBy("coin_id"))
-    wide = wide.withColumn("risk_level", risk_label(worst, high, medium))
+    wide = wide.withColumn("_worst", F.min("price_diff").over(Window.partitionBy("coin_id")))
+    wide = wide.withColumn("risk_level", risk_label(F.col("_worst"), high, medium))
     wide = wide.select("*", *calendar_parts("date"))
     return with_holiday_flags(wide, calendar, flags).select(*FEATURE_COLUMNS)

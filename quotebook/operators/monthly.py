@@ -47,10 +47,6 @@ def monthly_summary(panel: DataFrame, key: str = "coin_id", time: str = "date",
                      F.max(price).alias("max_price")))
 
 
-def _null_safe_differs(a: str, b: str):
-    return ~F.col(a).eqNullSafe(F.col(b))
-
-
 def monthly_table_audit(panel: DataFrame, stored: DataFrame, key: str = "coin_id",
                         time: str = "date", price: str = "price") -> DataFrame:
     """Every disagreement between a stored monthly table and a recomputation.
@@ -58,25 +54,25 @@ def monthly_table_audit(panel: DataFrame, stored: DataFrame, key: str = "coin_id
     ``missing``: expected, not stored; ``orphan``: stored without daily rows
     that month; ``stale``: a stored row differs (NULL equals only NULL);
     ``repeated``: stored more than once, all equal to the expected row.
+
+    Stored rows are reduced per pair to a count and their least and greatest
+    ``(max_price, min_price)``: all rows equal the expected row exactly when
+    those two agree with each other and with it.  So the recomputation is
+    joined once, pair to pair.
     """
     expected = monthly_min_max(panel, key, time, price).select(
         key, "year_month", F.col("max_price").alias("expected_max"),
         F.col("min_price").alias("expected_min"), F.lit(True).alias("_expected"))
-    # Stored rows are reduced to one row per pair before the join; the stale
-    # test needs only whether some row differs, which is an aggregate.
-    stored_pairs = (stored.select(key, "year_month", "max_price", "min_price")
-                          .join(expected.select(key, "year_month", "expected_max",
-                                                "expected_min"),
-                                [key, "year_month"], "left")
-                          .groupBy(key, "year_month")
-                          .agg(F.count(F.lit(1)).alias("n_stored"),
-                               F.max((_null_safe_differs("max_price", "expected_max")
-                                      | _null_safe_differs("min_price", "expected_min"))
-                                     .cast("int")).alias("_differs")))
+    pair = F.struct("max_price", "min_price")
+    stored_pairs = stored.groupBy(key, "year_month").agg(
+        F.count(F.lit(1)).alias("n_stored"), F.min(pair).alias("_lo"), F.max(pair).alias("_hi"))
     both = expected.join(stored_pairs, [key, "year_month"], "full")
+    differs = (~F.col("_lo").eqNullSafe(F.col("_hi"))
+               | ~F.col("_lo.max_price").eqNullSafe(F.col("expected_max"))
+               | ~F.col("_lo.min_price").eqNullSafe(F.col("expected_min")))
     issue = (F.when(F.col("n_stored").isNull(), F.lit("missing"))
               .when(F.col("_expected").isNull(), F.lit("orphan"))
-              .when(F.col("_differs") == 1, F.lit("stale"))
+              .when(differs, F.lit("stale"))
               .when(F.col("n_stored") > 1, F.lit("repeated")))
     return (both.select(key, "year_month", issue.alias("issue"),
                         F.coalesce("n_stored", F.lit(0)).cast("long").alias("n_stored"),

@@ -91,8 +91,23 @@ def seed_tables(spark: SparkSession, stored: StoredTables, coin_raw: DataFrame,
     create_tables(spark, stored)
 
 
+def batch_months(landing: DataFrame, currency: str = "usd") -> list:
+    """The distinct months of a batch's valid landings (a list bounded by the calendar).
+
+    Loads read only these partitions of the stored tables, so a batch costs
+    what it touches, not the size of the history.
+    """
+    valid = landing_ops.valid_rows(landing, currency)
+    return sorted(r[0] for r in valid.select(month_start("date")).distinct().collect())
+
+
+def _months_of(df: DataFrame, months: list | None) -> DataFrame:
+    return df if months is None else df.where(F.col("year_month").isin(months))
+
+
 def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFrame,
-                    currency: str = "usd", keep: bool = False) -> DataFrame | None:
+                    currency: str = "usd", keep: bool = False,
+                    months: list | None = None) -> DataFrame | None:
     """Append the first valid landing of every key not yet stored.
 
     The anti-join and the append run as one job: the scan lists the daily
@@ -100,7 +115,8 @@ def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFram
     With ``keep``, the added rows are saved first and returned (a lazy frame
     would find nothing left to add once the append is done).
     """
-    added = landing_ops.insert_if_absent(landing, read_daily(spark, stored), currency)
+    daily = _months_of(read_daily(spark, stored), months)
+    added = landing_ops.insert_if_absent(landing, daily, currency)
     if keep:
         added = materialize(added, "added-days")
     tables.append_rows(added.withColumn("year_month", month_start("date")),
@@ -109,11 +125,11 @@ def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFram
 
 
 def refresh_touched_months(spark: SparkSession, stored: StoredTables, landing: DataFrame,
-                           currency: str = "usd") -> DataFrame:
+                           currency: str = "usd", months: list | None = None) -> DataFrame:
     """Replace the monthly rows of every coin-month with a valid landing; return them."""
     touched = monthly.touched_months(landing_ops.valid_rows(landing, currency))
-    rows = monthly.refresh_monthly(read_monthly(spark, stored), read_daily(spark, stored),
-                                   touched)
+    rows = monthly.refresh_monthly(_months_of(read_monthly(spark, stored), months),
+                                   _months_of(read_daily(spark, stored), months), touched)
     # The new rows are computed from the monthly table they replace: save
     # them before the overwrite deletes their sources.
     rows = materialize(rows, "monthly-rows")
@@ -138,8 +154,10 @@ def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, ba
     """
     parsed = landing_ops.parsed_landing(landing, currency).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_new_days(spark, stored, parsed, currency)
-        refresh_touched_months(spark, stored, parsed, currency)
+        months = batch_months(parsed, currency)
+        if months:
+            append_new_days(spark, stored, parsed, currency, months=months)
+            refresh_touched_months(spark, stored, parsed, currency, months=months)
         quarantine_rejects(stored, parsed, batch_id, currency)
     finally:
         parsed.unpersist()
