@@ -54,7 +54,7 @@ def run_backfill(spark: SparkSession, requests: DataFrame, transport: fetch_src.
     plan = backfill_ops.history_request_plan(requests, base)
     fetched = fetch_src.stamp_arrival(fetch_src.fetch_snapshots(plan, transport, partitions), seq)
     log = fetch_log_path(stored)
-    tables.overwrite_partitions(fetched, log, ["arrival_seq"])
+    tables.overwrite_partitions(fetched, log, ["arrival_seq"], cluster=False)
     batch = tables.read_parquet(spark, log, FETCH_LOG_SCHEMA).where(f"arrival_seq = {seq}")
     landing_src.land_documents(batch, stored.landing)
     if load:

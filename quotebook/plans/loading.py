@@ -142,7 +142,7 @@ def quarantine_rejects(stored: StoredTables, landing: DataFrame, batch_id: int,
     """Write the batch's unloadable rows under its own ``batch_id`` partition."""
     rejects = landing_ops.load_rejects(landing, currency).withColumn(
         "batch_id", F.lit(batch_id).cast("long"))
-    tables.overwrite_partitions(rejects, stored.load_rejects, ["batch_id"])
+    tables.overwrite_partitions(rejects, stored.load_rejects, ["batch_id"], cluster=False)
 
 
 def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, batch_id: int,

@@ -151,6 +151,18 @@ SELECT coin_id, CASE WHEN min(price_diff) <= 0.5 THEN 'High Risk'
 FROM ({TWO_STEP_PRICE_RATIO_SQL}) GROUP BY coin_id
 """
 
+MAX_DRAWDOWN_SQL = f"""
+SELECT coin_id, min(drawdown) AS max_drawdown,
+       arg_min(date, (drawdown, date)) FILTER (WHERE drawdown IS NOT NULL) AS trough_date,
+       arg_min(peak, (drawdown, date)) FILTER (WHERE drawdown IS NOT NULL) AS peak_price
+FROM (SELECT *, CASE WHEN peak <> 0 THEN price / peak - 1 END AS drawdown
+      FROM (SELECT coin_id, date, {CLEAN_PRICE} AS price,
+                   max({CLEAN_PRICE}) OVER (PARTITION BY coin_id ORDER BY date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+            FROM coin_raw))
+GROUP BY coin_id
+"""
+
 DAILY_PRICE_CHANGES_SQL = f"""
 SELECT coin_id, date, price, prev_price, next_price, price - prev_price AS change,
        CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price END AS pct_change

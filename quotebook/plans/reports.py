@@ -100,6 +100,11 @@ def risk_level(spark: SparkSession, tables_dir: str, high: float = 0.5,
     return risk.risk_level(_raw(spark, tables_dir), high, medium)
 
 
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, the deepest fall from a running price peak, its day and the peak."""
+    return risk.max_drawdown(_raw(spark, tables_dir))
+
+
 def two_step_price_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored day with the price two rows earlier and the ratio to it."""
     return risk.two_step_ratios(_raw(spark, tables_dir))

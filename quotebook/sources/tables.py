@@ -66,13 +66,16 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+                         cluster: bool = True) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
     ``df`` must not be computed from ``path`` itself; cut its lineage first
-    (see :func:`quotebook.operators.common.materialize`).
+    (see :func:`quotebook.operators.common.materialize`).  Pass
+    ``cluster=False`` when the partition value is one constant per write (a
+    batch id): clustering on it would funnel the batch into one task.
     """
-    (clustered(df, partition_by).write.mode("overwrite")
+    (clustered(df, partition_by if cluster else None).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))

@@ -298,3 +298,13 @@ def test_gap_rows_count_rows_not_days(spark):
     gaps = series.gap_runs(df).orderBy("gap_start").collect()
     assert [(r.gap_days, r.gap_start) for r in gaps] == [(4, dt.date(2022, 1, 2)),
                                                          (4, dt.date(2022, 1, 7))]
+
+
+def test_max_drawdown_from_running_peak(spark):
+    df = panel(spark, [100.0, 120.0, 60.0, None, 90.0, 30.0, 150.0])
+    row = risk.max_drawdown(df).collect()[0]
+    assert row.max_drawdown == pytest.approx(-0.75)
+    assert row.trough_date == START + dt.timedelta(days=5)
+    assert row.peak_price == 120.0
+    flat = risk.max_drawdown(panel(spark, [None, 0.0, 0.0], coin="z")).collect()[0]
+    assert flat.max_drawdown is None and flat.trough_date is None

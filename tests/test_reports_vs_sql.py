@@ -21,6 +21,7 @@ CASES = {
     "latest_market_cap": (reports.latest_market_cap, sql.LATEST_MARKET_CAP_SQL),
     "latest_row_per_coin": (reports.latest_row_per_coin, sql.LATEST_ROW_PER_COIN_SQL),
     "risk_level": (reports.risk_level, sql.RISK_LEVEL_SQL),
+    "max_drawdown": (reports.max_drawdown, sql.MAX_DRAWDOWN_SQL),
     "two_step_price_ratio": (reports.two_step_price_ratio, sql.TWO_STEP_PRICE_RATIO_SQL),
     "daily_price_changes": (reports.daily_price_changes, sql.DAILY_PRICE_CHANGES_SQL),
     "gap_report": (reports.gap_report, sql.GAP_REPORT_SQL),
