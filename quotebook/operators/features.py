@@ -28,6 +28,12 @@ FEATURE_COLUMNS = (
 )
 
 
+def attach_risk_level(panel: DataFrame, levels: DataFrame, key: str = "coin_id") -> DataFrame:
+    """N:1 inner join of each series' risk tier onto its rows (adaptive execution
+    broadcasts the tier table when it is small)."""
+    return panel.join(levels.select(key, "risk_level"), key, "inner")
+
+
 def lag_features(panel: DataFrame, lags: int = 7, currency: str = "usd") -> DataFrame:
     """Previous prices and volumes and the next price of every row."""
     volume = measure(market_data(F.col("response")), VOLUME, currency)

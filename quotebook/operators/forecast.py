@@ -31,6 +31,17 @@ MODEL_SCHEMA = "coin_id string, intercept double, coefficients array<double>"
 DEFAULT_CUTOFF = "2021-12-31"
 
 
+def complete_cases(rows: DataFrame, columns: list[str] = TRAINING_COLUMNS) -> DataFrame:
+    """Keep ``columns``, then drop every row with a NULL among them."""
+    return rows.select(*columns).dropna()
+
+
+def time_split(rows: DataFrame, cutoff: str = DEFAULT_CUTOFF, time: str = "date") -> DataFrame:
+    """Add ``split``: ``train`` up to and including the cutoff day, ``test`` after it."""
+    return rows.withColumn("split", F.when(F.col(time) <= F.lit(cutoff).cast("date"), "train")
+                                    .otherwise("test"))
+
+
 def model_training_set(panel: DataFrame, calendar: DataFrame, cutoff: str = DEFAULT_CUTOFF,
                        flags: dict[str, str] | None = None) -> DataFrame:
     """Complete model rows of every coin, labelled ``train`` up to the cutoff, else ``test``.
@@ -45,9 +56,7 @@ def model_training_set(panel: DataFrame, calendar: DataFrame, cutoff: str = DEFA
                        *lag_columns("price", 7, "price_d"),
                        weekend_flag("date").alias("weekend"))
     flagged = with_holiday_flags(wide, calendar, flags or DEFAULT_FLAGS)
-    complete = flagged.select(*TRAINING_COLUMNS).dropna()
-    split = F.when(F.col("date") <= F.lit(cutoff).cast("date"), "train").otherwise("test")
-    return complete.withColumn("split", split)
+    return time_split(complete_cases(flagged), cutoff)
 
 
 def fit_per_coin(training: DataFrame) -> DataFrame:

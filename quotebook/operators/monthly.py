@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotebook.functions.dates import month_label, month_start
 from quotebook.operators.common import clean_price
+from quotebook.operators.series import filter_date_range
 
 
 def monthly_avg_price(panel: DataFrame, start: str, end: str, key: str = "coin_id",
@@ -20,8 +21,7 @@ def monthly_avg_price(panel: DataFrame, start: str, end: str, key: str = "coin_i
     A month cut by the range averages only its in-range days.  ``year_month``
     is text (``yyyy-MM-01``).  The date bounds reach the Parquet scan.
     """
-    rows = clean_price(panel.select(key, time, price), price).where(
-        F.col(time).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = filter_date_range(clean_price(panel.select(key, time, price), price), start, end, time)
     return (rows.groupBy(key, month_label(F.col(time)).alias("year_month"))
                 .agg(F.avg(price).alias("avg_price"))
                 .orderBy(F.asc_nulls_last(key), F.asc_nulls_last("year_month")))

@@ -8,15 +8,17 @@ row) and is followed by a strictly higher price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebook.functions.json_fields import MARKET_CAP, market_data, measure
 from quotebook.operators.common import clean_price, series_window
+from quotebook.operators.series import filter_date_range
 
 
-def _in_range(panel: DataFrame, start: str, end: str, time: str) -> DataFrame:
-    return panel.where(F.col(time).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+def price_drop_flag(price: Column, previous: Column) -> Column:
+    """1 when the price is strictly below the previous one; 0 for a tie, a rise or a NULL."""
+    return F.when(price < previous, 1).otherwise(0)
 
 
 def rebound_rows(panel: DataFrame, start: str, end: str, streak: int = 3,
@@ -27,12 +29,12 @@ def rebound_rows(panel: DataFrame, start: str, end: str, streak: int = 3,
     Two window layers over one partitioning: neighbours first, then the
     trailing drop count.  Spark plans them behind a single exchange and sort.
     """
-    rows = clean_price(_in_range(panel, start, end, time).select(key, time, price, *(extra or [])),
+    rows = clean_price(filter_date_range(panel, start, end, time).select(key, time, price, *(extra or [])),
                        price)
     w = series_window(key, time)
     step = rows.select(
         "*",
-        F.when(F.col(price) < F.lag(price).over(w), 1).otherwise(0).alias("drop"),
+        price_drop_flag(F.col(price), F.lag(price).over(w)).alias("drop"),
         F.lead(price).over(w).alias("next_price"),
     )
     run = step.withColumn("drops3", F.sum("drop").over(w.rowsBetween(-(streak - 1), 0)))

@@ -10,13 +10,57 @@ the length of the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.functions.labels import price_label
 from quotebook.operators.common import clean_price, series_window
 
 
+def filter_date_range(panel: DataFrame, start: str, end: str, time: str = "date") -> DataFrame:
+    """Rows with ``start <= date <= end``; the bounds reach the Parquet scan."""
+    return panel.where(F.col(time).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def filter_by_key(panel: DataFrame, value: str, key: str = "coin_id") -> DataFrame:
+    """One series, matched exactly."""
+    return panel.where(F.col(key) == F.lit(value))
+
+
+def filter_key_month(panel: DataFrame, value: str, day: str, key: str = "coin_id",
+                     time: str = "date") -> DataFrame:
+    """One series within the calendar month of ``day`` (half-open month bounds)."""
+    lo = F.trunc(F.lit(day).cast("date"), "month")
+    return filter_by_key(panel, value, key).where((F.col(time) >= lo)
+                                                  & (F.col(time) < F.add_months(lo, 1)))
+
+
+def distinct_keys(panel: DataFrame, key: str = "coin_id") -> DataFrame:
+    """The series present."""
+    return panel.select(key).distinct()
+
+
+def sort_series(panel: DataFrame, *cols: str) -> DataFrame:
+    """Ascending order by ``cols`` with NULLs last; for final output only."""
+    return panel.orderBy(*[F.asc_nulls_last(c) for c in cols])
+
+
+def recency_rank(panel: DataFrame, key: str = "coin_id", time: str = "date") -> DataFrame:
+    """Add ``rank``: 1 for each series' newest row, counting back.
+
+    This costs a second sort of the panel; to pick only the newest row, use
+    :func:`latest_row`, a partial aggregate.
+    """
+    newest_first = Window.partitionBy(key).orderBy(F.col(time).desc())
+    return panel.withColumn("rank", F.row_number().over(newest_first))
+
+
+def align_on_key_date(panel: DataFrame, other: DataFrame, key: str = "coin_id",
+                      time: str = "date") -> DataFrame:
+    """Inner 1:1 join of two panels on series and day."""
+    return panel.join(other, [key, time], "inner")
+
+
 def with_neighbours(df: DataFrame, price: str = "price", key: str = "coin_id",
                     time: str = "date", prev: str = "prev_price",
                     nxt: str = "next_price") -> DataFrame:

@@ -308,3 +308,17 @@ def test_max_drawdown_from_running_peak(spark):
     assert row.peak_price == 120.0
     flat = risk.max_drawdown(panel(spark, [None, 0.0, 0.0], coin="z")).collect()[0]
     assert flat.max_drawdown is None and flat.trough_date is None
+
+
+def test_small_panel_operators(spark):
+    df = panel(spark, [1.0, 2.0, 3.0], start=dt.date(2021, 12, 30))
+    assert series.filter_key_month(df, "a", "2021-12-15").count() == 2
+    assert series.filter_date_range(df, "2021-12-31", "2022-01-01").count() == 2
+    assert series.distinct_keys(df).collect()[0].coin_id == "a"
+    ranks = {r.date: r["rank"] for r in series.recency_rank(df).collect()}
+    assert ranks[dt.date(2022, 1, 1)] == 1 and ranks[dt.date(2021, 12, 30)] == 3
+    tiers = spark.createDataFrame([("a", "Low Risk")], "coin_id string, risk_level string")
+    assert features.attach_risk_level(df, tiers).count() == 3
+    assert series.align_on_key_date(df, df.select("coin_id", "date")).count() == 3
+    split = forecast.time_split(df, "2021-12-31").orderBy("date").collect()
+    assert [r.split for r in split] == ["train", "train", "test"]
