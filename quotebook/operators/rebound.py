@@ -29,8 +29,8 @@ def rebound_rows(panel: DataFrame, start: str, end: str, streak: int = 3,
     Two window layers over one partitioning: neighbours first, then the
     trailing drop count.  Spark plans them behind a single exchange and sort.
     """
-    rows = clean_price(filter_date_range(panel, start, end, time).select(key, time, price, *(extra or [])),
-                       price)
+    in_range = filter_date_range(panel, start, end, time)
+    rows = clean_price(in_range.select(key, time, price, *(extra or [])), price)
     w = series_window(key, time)
     step = rows.select(
         "*",

@@ -38,6 +38,26 @@ def build_session(app_name: str = "quotebook", master: str | None = None,
     return builder.getOrCreate()
 
 
+def cluster_conf(shuffle_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster job whose largest shuffle moves ``shuffle_bytes``.
+
+    The shuffle starts with enough partitions for ``target_partition_bytes``
+    each (adaptive execution coalesces the ones that turn out small and splits
+    skewed ones); scans are split at the same size.  For 100 TB of landed
+    documents, whose parsed shuffles are a few TB, this gives some ten
+    thousand shuffle partitions.
+    """
+    partitions = max(200, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
