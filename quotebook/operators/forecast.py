@@ -82,16 +82,24 @@ def fit_per_coin(training: DataFrame) -> DataFrame:
     return train.groupBy("coin_id").applyInPandas(fit_group, MODEL_SCHEMA)
 
 
-def _dot(weights: Column, values: Column) -> Column:
-    products = F.zip_with(weights, values, lambda w, v: w * v)
-    return F.aggregate(products, F.lit(0.0), lambda acc, p: acc + p)
+def _weighted_sum(weights: Column, values: list[Column], offset: int = 0) -> Column:
+    """``sum(weights[offset + i] * values[i])`` written out term by term.
+
+    Unrolled arithmetic stays inside generated code, where a ``zip_with`` /
+    ``aggregate`` pair would allocate arrays and run lambdas per row.
+    """
+    total = None
+    for i, value in enumerate(values):
+        term = weights.getItem(offset + i) * value
+        total = term if total is None else total + term
+    return total
 
 
 def linear_predict(training: DataFrame, models: DataFrame) -> DataFrame:
     """One-step-ahead prediction of every complete row from its own real lags."""
-    features = F.array(*[F.col(c).cast("double") for c in FEATURES])
+    features = [F.col(c).cast("double") for c in FEATURES]
     scored = training.join(models, "coin_id", "inner")
-    pred = F.col("intercept") + _dot(F.col("coefficients"), features)
+    pred = F.col("intercept") + _weighted_sum(F.col("coefficients"), features)
     return scored.select("coin_id", "date", "split", pred.alias("pred"))
 
 
@@ -100,28 +108,33 @@ def recursive_forecast(training: DataFrame, models: DataFrame) -> DataFrame:
 
     Per coin the test rows are gathered in date order (one per day after the
     cutoff) and folded with ``aggregate``: the state holds the eight newest
-    prices, starting from the first test row's real ones.
+    prices, starting from the first test row's real ones.  The calendar term
+    of each step does not depend on the state, so it is computed before the
+    fold; inside it, one prediction is eight multiply-adds.
     """
-    test = training.where(F.col("split") == "test")
-    step = F.struct(F.col("date").alias("date"),
-                    F.array("price", *LAG_COLUMNS).alias("state"),
-                    F.array(*[F.col(c).cast("double") for c in ["weekend", "us_holiday",
-                                                                "cn_holiday"]]).alias("flags"))
-    per_coin = (test.groupBy("coin_id")
-                    .agg(F.array_sort(F.collect_list(step)).alias("steps"))
-                    .join(models, "coin_id", "inner"))
-
-    coef, intercept = F.col("coefficients"), F.col("intercept")
+    flags = [F.col(c).cast("double") for c in ["weekend", "us_holiday", "cn_holiday"]]
+    test = (training.where(F.col("split") == "test")
+                    .join(models, "coin_id", "inner")
+                    .withColumn("_bias", F.col("intercept")
+                                + _weighted_sum(F.col("coefficients"), flags, offset=8)))
+    step = F.struct(F.col("date").alias("date"), F.col("_bias").alias("bias"),
+                    *[F.col(c).alias(f"s{i}") for i, c in enumerate(["price", *LAG_COLUMNS])])
+    per_coin = test.groupBy("coin_id").agg(
+        F.array_sort(F.collect_list(step)).alias("steps"),
+        F.first("coefficients").alias("coefficients"))
+
+    coef = F.col("coefficients")
+    slots = [f"s{i}" for i in range(8)]
 
     def advance(acc: Column, row: Column) -> Column:
-        pred = (intercept + _dot(F.slice(coef, 1, 8), acc["state"])
-                + _dot(F.slice(coef, 9, 3), row["flags"]))
+        pred = row["bias"] + _weighted_sum(coef, [acc[s] for s in slots])
         # transform over a one-element array binds the prediction once.
         return F.transform(F.array(pred), lambda p: F.struct(
-            F.concat(F.array(p), F.slice(acc["state"], 1, 7)).alias("state"),
+            p.alias("s0"), *[acc[slots[i - 1]].alias(slots[i]) for i in range(1, 8)],
             F.concat(acc["preds"], F.array(p)).alias("preds")))[0]
 
-    start = F.struct(F.col("steps")[0]["state"].alias("state"),
+    first = F.col("steps")[0]
+    start = F.struct(*[first[s].alias(s) for s in slots],
                      F.array().cast("array<double>").alias("preds"))
     folded = per_coin.select("coin_id", F.col("steps.date").alias("dates"),
                              F.aggregate("steps", start, advance)["preds"].alias("preds"))
