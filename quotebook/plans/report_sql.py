@@ -1,4 +1,4 @@
-"""Reference SQL of the report jobs, for DuckDB over the same tables.
+"""Expected-result SQL of the report jobs, for DuckDB over the same tables.
 
 Each constant states, in plain SQL over views named like the tables, what
 one job returns; the tests run both and compare.  They are written for

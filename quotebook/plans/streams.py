@@ -1,9 +1,10 @@
 """Streaming jobs over a folder of landed snapshot files.
 
 Each job starts from the stored tables of ``tables_dir``, streams the
-``snapshot_landing`` files of that folder (or any landing folder passed as
-``landing_dir``) until everything available is processed, and returns the
-maintained table as read back from storage.  Re-running a job with the same
+``snapshot_landing`` files of that folder (or a landing folder passed as
+``landing_dir``, JSON by day as the backfill writes it unless
+``landing_format`` says otherwise) until everything available is processed,
+and returns the maintained table as read back from storage.  Re-running a job with the same
 ``work_root`` resumes from its checkpoint: files already processed are not
 read again.
 """
@@ -17,7 +18,7 @@ from quotebook.plans import loading
 from quotebook.plans.loading import StoredTables
 from quotebook.session import new_work_dir
 from quotebook.sources import tables
-from quotebook.sources.landing import landing_stream
+from quotebook.sources.landing import LANDING_FORMAT, landing_stream
 from quotebook.sources.schemas import COIN_RAW, LANDED_DOCUMENT
 from quotebook.sources.tables import read_table
 from quotebook.streaming import loader
@@ -31,9 +32,11 @@ QUALITY_SCHEMA = T.StructType([
 
 
 def _source(spark: SparkSession, tables_dir: str, landing_dir: str | None,
-            max_files_per_trigger: int | None) -> DataFrame:
-    return landing_stream(spark, landing_dir or tables_dir, fmt="parquet",
-                          file_glob=None if landing_dir else LANDING_FILES,
+            max_files_per_trigger: int | None, landing_format: str) -> DataFrame:
+    if landing_dir:
+        return landing_stream(spark, landing_dir, fmt=landing_format,
+                              max_files_per_trigger=max_files_per_trigger)
+    return landing_stream(spark, tables_dir, fmt="parquet", file_glob=LANDING_FILES,
                           max_files_per_trigger=max_files_per_trigger)
 
 
@@ -48,10 +51,10 @@ def _prepared(spark: SparkSession, tables_dir: str, name: str,
 
 def run_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                landing_dir: str | None = None, max_files_per_trigger: int | None = None,
-               currency: str = "usd") -> StoredTables:
+               currency: str = "usd", landing_format: str = LANDING_FORMAT) -> StoredTables:
     """Stream the landing into the stored tables until all available files are loaded."""
     stored = _prepared(spark, tables_dir, "stream-ingest", work_root)
-    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger)
+    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger, landing_format)
     query = loader.start_ingest(source, stored, f"{stored.root}/_checkpoints/ingest", currency)
     query.awaitTermination()
     return stored
@@ -59,39 +62,45 @@ def run_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = Non
 
 def stream_ingest(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                   landing_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  landing_format: str = LANDING_FORMAT) -> DataFrame:
     """The daily table after streaming the whole landing into it."""
-    stored = run_ingest(spark, tables_dir, work_root, landing_dir, max_files_per_trigger)
+    stored = run_ingest(spark, tables_dir, work_root, landing_dir, max_files_per_trigger,
+                        landing_format=landing_format)
     return loading.read_daily(spark, stored).select(*COIN_RAW.fieldNames())
 
 
 def stream_monthly_rollup(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                           landing_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          landing_format: str = LANDING_FORMAT) -> DataFrame:
     """The monthly table kept current by the same streaming load."""
-    stored = run_ingest(spark, tables_dir, work_root, landing_dir, max_files_per_trigger)
+    stored = run_ingest(spark, tables_dir, work_root, landing_dir, max_files_per_trigger,
+                        landing_format=landing_format)
     return loading.read_monthly(spark, stored)
 
 
 def stream_load_rejects(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                         landing_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        landing_format: str = LANDING_FORMAT) -> DataFrame:
     """The quarantine table filled continuously from the landing stream."""
     stored = StoredTables(work_root or new_work_dir(spark, "stream-rejects"))
     loading.create_tables(spark, stored)
-    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger)
+    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger, landing_format)
     loader.start_rejects(source, stored, f"{stored.root}/_checkpoints/rejects").awaitTermination()
     return loading.read_rejects(spark, stored)
 
 
 def stream_landing_quality_summary(spark: SparkSession, tables_dir: str,
                                    work_root: str | None = None, landing_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None,
+                                   landing_format: str = LANDING_FORMAT) -> DataFrame:
     """Per-month landing quality counts kept current from the landing stream."""
     root = work_root or new_work_dir(spark, "stream-quality")
     summary = f"{root}/landing_quality"
     tables.create_table(spark, summary, QUALITY_SCHEMA)
-    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger)
+    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger, landing_format)
     loader.start_quality_summary(source, summary, f"{root}/_checkpoints/quality") \
           .awaitTermination()
     return tables.read_parquet(spark, summary, QUALITY_SCHEMA)
@@ -99,12 +108,13 @@ def stream_landing_quality_summary(spark: SparkSession, tables_dir: str,
 
 def stream_latest_snapshot(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                            landing_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           landing_format: str = LANDING_FORMAT) -> DataFrame:
     """The latest status-200 document of every coin and day, kept from the landing stream."""
     root = work_root or new_work_dir(spark, "stream-latest")
     latest = f"{root}/latest_snapshot"
     loader.create_latest_table(spark, latest)
-    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger)
+    source = _source(spark, tables_dir, landing_dir, max_files_per_trigger, landing_format)
     loader.start_latest_snapshot(source, latest, f"{root}/_checkpoints/latest") \
           .awaitTermination()
     return tables.read_parquet(spark, latest, LANDED_DOCUMENT)

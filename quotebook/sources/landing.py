@@ -18,16 +18,21 @@ LANDING_FORMAT = "json"
 
 
 def land_documents(fetched: DataFrame, landing_dir: str, fmt: str = LANDING_FORMAT) -> None:
-    """Append status-200 documents with both keys set to the landing folder, by day."""
+    """Append status-200 documents with both keys set to the landing folder, by day.
+
+    Rows keep the landing columns (status, landing time), so the folder is
+    also a source for the streaming loaders (:func:`landing_stream`).
+    """
     ok = (F.col("status") == 200) & F.col("coin_id").isNotNull() & F.col("date").isNotNull()
-    rows = fetched.where(ok).select(*[f.name for f in LANDED_DOCUMENT.fields])
+    rows = fetched.where(ok).select(*SNAPSHOT_LANDING.fieldNames())
     rows.hint("rebalance", "date").write.mode("append").partitionBy("date") \
         .format(fmt).save(landing_dir)
 
 
 def read_landed(spark: SparkSession, landing_dir: str, fmt: str = LANDING_FORMAT) -> DataFrame:
     """Every landed document, with the declared schema (the day comes from the folder)."""
-    return spark.read.schema(LANDED_DOCUMENT).format(fmt).load(landing_dir)
+    return (spark.read.schema(SNAPSHOT_LANDING).format(fmt).load(landing_dir)
+                 .select(*LANDED_DOCUMENT.fieldNames()))
 
 
 def latest_documents(landed: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def latest_documents(landed: DataFrame) -> DataFrame:
                   .select("coin_id", "date", "_last.response", "_last.arrival_seq"))
 
 
-def landing_stream(spark: SparkSession, path: str, fmt: str = "parquet",
+def landing_stream(spark: SparkSession, path: str, fmt: str = LANDING_FORMAT,
                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
                    schema=SNAPSHOT_LANDING) -> DataFrame:
     """Landed snapshot rows as a file stream: each new file is read once, in arrival order."""

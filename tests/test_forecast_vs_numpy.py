@@ -1,6 +1,6 @@
 """Per-coin models and forecasts agree with a direct NumPy computation.
 
-The training rows come from the reference SQL (DuckDB); the fit is solved
+The training rows come from the expected-result SQL (DuckDB); the fit is solved
 per coin with NumPy and the forecast recursion is replayed in plain Python.
 """
 

@@ -1,4 +1,4 @@
-"""The table-writing jobs leave what their reference SQL states, read back from storage."""
+"""The table-writing jobs leave what their expected-result SQL states, read back from storage."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_writing_job_matches_reference_sql(spark, request, folder, name):
+def test_writing_job_matches_expected_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     job, query = CASES[name]
     result = job(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Each report job returns what its reference SQL states, on two table folders.
+"""Each report job returns what its expected-result SQL states, on two table folders.
 
 ``sf0.01`` is regular data; ``odd`` repeats rows and keys and adds NULLs.
 """
@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_expected_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     job, query = CASES[name]
     result = job(spark, tables_dir)

@@ -65,9 +65,11 @@ def test_stream_with_restart_equals_batch(spark, request, work_dir, name):
     landing, paths = staged(odd, work_dir)
     root = f"{work_dir}/tables"
     release(paths[:2], landing)
-    job(spark, odd, work_root=root, landing_dir=landing, max_files_per_trigger=1)
+    job(spark, odd, work_root=root, landing_dir=landing, max_files_per_trigger=1,
+        landing_format="parquet")
     release(paths[2:], landing)
-    result = job(spark, odd, work_root=root, landing_dir=landing, max_files_per_trigger=1)
+    result = job(spark, odd, work_root=root, landing_dir=landing, max_files_per_trigger=1,
+                 landing_format="parquet")
     cols, expected = duckdb_rows(odd, query)
     assert result.columns == cols
     assert_same_rows([tuple(r) for r in result.collect()], expected)
@@ -77,6 +79,38 @@ def test_stream_replay_of_processed_files_changes_nothing(spark, odd, work_dir):
     landing, paths = staged(odd, work_dir)
     root = f"{work_dir}/tables"
     release(paths, landing)
-    first = streams.stream_ingest(spark, odd, work_root=root, landing_dir=landing).collect()
-    again = streams.stream_ingest(spark, odd, work_root=root, landing_dir=landing).collect()
+    first = streams.stream_ingest(spark, odd, work_root=root, landing_dir=landing,
+                                  landing_format="parquet").collect()
+    again = streams.stream_ingest(spark, odd, work_root=root, landing_dir=landing,
+                                  landing_format="parquet").collect()
     assert_same_rows([tuple(r) for r in first], [tuple(r) for r in again])
+
+
+def test_backfill_lands_a_folder_the_stream_loads(spark, sf0001, work_dir):
+    """Fetch with a stand-in vendor, land the documents, stream the landing folder in."""
+    import datetime as dt
+    import json
+
+    from quotebook.plans import loading
+    from quotebook.plans.backfill import run_backfill
+    from quotebook.plans.loading import StoredTables
+
+    def vendor(url: str):
+        # Made-up answer for the test: every coin costs 5.0 on every day.
+        return 200, json.dumps({"market_data": {"current_price": {"usd": 5.0}}})
+
+    requests = spark.createDataFrame(
+        [(1, "newcoin", None, "2024-02-27", "2024-03-02", dt.datetime(2024, 3, 3))],
+        "request_id long, coin_id string, date string, start_date string, end_date string, "
+        "requested_at timestamp")
+    fetched_into = StoredTables(f"{work_dir}/fetch")
+    run_backfill(spark, requests, vendor, fetched_into, partitions=2, arrival_seq=7)
+    daily = streams.stream_ingest(spark, sf0001, work_root=f"{work_dir}/tables",
+                                  landing_dir=fetched_into.landing)
+    added = daily.where("coin_id = 'newcoin'").collect()
+    assert sorted(str(r.date) for r in added) == ["2024-02-27", "2024-02-28", "2024-02-29",
+                                                  "2024-03-01", "2024-03-02"]
+    assert {r.price for r in added} == {5.0}
+    monthly = loading.read_monthly(spark, StoredTables(f"{work_dir}/tables"))
+    months = {str(r.year_month) for r in monthly.where("coin_id = 'newcoin'").collect()}
+    assert months == {"2024-02-01", "2024-03-01"}
