@@ -122,7 +122,10 @@ def insert_if_absent(landing: DataFrame, stored: DataFrame, currency: str = "usd
 
 def repeat_stats(landing: DataFrame) -> DataFrame:
     """Per landed key: rows, successes, exact whole-row repeats, distinct documents, seq range."""
-    rows = landing.where(F.col("coin_id").isNotNull() & F.col("date").isNotNull())
+    # A document is identified by its SHA-256 digest (NULL for no document),
+    # so the shuffles below move 32 bytes per row instead of the whole text.
+    rows = (landing.where(F.col("coin_id").isNotNull() & F.col("date").isNotNull())
+                   .withColumn("response", F.sha2(F.col("response"), 256)))
     # Three aggregation levels, each with map-side partial aggregation: the
     # first hashes on all six columns, so even a key holding a large share of
     # the landing is spread over many tasks; later levels see only counts.
@@ -160,7 +163,10 @@ def price_conflicts(landing: DataFrame, currency: str = "usd") -> DataFrame:
 def late_arrivals(landing: DataFrame, max_lag_days: int = 1, currency: str = "usd") -> DataFrame:
     """Per coin: valid landings, those landed more than ``max_lag_days`` after their day, worst lag."""
     rows = valid_rows(landing, currency)
-    lag = F.datediff(F.to_date("landed_at"), F.col("date"))
+    # The UTC day of the landing time, from epoch seconds: independent of the
+    # session time zone.
+    landed_day = F.floor(F.unix_seconds(F.col("landed_at")) / 86400)
+    lag = landed_day - F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     return (rows.select("coin_id", lag.alias("lag_days"))
                 .groupBy("coin_id").agg(
                     F.count(F.lit(1)).alias("n_valid"),
