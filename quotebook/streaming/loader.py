@@ -52,12 +52,7 @@ def start_ingest(landing: DataFrame, stored: StoredTables, checkpoint: str,
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.persist()
-        try:
-            loading.load_batch(spark, stored, rows, batch_id, currency)
-        finally:
-            rows.unpersist()
+        loading.load_batch(batch.sparkSession, stored, batch, batch_id, currency)
 
     return _start(landing, "ingest", checkpoint, load, available_now, processing_time)
 
@@ -105,17 +100,19 @@ def start_latest_snapshot(landing: DataFrame, latest_path: str, checkpoint: str,
 
     Per batch, the batch's latest row per key is merged with the stored rows
     of the days it touches (``max`` over ``(arrival_seq, response)``), and
-    those day partitions are replaced.  ``max`` makes a replayed batch
-    harmless.
+    those day partitions are replaced.  Only those days are read: the list
+    of days (bounded by the calendar) becomes a partition filter.  ``max``
+    makes a replayed batch harmless.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = landing_ops.latest_landed(batch)
-        fresh = materialize(fresh)
-        days = fresh.select("date").distinct()
+        fresh = materialize(landing_ops.latest_landed(batch))
+        days = [r[0] for r in fresh.select("date").distinct().collect()]
+        if not days:
+            return
         old = tables.read_parquet(spark, latest_path, LANDED_DOCUMENT) \
-                    .join(days, "date", "left_semi")
+                    .where(F.col("date").isin(days))
         merged = landing_ops.latest_landed(
             old.unionByName(fresh).withColumn("status", F.lit(200)))
         tables.overwrite_partitions(materialize(merged), latest_path, ["date"])
