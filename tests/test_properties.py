@@ -53,3 +53,32 @@ def test_order_partitioning_and_other_coins_change_nothing(spark, a, b, partitio
     alone = outputs(spark, frame(spark, {"a": a}, 1, False))
     together = outputs(spark, frame(spark, {"a": a, "b": b}, partitions, True))
     assert only(together, "a") == alone
+
+
+def test_maintained_monthly_equals_recomputation(spark, sf0001, work_dir):
+    """From empty tables, loading the landing in batches keeps the monthly table exact."""
+    from pyspark.sql import functions as F
+
+    from quotebook.operators.monthly import monthly_min_max
+    from quotebook.plans import loading
+    from quotebook.plans.loading import StoredTables
+    from quotebook.sources.tables import read_table
+
+    stored = StoredTables(work_dir)
+    loading.create_tables(spark, stored)
+    landed = read_table(spark, sf0001, "snapshot_landing")
+    cuts = sorted(landed.select(
+        F.percentile_approx("arrival_seq", [0.3, 0.7])).collect()[0][0])
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        batch = landed
+        if bounds[i] is not None:
+            batch = batch.where(F.col("arrival_seq") > bounds[i])
+        if bounds[i + 1] is not None:
+            batch = batch.where(F.col("arrival_seq") <= bounds[i + 1])
+        loading.load_batch(spark, stored, batch, i)
+    daily = loading.read_daily(spark, stored)
+    assert daily.count() == daily.select("coin_id", "date").distinct().count()
+    maintained = normalise(map(tuple, loading.read_monthly(spark, stored).collect()))
+    expected = normalise(map(tuple, monthly_min_max(daily).collect()))
+    assert maintained == expected
