@@ -41,3 +41,24 @@ def test_null_and_nan_have_no_label(spark):
     st.integers(min_value=0, max_value=10**6).map(lambda k: k / 200)), min_size=1, max_size=30))
 def test_labels_match_python_rounding(spark, values):
     assert labels(spark, values) == [python_label(v) for v in values]
+
+
+def test_recent_price_series_against_brute_force(spark, odd):
+    """Whole-table check: trailing window, NaN as NULL, labels and order."""
+    import datetime as dt
+    import math
+
+    from quotebook.plans import reports
+    from tests.compare import duckdb_rows
+
+    as_of = dt.date(2023, 11, 30)
+    _, rows = duckdb_rows(odd, "SELECT date, coin_id, price FROM coin_raw")
+    expected = []
+    for day, coin, price in rows:
+        if day > as_of - dt.timedelta(days=30):
+            if price is not None and math.isnan(price):
+                price = None
+            expected.append((day, coin, price, None if price is None else python_label(price)))
+    expected.sort(key=lambda r: (r[0], r[1]))
+    got = [tuple(r) for r in reports.recent_price_series(spark, odd, as_of=str(as_of)).collect()]
+    assert got == expected
