@@ -261,11 +261,6 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd"
                                     currency)
 
 
-def monthly_rollup_rebuild_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly extremes table rebuilt from the daily table."""
-    return monthly.monthly_min_max(_raw(spark, tables_dir))
-
-
 # Backfill requests ----------------------------------------------------------
 
 def backfill_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
