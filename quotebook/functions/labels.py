@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp's constant for doubles
+_WHOLE = 2.0 ** 53  # from here on every double is a whole number
 
 
 def cents_half_even(price: Column) -> Column:
@@ -38,10 +39,13 @@ def cents_half_even(price: Column) -> Column:
 def price_label(price: Column | str, prefix: str = "$ ") -> Column:
     """``'$ '`` and the price rounded to two decimals, e.g. ``'$ 12.0'``, ``'$ 0.07'``.
 
-    NULL when the price is NULL or not finite.
+    NULL when the price is NULL or not finite.  Prices of 2**53 and more are
+    whole numbers already and are printed as such, in plain digits that read
+    back to the same double (their cents would not fit in a long).
     """
     x = F.col(price) if isinstance(price, str) else price
-    k = cents_half_even(x)
+    small = F.abs(x) < F.lit(_WHOLE)
+    k = cents_half_even(F.when(small, x))
     ak = F.abs(k)
     whole = (ak / 100).cast("long").cast("string")
     frac = ak % 100
@@ -49,4 +53,6 @@ def price_label(price: Column | str, prefix: str = "$ ") -> Column:
         .otherwise(F.lpad(frac.cast("string"), 2, "0"))
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(finite, F.concat(F.lit(prefix), sign, whole, F.lit("."), frac_text))
+    huge = F.concat(F.lit(prefix), x.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    return (F.when(finite & small, F.concat(F.lit(prefix), sign, whole, F.lit("."), frac_text))
+             .when(finite, huge))

@@ -34,6 +34,14 @@ def test_null_and_nan_have_no_label(spark):
     assert labels(spark, [None, float("nan")]) == [None, None]
 
 
+def test_huge_prices_print_whole(spark):
+    values = [2.0 ** 53, 2.0 ** 60, 1e20, -3e17]
+    for value, label in zip(values, labels(spark, values)):
+        digits = label.removeprefix("$ ")
+        assert digits.endswith(".0") and "E" not in digits and "e" not in digits
+        assert float(digits) == value
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.one_of(
     st.floats(min_value=0, max_value=1e9, allow_nan=False),
