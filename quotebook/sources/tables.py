@@ -96,3 +96,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def save_bucketed(df: DataFrame, table: str, path: str, buckets: int,
+                  bucket_by: str = "coin_id", sort_by: str = "date",
+                  partition_by: list[str] | None = None, mode: str = "append") -> None:
+    """Store ``df`` as a catalog table at ``path``, bucketed by ``bucket_by``.
+
+    Operators that partition by the bucket column (every per-coin window and
+    aggregate) then read it without a shuffle: the bucketed scan already
+    delivers each coin's rows to one task.  ``buckets`` should give buckets
+    of a few hundred megabytes.
+    """
+    writer = df.write.mode(mode).option("path", path).bucketBy(buckets, bucket_by) \
+        .sortBy(bucket_by, sort_by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)

@@ -63,3 +63,23 @@ def test_only_needed_columns_are_read(adaptive_off, sf001):
 def test_landing_audits_use_partial_aggregation(adaptive_off, sf001):
     plan = executed_plan(reports.landing_conflicts(adaptive_off, sf001))
     assert "partial_" in plan and "Window [" not in plan
+
+
+def test_bucketed_daily_table_needs_no_shuffle(adaptive_off, sf001, work_dir):
+    from pyspark.sql import functions as F
+
+    from quotebook.operators import rebound, risk
+    from quotebook.sources.tables import read_table, save_bucketed
+
+    raw = read_table(adaptive_off, sf001, "coin_raw").withColumn(
+        "year_month", F.trunc("date", "month"))
+    save_bucketed(raw, "coin_raw_by_coin", f"{work_dir}/coin_raw_by_coin", buckets=8,
+                  partition_by=["year_month"])
+    stored = adaptive_off.table("coin_raw_by_coin")
+    for df in [risk.risk_level(stored),
+               rebound.rebound_report(stored, "2022-01-01", "2022-04-14")]:
+        assert panel_exchanges(executed_plan(df)) == 0
+    expected = sorted(map(tuple, risk.risk_level(read_table(adaptive_off, sf001,
+                                                             "coin_raw")).collect()))
+    assert sorted(map(tuple, risk.risk_level(stored).collect())) == expected
+    adaptive_off.sql("DROP TABLE coin_raw_by_coin")
