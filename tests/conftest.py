@@ -36,7 +36,8 @@ def spark():
         app_name="quotebook-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8",
               "spark.default.parallelism": "8",
-              "spark.driver.memory": "4g"})
+              "spark.driver.memory": "4g",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quotebook-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine, so a private temporary folder stands in for
     # the shared checkpoint folder a cluster would name.
