@@ -2,8 +2,9 @@
 
 A *transport* is a picklable callable ``(url) -> (status, body)``; status 0
 means no answer came back.  The request plan is spread over ``partitions``
-tasks and each task calls the transport for its rows, so the number of
-partitions bounds the number of concurrent callers (and so the request rate).
+tasks and each task keeps up to ``threads_per_task`` requests in flight, so
+``partitions * threads_per_task`` bounds the concurrent calls (and so the
+request rate the vendor sees).
 
 Fetched rows must be landed before anything else reads them: recomputing a
 lazy fetch would call the vendor again.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,17 +43,21 @@ def http_transport(timeout: float = 30.0, headers: dict[str, str] | None = None)
     return get
 
 
-def fetch_snapshots(plan: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
+def fetch_snapshots(plan: DataFrame, transport: Transport, partitions: int = 8,
+                    threads_per_task: int = 4) -> DataFrame:
     """Fetch one document per planned ``(coin_id, date, url)`` row, recording status and body."""
     names = [f.name for f in FETCHED_DOCUMENT.fields]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = [transport(url) for url in batch["url"]]
-            out = batch[["coin_id", "date", "url"]].copy()
-            out["status"] = [int(status) for status, _ in answers]
-            out["response"] = [body for _, body in answers]
-            yield out[names]
+        with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
+            for batch in batches:
+                answers = list(pool.map(transport, batch["url"]))
+                out = batch[["coin_id", "date", "url"]].copy()
+                out["status"] = pd.Series([int(code) for code, _ in answers],
+                                          index=out.index, dtype="int32")
+                out["response"] = pd.Series([body for _, body in answers],
+                                            index=out.index, dtype="object")
+                yield out[names]
 
     rows = plan.select("coin_id", "date", "url").repartition(partitions, "coin_id", "date")
     return rows.mapInPandas(fetch, FETCHED_DOCUMENT)
