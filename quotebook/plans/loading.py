@@ -82,12 +82,14 @@ def read_rejects(spark: SparkSession, stored: StoredTables) -> DataFrame:
     return tables.read_parquet(spark, stored.load_rejects, REJECTS_SCHEMA).drop("batch_id")
 
 
-def seed_tables(spark: SparkSession, stored: StoredTables, coin_raw: DataFrame,
-                coin_aggregated: DataFrame) -> None:
+def seed_tables(spark: SparkSession, stored: StoredTables, coin_raw: DataFrame | None,
+                coin_aggregated: DataFrame | None) -> None:
     """Fill the tables with existing daily and monthly rows (creating what stays empty)."""
-    tables.append_rows(coin_raw.withColumn("year_month", month_start("date")),
-                       stored.coin_raw, MONTH_PARTITION)
-    tables.append_rows(coin_aggregated, stored.coin_aggregated, MONTH_PARTITION)
+    if coin_raw is not None:
+        tables.append_rows(coin_raw.withColumn("year_month", month_start("date")),
+                           stored.coin_raw, MONTH_PARTITION)
+    if coin_aggregated is not None:
+        tables.append_rows(coin_aggregated, stored.coin_aggregated, MONTH_PARTITION)
     create_tables(spark, stored)
 
 

@@ -30,11 +30,13 @@ def _stored(spark: SparkSession, name: str, work_root: str | None) -> StoredTabl
     return StoredTables(work_root or new_work_dir(spark, name))
 
 
-def _seeded(spark: SparkSession, tables_dir: str, name: str,
-            work_root: str | None) -> StoredTables:
+def _seeded(spark: SparkSession, tables_dir: str, name: str, work_root: str | None,
+            daily: bool = True, monthly: bool = True) -> StoredTables:
+    """Stored tables under a fresh folder, filled from the given tables the job uses."""
     stored = _stored(spark, name, work_root)
-    loading.seed_tables(spark, stored, read_table(spark, tables_dir, "coin_raw"),
-                        read_table(spark, tables_dir, "coin_aggregated"))
+    loading.seed_tables(spark, stored,
+                        read_table(spark, tables_dir, "coin_raw") if daily else None,
+                        read_table(spark, tables_dir, "coin_aggregated") if monthly else None)
     return stored
 
 
@@ -61,7 +63,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd"
     Returns the added rows (saved before the append, so reading them later
     does not recompute against the grown table).
     """
-    stored = _seeded(spark, tables_dir, "insert-if-absent", work_root)
+    stored = _seeded(spark, tables_dir, "insert-if-absent", work_root, monthly=False)
     landed = read_table(spark, tables_dir, "snapshot_landing")
     return loading.append_new_days(spark, stored, landed, currency, keep=True)
 
@@ -82,6 +84,7 @@ def monthly_rollup_rebuild(spark: SparkSession, tables_dir: str,
                            work_root: str | None = None) -> DataFrame:
     """Overwrite the monthly table with a recomputation from the daily table."""
     stored = _seeded(spark, tables_dir, "monthly-rebuild", work_root)
+    # The rebuild replaces the whole monthly table, stale and orphaned rows included.
     loading.rebuild_monthly(spark, stored)
     return loading.read_monthly(spark, stored)
 
@@ -89,7 +92,7 @@ def monthly_rollup_rebuild(spark: SparkSession, tables_dir: str,
 def delete_by_key(spark: SparkSession, tables_dir: str, month: str = DELETE_MONTH,
                   work_root: str | None = None) -> DataFrame:
     """Remove the monthly rows of every coin with a successful landing in ``month``."""
-    stored = _seeded(spark, tables_dir, "delete-by-key", work_root)
+    stored = _seeded(spark, tables_dir, "delete-by-key", work_root, daily=False)
     lo = F.lit(month).cast("date")
     landed = read_table(spark, tables_dir, "snapshot_landing")
     keys = (landed.where((F.col("status") == 200) & F.col("coin_id").isNotNull()
