@@ -91,13 +91,27 @@ def rolling_stats(price: str = "price", rows: int = 7, key: str = "coin_id",
                   time: str = "date") -> tuple[Column, Column]:
     """Mean and sample variance of this row and the ``rows - 1`` before it.
 
-    Both are NULL unless the frame holds ``rows`` non-null values: Spark would
-    otherwise average a short frame at the start of a series.
+    Both are NULL unless all ``rows`` prices of the frame exist and are
+    non-null.  They are written out from the lagged prices, oldest first,
+    as the two-pass formulas (mean, then squared deviations over
+    ``rows - 1``): a fixed order of floating-point operations, and no
+    sliding-frame aggregate, since the lags come from the same window step
+    as the other lag columns.
     """
-    frame = series_window(key, time).rowsBetween(-(rows - 1), 0)
-    full = F.count(price).over(frame) == rows
-    return (F.when(full, F.avg(price).over(frame)),
-            F.when(full, F.var_samp(price).over(frame)))
+    w = series_window(key, time)
+    values = [F.lag(price, k).over(w) for k in range(rows - 1, 0, -1)] + [F.col(price)]
+    full = values[0].isNotNull()
+    for value in values[1:]:
+        full = full & value.isNotNull()
+    total = values[0]
+    for value in values[1:]:
+        total = total + value
+    mean = total / F.lit(float(rows))
+    squares = None
+    for value in values:
+        term = (value - mean) * (value - mean)
+        squares = term if squares is None else squares + term
+    return F.when(full, mean), F.when(full, squares / F.lit(float(rows - 1)))
 
 
 def two_step_ratio(price: str = "price", price_d2: str = "price_d2") -> Column:

@@ -198,19 +198,24 @@ FROM holiday_calendar WHERE country IN ('US', 'CN') GROUP BY date
 """
 
 _PRICE_LAGS = ", ".join(f"lag(price, {i}) OVER w AS price_d{i}" for i in range(1, 8))
+# The seven prices of the rolling frame, oldest first, and the two-pass
+# mean and sample variance over them.
+_FRAME = [f"lag(price, {i}) OVER w" for i in range(6, 0, -1)] + ["price"]
+_FULL = " AND ".join(f"{v} IS NOT NULL" for v in _FRAME)
+_MEAN = f"(({' + '.join(_FRAME)}) / 7.0)"
+_VARIANCE = f"(({' + '.join(f'({v} - {_MEAN}) * ({v} - {_MEAN})' for v in _FRAME)}) / 6.0)"
 _VOLUME_LAGS = ", ".join(f"lag(volume, {i}) OVER w AS volume_d{i}" for i in range(1, 8))
 _PRICE_LAG_COLS = ", ".join(f"price_d{i}" for i in range(1, 8))
 _VOLUME_LAG_COLS = ", ".join(f"volume_d{i}" for i in range(1, 8))
 
 PANEL_WINDOWS = f"""
 SELECT *, {_PRICE_LAGS}, lead(price) OVER w AS price_f1,
-       CASE WHEN count(price) OVER r7 = 7 THEN avg(price) OVER r7 END AS r7_price_trend,
-       CASE WHEN count(price) OVER r7 = 7 THEN var_samp(price) OVER r7 END AS r7_price_variance,
+       CASE WHEN {_FULL} THEN {_MEAN} END AS r7_price_trend,
+       CASE WHEN {_FULL} THEN {_VARIANCE} END AS r7_price_variance,
        {_VOLUME_LAGS}
 FROM (SELECT coin_id, date, {CLEAN_PRICE} AS price, response, {USD_VOLUME} AS volume
       FROM coin_raw)
-WINDOW w AS (PARTITION BY coin_id ORDER BY date),
-       r7 AS (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+WINDOW w AS (PARTITION BY coin_id ORDER BY date)
 """
 
 CALENDAR_COLS = """
