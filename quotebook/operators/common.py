@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,6 +40,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for use within one step: the saved rows are
+    deleted when the block ends (the folder was made here, in this run).
+
+    Use it when the rows only feed a write inside the block, such as the new
+    contents of partitions that replace their own sources.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def join_small(large: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``small`` onto ``large``, broadcasting it only after counting it.

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from quotebook.functions.dates import month_start
 from quotebook.operators import landing as landing_ops
 from quotebook.operators import monthly
-from quotebook.operators.common import materialize
+from quotebook.operators.common import materialize, staged
 from quotebook.sources import tables
 from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS
 
@@ -134,8 +134,8 @@ def refresh_touched_months(spark: SparkSession, stored: StoredTables, landing: D
                                    _months_of(read_daily(spark, stored), months), touched)
     # The new rows are computed from the monthly table they replace: save
     # them before the overwrite deletes their sources.
-    rows = materialize(rows, "monthly-rows")
-    tables.overwrite_partitions(rows, stored.coin_aggregated, MONTH_PARTITION)
+    with staged(rows, "monthly-rows") as saved:
+        tables.overwrite_partitions(saved, stored.coin_aggregated, MONTH_PARTITION)
     return touched
 
 
@@ -173,8 +173,8 @@ def batch_label(landing: DataFrame) -> int:
 
 def rebuild_monthly(spark: SparkSession, stored: StoredTables) -> None:
     """Replace the whole monthly table by a recomputation from the daily table."""
-    rows = materialize(monthly.monthly_min_max(read_daily(spark, stored)))
-    tables.overwrite_table(rows, stored.coin_aggregated, MONTH_PARTITION)
+    with staged(monthly.monthly_min_max(read_daily(spark, stored)), "monthly-rows") as rows:
+        tables.overwrite_table(rows, stored.coin_aggregated, MONTH_PARTITION)
 
 
 def delete_monthly_keys(spark: SparkSession, stored: StoredTables, keys: DataFrame) -> None:
@@ -184,16 +184,16 @@ def delete_monthly_keys(spark: SparkSession, stored: StoredTables, keys: DataFra
     of its rows, the table is rewritten whole, since a partition overwrite
     cannot empty a partition.
     """
-    keys = materialize(keys.select("coin_id", "year_month").distinct())
-    current = read_monthly(spark, stored)
-    months = keys.select("year_month").distinct()
-    remaining = materialize(monthly.delete_keys(current.join(months, "year_month", "left_semi"),
-                                                keys))
-    had_rows = current.join(months, "year_month", "left_semi").select("year_month")
-    emptied = had_rows.join(remaining.select("year_month"), "year_month",
-                            "left_anti").limit(1).count()
-    if emptied:
-        whole = materialize(monthly.delete_keys(current, keys))
-        tables.overwrite_table(whole, stored.coin_aggregated, MONTH_PARTITION)
-    else:
-        tables.overwrite_partitions(remaining, stored.coin_aggregated, MONTH_PARTITION)
+    with staged(keys.select("coin_id", "year_month").distinct(), "monthly-keys") as keys:
+        current = read_monthly(spark, stored)
+        months = keys.select("year_month").distinct()
+        remaining = monthly.delete_keys(current.join(months, "year_month", "left_semi"), keys)
+        with staged(remaining, "monthly-rows") as remaining:
+            had_rows = current.join(months, "year_month", "left_semi").select("year_month")
+            emptied = had_rows.join(remaining.select("year_month"), "year_month",
+                                    "left_anti").limit(1).count()
+            if not emptied:
+                tables.overwrite_partitions(remaining, stored.coin_aggregated, MONTH_PARTITION)
+                return
+        with staged(monthly.delete_keys(current, keys), "monthly-rows") as whole:
+            tables.overwrite_table(whole, stored.coin_aggregated, MONTH_PARTITION)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotebook.functions.dates import month_start
 from quotebook.functions.json_fields import PRICE, market_data, measure
 from quotebook.operators import landing as landing_ops
-from quotebook.operators.common import materialize
+from quotebook.operators.common import staged
 from quotebook.plans import loading
 from quotebook.plans.loading import StoredTables
 from quotebook.sources import tables
@@ -107,15 +107,16 @@ def start_latest_snapshot(landing: DataFrame, latest_path: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = materialize(landing_ops.latest_landed(batch))
-        days = [r[0] for r in fresh.select("date").distinct().collect()]
-        if not days:
-            return
-        old = tables.read_parquet(spark, latest_path, LANDED_DOCUMENT) \
-                    .where(F.col("date").isin(days))
-        merged = landing_ops.latest_landed(
-            old.unionByName(fresh).withColumn("status", F.lit(200)))
-        tables.overwrite_partitions(materialize(merged), latest_path, ["date"])
+        with staged(landing_ops.latest_landed(batch), "latest-fresh") as fresh:
+            days = [r[0] for r in fresh.select("date").distinct().collect()]
+            if not days:
+                return
+            old = tables.read_parquet(spark, latest_path, LANDED_DOCUMENT) \
+                        .where(F.col("date").isin(days))
+            merged = landing_ops.latest_landed(
+                old.unionByName(fresh).withColumn("status", F.lit(200)))
+            with staged(merged, "latest-merged") as rows:
+                tables.overwrite_partitions(rows, latest_path, ["date"])
 
     return _start(landing, "latest-snapshot", checkpoint, merge, available_now)
 
