@@ -322,3 +322,17 @@ def test_small_panel_operators(spark):
     assert series.align_on_key_date(df, df.select("coin_id", "date")).count() == 3
     split = forecast.time_split(df, "2021-12-31").orderBy("date").collect()
     assert [r.split for r in split] == ["train", "train", "test"]
+
+
+def test_load_leaves_no_stage_folders(spark, work_dir):
+    import os
+
+    from quotebook.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = {name for name in os.listdir(root) if name.startswith("monthly-")}
+    stored = StoredTables(work_dir)
+    loading.create_tables(spark, stored)
+    loading.load_batch(spark, stored, landing_rows(spark, BATCH_1, 1), 1)
+    after = {name for name in os.listdir(root) if name.startswith("monthly-")}
+    assert after == before
