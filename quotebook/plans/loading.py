@@ -197,3 +197,17 @@ def delete_monthly_keys(spark: SparkSession, stored: StoredTables, keys: DataFra
                 return
         with staged(monthly.delete_keys(current, keys), "monthly-rows") as whole:
             tables.overwrite_table(whole, stored.coin_aggregated, MONTH_PARTITION)
+
+
+def compact_months(spark: SparkSession, stored: StoredTables, months: list) -> None:
+    """Rewrite the given month partitions of the daily table into few, larger files.
+
+    Streaming loads append a few files per micro-batch; compacting closed
+    months keeps scans of the history cheap.  Rows are unchanged.  Run it
+    between loads: like them, it must be the only writer of the table.
+    """
+    if not months:
+        return
+    rows = _months_of(read_daily(spark, stored), months)
+    with staged(rows, "daily-rows") as saved:
+        tables.overwrite_partitions(saved, stored.coin_raw, MONTH_PARTITION)

@@ -336,3 +336,18 @@ def test_load_leaves_no_stage_folders(spark, work_dir):
     loading.load_batch(spark, stored, landing_rows(spark, BATCH_1, 1), 1)
     after = {name for name in os.listdir(root) if name.startswith("monthly-")}
     assert after == before
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, work_dir):
+    import glob
+
+    stored = StoredTables(work_dir)
+    loading.create_tables(spark, stored)
+    for seq, batch in enumerate([BATCH_1, BATCH_2], start=1):
+        loading.load_batch(spark, stored, landing_rows(spark, batch, seq), seq)
+    before = sorted(map(tuple, loading.read_daily(spark, stored).collect()))
+    month = f"{stored.coin_raw}/year_month=2022-01-01"
+    assert len(glob.glob(f"{month}/*.parquet")) >= 2
+    loading.compact_months(spark, stored, [dt.date(2022, 1, 1)])
+    assert sorted(map(tuple, loading.read_daily(spark, stored).collect())) == before
+    assert len(glob.glob(f"{month}/*.parquet")) == 1
