@@ -351,3 +351,23 @@ def test_compaction_keeps_rows_and_merges_files(spark, work_dir):
     loading.compact_months(spark, stored, [dt.date(2022, 1, 1)])
     assert sorted(map(tuple, loading.read_daily(spark, stored).collect())) == before
     assert len(glob.glob(f"{month}/*.parquet")) == 1
+
+
+def test_concurrent_fetch_keeps_answers_with_their_rows(spark):
+    import random
+    import time
+
+    from quotebook.sources.fetch import fetch_snapshots
+
+    def vendor(url: str):
+        # Made-up answers for the test: the body echoes the URL after a random pause.
+        time.sleep(random.random() / 200)
+        return (404 if "bad" in url else 200), url
+
+    plan = spark.createDataFrame(
+        [(f"coin{i % 7}" if i % 11 else "bad", START + dt.timedelta(days=i), f"u/{i}/bad" if
+          i % 11 == 0 else f"u/{i}") for i in range(200)], "coin_id string, date date, url string")
+    rows = fetch_snapshots(plan, vendor, partitions=3, threads_per_task=8).collect()
+    assert len(rows) == 200
+    assert all(r.response == r.url for r in rows)
+    assert {r.status for r in rows if "bad" in r.url} == {404}
