@@ -83,3 +83,28 @@ def test_bucketed_daily_table_needs_no_shuffle(adaptive_off, sf001, work_dir):
                                                              "coin_raw")).collect()))
     assert sorted(map(tuple, risk.risk_level(stored).collect())) == expected
     adaptive_off.sql("DROP TABLE coin_raw_by_coin")
+
+
+def test_load_reads_only_the_batch_months(adaptive_off, sf0001, work_dir):
+    from pyspark.sql import functions as F
+
+    from quotebook.operators import landing
+    from quotebook.plans import loading
+    from quotebook.plans.loading import StoredTables
+    from quotebook.sources.tables import read_table
+
+    stored = StoredTables(work_dir)
+    loading.seed_tables(adaptive_off, stored, read_table(adaptive_off, sf0001, "coin_raw"), None)
+    batch = read_table(adaptive_off, sf0001, "snapshot_landing").where(
+        F.col("date") >= "2023-06-01")
+    months = loading.batch_months(batch)
+    daily = loading.read_daily(adaptive_off, stored).where(F.col("year_month").isin(months))
+    adaptive_off.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = executed_plan(landing.insert_if_absent(batch, daily))
+    finally:
+        adaptive_off.conf.unset("spark.sql.maxMetadataStringLength")
+    daily_scan = next(line for line in plan.splitlines()
+                      if "FileScan parquet" in line and "year_month" in line)
+    partition_filters = daily_scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year_month" in partition_filters and str(months[0]) in partition_filters
