@@ -48,7 +48,10 @@ def run_backfill(spark: SparkSession, requests: DataFrame, transport: fetch_src.
 
     Returns this batch's fetch results (all statuses) as saved in the fetch
     log.  Invalid requests are not fetched; list them with
-    :func:`quotebook.operators.backfill.request_rejects`.
+    :func:`quotebook.operators.backfill.request_rejects`.  The batch number
+    defaults to the current minute: a second run in the same minute replaces
+    the first one's fetch-log partition (its landed documents stay), so pass
+    ``arrival_seq`` when runs may start that close together.
     """
     seq = arrival_seq_now() if arrival_seq is None else arrival_seq
     plan = backfill_ops.history_request_plan(requests, base)
