@@ -371,3 +371,10 @@ def test_concurrent_fetch_keeps_answers_with_their_rows(spark):
     assert len(rows) == 200
     assert all(r.response == r.url for r in rows)
     assert {r.status for r in rows if "bad" in r.url} == {404}
+
+
+def test_http_transport_reports_no_answer_as_status_zero(work_dir):
+    from quotebook.sources.fetch import http_transport
+
+    status, body = http_transport(timeout=1.0)(f"file://{work_dir}/no-such-document")
+    assert (status, body) == (0, None)
