@@ -66,6 +66,8 @@ def date_spine(requests: DataFrame) -> DataFrame:
 
     The expansion is a generator on each request row, so requests are spread
     over the scan's tasks; a range of n days yields n rows from its own task.
+    Four-digit years bound one request at about 3.65 million days, and later
+    steps (distinct pairs, joins) shuffle the rows by key.
     """
     valid = classify_requests(requests).where(F.col("reason").isNull())
     days = F.sequence("first_day", "last_day", F.expr("INTERVAL 1 DAY"))
