@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from quotebook.llm.contamination import contaminated, find_passages
 from quotebook.llm.fingerprint import fingerprint_edits
+from quotebook.llm.licenses import find_licenses, license_summary
+from quotebook.llm.near_duplicates import near_duplicate_classes
 from quotebook.llm.packing import pack_documents
+from quotebook.llm.page_text import page_texts
 from quotebook.llm.personal_data import find_personal_data
+from quotebook.llm.quality import ACCEPT, fit_quality, is_held_out, score_quality
 from quotebook.llm.token_files import read_token_files, write_token_files
 from quotebook.llm.tokens import tokenizer_path
 from quotebook.session import new_work_dir
@@ -21,6 +25,29 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model fitted on labelled documents that aren't held out."""
+    documents = _table(spark, tables_dir, "documents")
+    model = fit_quality(documents, _table(spark, tables_dir, "labels"))
+    return score_quality(documents, model, ["doc_id"]).select(
+        "row.doc_id", is_held_out("row.doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document: counts, places, labels and how strong the evidence is."""
+    return license_summary(find_licenses(_table(spark, tables_dir, "documents"), ["doc_id"]))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicates that every document belongs to, named by its smallest id."""
+    return near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def visible_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every page, laid out as a reader sees it."""
+    return page_texts(_table(spark, tables_dir, "pages"), ["page_id"]).select("row.page_id", "text")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
     return fingerprint_edits(_table(spark, tables_dir, "documents"))
