@@ -28,7 +28,7 @@ from quotebook.llm.text_batches import map_texts, ragged_index, text_blocks, wor
 from quotebook.session import new_work_dir
 
 WINDOW = 13                   # words of a phrase; a shorter item is one phrase
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 PHRASE_FILE_BYTES = 8 << 20   # benchmark text whose phrases share a file
 SAMPLE_EVERY = 8
 

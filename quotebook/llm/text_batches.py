@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 # Texts are handled in blocks of about this many bytes, which bounds a task's
 # memory; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1

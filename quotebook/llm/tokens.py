@@ -31,7 +31,7 @@ class PieceEncoder:
     visible character, nor the place between a letter and a full stop or comma.
     """
 
-    def __init__(self, path: str, capacity: int = 3_000_000, slots: int = 1 << 21) -> None:
+    def __init__(self, path: str, capacity: int = 1_000_000, slots: int = 1 << 20) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
