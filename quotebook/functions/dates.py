@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A request date: 4-digit year, 1-2 digit month and day, '-' separated.
-DATE_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def is_given(text: Column) -> Column:

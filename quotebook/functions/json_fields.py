@@ -1,7 +1,7 @@
 """Fields of a vendor document, read as column expressions.
 
-The document is parsed once per row with a narrow schema (three
-currency-keyed maps), so a scan can extract the measures before any shuffle
+The document is parsed once per row with a narrow schema (three measures in
+one currency), so a scan can extract the measures before any shuffle
 and never carries the text further than it must.  Every extractor gives NULL
 for a document that is not a JSON object, an absent path or key, a JSON null,
 a non-numeric value, NaN or an infinity.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotebook.sources.schemas import MARKET_DOCUMENT
+from quotebook.sources.schemas import market_document
 
 PRICE = "current_price"
 MARKET_CAP = "market_cap"
@@ -29,26 +29,33 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def market_data(response: Column | str) -> Column:
-    """The parsed ``market_data`` struct of a document (NULL when unparseable)."""
-    return F.from_json(response, MARKET_DOCUMENT).getField("market_data")
+def market_data(response: Column | str, currency: str = "usd") -> Column:
+    """The parsed ``market_data`` struct of a document (NULL when it isn't a JSON object).
+
+    The parser stops at the end of the first object, so text behind it shows in
+    the last character, which must close the object.
+    """
+    text = F.col(response) if isinstance(response, str) else response
+    closed = F.right(F.rtrim(F.translate(text, "\t\r\n", "   ")), F.lit(1)) == "}"
+    parsed = F.from_json(text, market_document(currency), {"allowSingleQuotes": "false"})
+    return F.when(closed, parsed).getField("market_data")
 
 
 def measure(parsed_market_data: Column, field: str, currency: str = "usd") -> Column:
     """One measure of an already parsed ``market_data`` struct, finite or NULL."""
-    return finite_or_null(parsed_market_data.getField(field).getItem(currency))
+    return finite_or_null(parsed_market_data.getField(field).getField(currency))
 
 
 def json_price(response: Column | str, currency: str = "usd") -> Column:
     """``market_data.current_price.<currency>`` of a document as a double."""
-    return measure(market_data(response), PRICE, currency)
+    return measure(market_data(response, currency), PRICE, currency)
 
 
 def json_market_cap(response: Column | str, currency: str = "usd") -> Column:
     """``market_data.market_cap.<currency>`` of a document as a double."""
-    return measure(market_data(response), MARKET_CAP, currency)
+    return measure(market_data(response, currency), MARKET_CAP, currency)
 
 
 def json_volume(response: Column | str, currency: str = "usd") -> Column:
     """``market_data.total_volume.<currency>`` of a document as a double."""
-    return measure(market_data(response), VOLUME, currency)
+    return measure(market_data(response, currency), VOLUME, currency)

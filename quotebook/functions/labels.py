@@ -33,7 +33,8 @@ def cents_half_even(price: Column) -> Column:
     step = (F.when((a == 0.5) & (err > 0), 1.0)
              .when((a == -0.5) & (err < 0), -1.0)
              .otherwise(0.0))
-    return (n + step).cast("long")
+    # From 2**53 on, p is even and what its rounding left in err may be whole cents.
+    return F.when(F.abs(p) < F.lit(_WHOLE), (n + step).cast("long")).otherwise(p.cast("long") + F.rint(err).cast("long"))
 
 
 def price_label(price: Column | str, prefix: str = "$ ") -> Column:

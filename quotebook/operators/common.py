@@ -43,7 +43,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 @contextmanager
 def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
     """Like :func:`materialize`, for use within one step: the saved rows are
-    deleted when the block ends (the folder was made here, in this run).
+    deleted when the block succeeds (the folder was made here, in this run).
+    If it fails, the table they were meant for may be half written: they are
+    kept, and the error names their folder.
 
     Use it when the rows only feed a write inside the block, such as the new
     contents of partitions that replace their own sources.
@@ -53,10 +55,12 @@ def staged(df: DataFrame, name: str = "stage") -> Iterator[DataFrame]:
     df.write.parquet(path)
     try:
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    except BaseException as error:
+        error.add_note(f"The rows to be written are kept in {path}")
+        raise
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def join_small(large: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",

@@ -36,7 +36,7 @@ def attach_risk_level(panel: DataFrame, levels: DataFrame, key: str = "coin_id")
 
 def lag_features(panel: DataFrame, lags: int = 7, currency: str = "usd") -> DataFrame:
     """Previous prices and volumes and the next price of every row."""
-    volume = measure(market_data(F.col("response")), VOLUME, currency)
+    volume = measure(market_data(F.col("response"), currency), VOLUME, currency)
     rows = clean_price(panel.select("coin_id", "date", "price", volume.alias("volume")))
     w = series_window()
     return rows.select(
@@ -64,7 +64,7 @@ def feature_table(panel: DataFrame, calendar: DataFrame, lags: int = 7, rows: in
     it is a description of the coin, not a model input.
     """
     flags = flags or DEFAULT_FLAGS
-    volume = measure(market_data(F.col("response")), VOLUME, currency)
+    volume = measure(market_data(F.col("response"), currency), VOLUME, currency)
     base = clean_price(panel.select("coin_id", "date", "price", "response",
                                     volume.alias("volume")))
     w = series_window()

@@ -31,7 +31,7 @@ def with_price(landing: DataFrame, currency: str = "usd") -> DataFrame:
     """
     if "price" in landing.columns:
         return landing
-    return landing.withColumn("price", measure(market_data(F.col("response")), PRICE, currency))
+    return landing.withColumn("price", measure(market_data(F.col("response"), currency), PRICE, currency))
 
 
 def parsed_landing(landing: DataFrame, currency: str = "usd") -> DataFrame:
@@ -68,7 +68,7 @@ def load_rejects(landing: DataFrame, currency: str = "usd") -> DataFrame:
 
 def quality_summary(landing: DataFrame, currency: str = "usd") -> DataFrame:
     """Per month of the described day: all rows, valid rows and rejects by reason."""
-    reason = reject_reason(measure(market_data(F.col("response")), PRICE, currency))
+    reason = reject_reason(measure(market_data(F.col("response"), currency), PRICE, currency))
     rows = landing.select(month_start("date").alias("year_month"), reason.alias("reason"))
     return rows.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -64,7 +64,7 @@ def rebound_report(panel: DataFrame, start: str, end: str, streak: int = 3,
     partitioning on ``key``; the latest row is picked by ``max_by`` on the
     date, which keeps a NULL cap on that day rather than an older value.
     """
-    cap = measure(market_data(F.col(response)), MARKET_CAP, currency)
+    cap = measure(market_data(F.col(response), currency), MARKET_CAP, currency)
     rows = rebound_rows(panel.select(key, time, price, cap.alias("market_cap")),
                         start, end, streak, key, time, price, extra=["market_cap"])
     rise = F.col("next_price") - F.col(price)

@@ -49,18 +49,19 @@ def run_backfill(spark: SparkSession, requests: DataFrame, transport: fetch_src.
     Returns this batch's fetch results (all statuses) as saved in the fetch
     log.  Invalid requests are not fetched; list them with
     :func:`quotebook.operators.backfill.request_rejects`.  The batch number
-    defaults to the current minute: a second run in the same minute replaces
-    the first one's fetch-log partition (its landed documents stay), so pass
-    ``arrival_seq`` when runs may start that close together.
+    defaults to the current minute, or the next one that the fetch log doesn't
+    hold yet; a run repeated with the same ``arrival_seq`` replaces its own log.
     """
+    log = fetch_log_path(stored)
     seq = arrival_seq_now() if arrival_seq is None else arrival_seq
+    while arrival_seq is None and tables.exists(spark, f"{log}/arrival_seq={seq}"):
+        seq += 1
     plan = backfill_ops.history_request_plan(requests, base)
     fetched = fetch_src.stamp_arrival(fetch_src.fetch_snapshots(plan, transport, partitions), seq)
-    log = fetch_log_path(stored)
     tables.overwrite_partitions(fetched, log, ["arrival_seq"], cluster=False)
     batch = tables.read_parquet(spark, log, FETCH_LOG_SCHEMA).where(f"arrival_seq = {seq}")
     landing_src.land_documents(batch, stored.landing)
     if load:
         loading.create_tables(spark, stored)
-        loading.load_batch(spark, stored, batch.drop("url"), seq, currency)
+        loading.load_batch(spark, stored, batch.drop("url"), loading.batch_label(batch), currency)
     return batch

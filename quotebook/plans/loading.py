@@ -166,9 +166,10 @@ def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, ba
 
 
 def batch_label(landing: DataFrame) -> int:
-    """A replay-stable label of a batch: its highest ``arrival_seq`` (0 when empty)."""
-    top = landing.agg(F.max("arrival_seq")).first()[0]
-    return int(top) if top is not None else 0
+    """A batch's label: the same when it is replayed, another for other landed rows."""
+    row_hash = F.xxhash64("coin_id", "date", "arrival_seq", "status", "landed_at").cast("decimal(38,0)")
+    total = landing.agg(F.count("*").alias("many"), F.sum(row_hash).alias("total"))
+    return total.select(F.shiftrightunsigned(F.xxhash64("many", "total"), 1)).first()[0]
 
 
 def rebuild_monthly(spark: SparkSession, stored: StoredTables) -> None:

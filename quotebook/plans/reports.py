@@ -76,7 +76,7 @@ def latest_market_cap(spark: SparkSession, tables_dir: str, currency: str = "usd
     """Each coin's market cap on its newest stored day (NULL there stays NULL)."""
     raw = _raw(spark, tables_dir)
     newest = series.latest_row(raw, value="response")
-    cap = measure(market_data(F.col("response")), MARKET_CAP, currency)
+    cap = measure(market_data(F.col("response"), currency), MARKET_CAP, currency)
     return newest.select("coin_id", "date", cap.alias("current_market_cap"))
 
 
@@ -130,7 +130,7 @@ def extract_market_fields(spark: SparkSession, tables_dir: str,
                           currency: str = "usd") -> DataFrame:
     """Price, market cap and volume in one currency read from every stored document."""
     raw = _raw(spark, tables_dir).select("coin_id", "date",
-                                         market_data(F.col("response")).alias("_md"))
+                                         market_data(F.col("response"), currency).alias("_md"))
     md = F.col("_md")
     return raw.select("coin_id", "date",
                       measure(md, PRICE, currency).alias("price"),

@@ -23,6 +23,7 @@ from quotebook.sources.schemas import COIN_RAW, LANDED_DOCUMENT
 from quotebook.sources.tables import read_table
 from quotebook.streaming import loader
 
+# The landing table: one file, or a folder of part files.
 LANDING_FILES = "snapshot_landing*.parquet"
 QUALITY_SCHEMA = T.StructType([
     T.StructField("year_month", T.DateType()),
@@ -36,7 +37,7 @@ def _source(spark: SparkSession, tables_dir: str, landing_dir: str | None,
     if landing_dir:
         return landing_stream(spark, landing_dir, fmt=landing_format,
                               max_files_per_trigger=max_files_per_trigger)
-    return landing_stream(spark, tables_dir, fmt="parquet", file_glob=LANDING_FILES,
+    return landing_stream(spark, f"{tables_dir}/{LANDING_FILES}", fmt="parquet",
                           max_files_per_trigger=max_files_per_trigger)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quotebook.sources.schemas import LANDED_DOCUMENT, SNAPSHOT_LANDING
 
 LANDING_FORMAT = "json"
+# Landing times keep their microseconds in text formats.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def land_documents(fetched: DataFrame, landing_dir: str, fmt: str = LANDING_FORMAT) -> None:
@@ -26,12 +28,13 @@ def land_documents(fetched: DataFrame, landing_dir: str, fmt: str = LANDING_FORM
     ok = (F.col("status") == 200) & F.col("coin_id").isNotNull() & F.col("date").isNotNull()
     rows = fetched.where(ok).select(*SNAPSHOT_LANDING.fieldNames())
     rows.hint("rebalance", "date").write.mode("append").partitionBy("date") \
-        .format(fmt).save(landing_dir)
+        .option("timestampFormat", TIME_FORMAT).format(fmt).save(landing_dir)
 
 
 def read_landed(spark: SparkSession, landing_dir: str, fmt: str = LANDING_FORMAT) -> DataFrame:
     """Every landed document, with the declared schema (the day comes from the folder)."""
-    return (spark.read.schema(SNAPSHOT_LANDING).format(fmt).load(landing_dir)
+    return (spark.read.schema(SNAPSHOT_LANDING).format(fmt)
+                 .option("timestampFormat", TIME_FORMAT).load(landing_dir)
                  .select(*LANDED_DOCUMENT.fieldNames()))
 
 
@@ -43,12 +46,11 @@ def latest_documents(landed: DataFrame) -> DataFrame:
 
 
 def landing_stream(spark: SparkSession, path: str, fmt: str = LANDING_FORMAT,
-                   file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                   max_files_per_trigger: int | None = None,
                    schema=SNAPSHOT_LANDING) -> DataFrame:
     """Landed snapshot rows as a file stream: each new file is read once, in arrival order."""
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = (spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+              .option("timestampFormat", TIME_FORMAT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

@@ -77,16 +77,17 @@ LOAD_REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# The three currency-keyed measures read from a vendor document.  Values are
-# parsed as doubles; JSON integers become their value, and NaN or Infinity
-# tokens arrive as non-finite doubles to be turned into NULL.
-MARKET_DOCUMENT = T.StructType([
-    T.StructField("market_data", T.StructType([
-        T.StructField("current_price", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("market_cap", T.MapType(T.StringType(), T.DoubleType())),
-        T.StructField("total_volume", T.MapType(T.StringType(), T.DoubleType())),
-    ])),
-])
+def market_document(currency: str) -> T.StructType:
+    """The three measures of a vendor document in one currency.
+
+    Other currencies are never parsed, so whatever stands there can't hide this
+    one.  JSON integers become doubles; NaN or Infinity tokens arrive as
+    non-finite doubles to be turned into NULL.
+    """
+    value = T.StructType([T.StructField(currency, T.DoubleType())])
+    return T.StructType([T.StructField("market_data", T.StructType(
+        [T.StructField(name, value) for name in ("current_price", "market_cap", "total_volume")]))])
+
 
 TABLES = {
     "snapshot_landing": SNAPSHOT_LANDING,

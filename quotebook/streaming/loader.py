@@ -14,6 +14,8 @@ state: a small per-month aggregate kept in the checkpoint.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,11 @@ from quotebook.sources import tables
 from quotebook.sources.schemas import LANDED_DOCUMENT
 
 
+def _label(checkpoint: str, batch_id: int) -> int:
+    """A micro-batch's label: the same when it is replayed, another for another checkpoint's batch."""
+    return int.from_bytes(hashlib.sha256(f"{checkpoint}#{batch_id}".encode()).digest()[:8]) >> 1
+
+
 def _start(stream: DataFrame, name: str, checkpoint: str, batch_fn,
            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name)
@@ -52,7 +59,7 @@ def start_ingest(landing: DataFrame, stored: StoredTables, checkpoint: str,
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loading.load_batch(batch.sparkSession, stored, batch, batch_id, currency)
+        loading.load_batch(batch.sparkSession, stored, batch, _label(checkpoint, batch_id), currency)
 
     return _start(landing, "ingest", checkpoint, load, available_now, processing_time)
 
@@ -62,7 +69,7 @@ def start_rejects(landing: DataFrame, stored: StoredTables, checkpoint: str,
     """Quarantine each micro-batch's unloadable rows under its batch id."""
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
-        loading.quarantine_rejects(stored, batch, batch_id, currency)
+        loading.quarantine_rejects(stored, batch, _label(checkpoint, batch_id), currency)
 
     return _start(landing, "load-rejects", checkpoint, quarantine, available_now)
 
@@ -74,7 +81,7 @@ def start_quality_summary(landing: DataFrame, summary_path: str, checkpoint: str
     The counts are a streaming aggregate (state in the checkpoint, one row
     per month); after each batch the whole, small result replaces the table.
     """
-    reason = landing_ops.reject_reason(measure(market_data(F.col("response")), PRICE, currency))
+    reason = landing_ops.reject_reason(measure(market_data(F.col("response"), currency), PRICE, currency))
     counts = (landing.select(month_start("date").alias("year_month"), reason.alias("reason"))
                      .groupBy("year_month").agg(
                          F.count(F.lit(1)).alias("n_rows"),
