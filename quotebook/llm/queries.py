@@ -75,9 +75,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     spans = F.col("spans")
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return find_personal_data(_table(spark, tables_dir, "documents"), ["doc_id"]).select(
-        "row.doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s.kind.isin(plain))), 256).alias("base_sha256"),
+        "row.doc_id", *map(count, plain), F.sha2(joined(F.filter(spans, lambda s: s.kind.isin(plain))), 256).alias("base_sha256"),
         joined(spans).alias("spans"))
 
 
