@@ -5,22 +5,23 @@ are set, and the document holds a finite ``market_data.current_price.<cur>``.
 Keys compare exactly: case and surrounding spaces matter.
 
 The landing is the skewed table (one coin may be fetched every minute of an
-hour, every day).  Nothing here windows or collects per coin: the first or
-latest landing of a key is ``min``/``max`` over a struct ordered by
-``(arrival_seq, response)``, a partial aggregate combined map-side, and the
-per-key audits are plain hash aggregates.
+hour, every day).  Nothing here windows or collects per coin.  Prices are
+compared per key and landing batch, on numbers alone; documents are read again
+only where one batch holds several prices, or for the days to be added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.functions.dates import month_start
 from quotebook.functions.json_fields import PRICE, market_data, measure
+from quotebook.operators.common import join_small
 
 NULL_KEY, FETCH_FAILED, NO_PRICE = "null_key", "fetch_failed", "no_price"
 KEYS = ["coin_id", "date"]
+BATCH = [*KEYS, "arrival_seq"]
 
 
 def with_price(landing: DataFrame, currency: str = "usd") -> DataFrame:
@@ -35,8 +36,8 @@ def with_price(landing: DataFrame, currency: str = "usd") -> DataFrame:
 
 
 def parsed_landing(landing: DataFrame, currency: str = "usd") -> DataFrame:
-    """The landing with its price parsed once, for callers that use it several times."""
-    return with_price(landing, currency)
+    """The landing with its price and without its documents, small enough to keep for several steps."""
+    return with_price(landing, currency).drop("response")
 
 
 def reject_reason(price: Column | None = None) -> Column:
@@ -85,39 +86,67 @@ def _order_struct(*values: str) -> Column:
                     *[F.col(v).alias(v) for v in values])
 
 
-def first_valid(landing: DataFrame, currency: str = "usd") -> DataFrame:
-    """Per key, the valid row with the smallest ``arrival_seq`` (ties: smallest response)."""
-    first = F.min(_order_struct("price")).alias("_first")
-    return (valid_rows(landing, currency).groupBy(*KEYS).agg(first)
-            .select(*KEYS, "_first.price", "_first.response", "_first.arrival_seq"))
+def _loadable(landing: DataFrame) -> DataFrame:
+    """Fetched rows with both keys; whether they hold a price is left to the aggregates.
+
+    A filter on the price would move below its projection and parse every document twice.
+    """
+    return landing.where((F.col("status") == 200) & F.col("coin_id").isNotNull() & F.col("date").isNotNull())
 
 
-def latest_landed(landing: DataFrame, currency: str = "usd",
-                  require_price: bool = False) -> DataFrame:
-    """Per key, the status-200 row with the highest ``arrival_seq`` (ties: greatest response).
+def batch_prices(landing: DataFrame, currency: str = "usd") -> DataFrame:
+    """Per key and landing batch with valid rows: their number and the prices they hold.
 
-    With ``require_price``, only valid rows compete and ``price`` is returned.
+    ``first_price`` and ``last_price`` are those of the smallest and the greatest
+    document; they differ from each other only if the batch holds several prices.
     """
-    if require_price:
-        rows = valid_rows(landing, currency)
-        pick = F.max(_order_struct("price")).alias("_last")
-        cols = ["_last.response", "_last.arrival_seq", "_last.price"]
-    else:
-        ok = (F.col("status") == 200) & F.col("coin_id").isNotNull() & F.col("date").isNotNull()
-        rows = landing.where(ok)
-        pick = F.max(_order_struct()).alias("_last")
-        cols = ["_last.response", "_last.arrival_seq"]
-    return rows.groupBy(*KEYS).agg(pick).select(*KEYS, *cols)
-
-
-def insert_if_absent(landing: DataFrame, stored: DataFrame, currency: str = "usd") -> DataFrame:
+    batches = (with_price(_loadable(landing), currency).groupBy(*BATCH)
+               .agg(F.count("price").alias("n_valid"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+               .where("n_valid > 0"))
+    disputed = batches.where("min_price != max_price").select(*BATCH)
+    document = F.when(F.col("price").isNotNull(), F.struct("response", "price"))
+    settled = (with_price(join_small(_loadable(landing), disputed, BATCH, "left_semi"), currency).groupBy(*BATCH)
+               .agg(F.min(document).getField("price").alias("first"), F.max(document).getField("price").alias("last")))
+    return batches.join(settled, BATCH, "left").select(
+        *BATCH, "n_valid", "min_price", "max_price", F.coalesce("first", "min_price").alias("first_price"),
+        F.coalesce("last", "max_price").alias("last_price"))
+
+
+def price_versions(landing: DataFrame, currency: str = "usd") -> DataFrame:
+    """Price history of every key: one row for each price it took on, from batch to batch.
+
+    The price known at batch ``s`` is that of the version with ``valid_from <= s`` and
+    ``valid_to`` NULL or above ``s``.  A price that comes back starts a new version.
+    """
+    in_order = Window.partitionBy(*KEYS).orderBy("arrival_seq")
+    before = F.lag("last_price").over(in_order)
+    changes = (batch_prices(landing, currency).withColumn("before", before)
+               .where(F.col("before").isNull() | (F.col("before") != F.col("last_price"))))
+    return changes.select(*KEYS, F.row_number().over(in_order).alias("version"), F.col("last_price").alias("price"),
+                          F.col("arrival_seq").alias("valid_from"), F.lead("arrival_seq").over(in_order).alias("valid_to"))
+
+
+def latest_landed(landing: DataFrame) -> DataFrame:
+    """Per key, the status-200 row with the highest ``arrival_seq`` (ties: greatest response)."""
+    latest = F.max(F.struct("arrival_seq", "response")).alias("_last")
+    return _loadable(landing).groupBy(*KEYS).agg(latest).select(*KEYS, "_last.response", "_last.arrival_seq")
+
+
+def insert_if_absent(landing: DataFrame, stored: DataFrame, currency: str = "usd",
+                     parsed: DataFrame | None = None) -> DataFrame:
     """Daily rows to add: the first valid landing of every key the stored table lacks.
 
     Stored keys are never touched, even when landings disagree with them, so
-    a replay of the same landing adds nothing.
+    a replay of the same landing adds nothing.  The keys and batches to add are
+    found without documents, in ``parsed`` (see :func:`parsed_landing`) if it is
+    given; only their documents are read.
     """
-    first = first_valid(landing, currency).select("coin_id", "date", "price", "response")
-    return first.join(stored.select(*KEYS), KEYS, "left_anti")
+    prices = with_price(_loadable(landing if parsed is None else parsed), currency)
+    first = F.min(F.when(F.col("price").isNotNull(), F.col("arrival_seq"))).alias("arrival_seq")
+    missing = prices.groupBy(*KEYS).agg(first).where("arrival_seq is not null").join(stored.select(*KEYS), KEYS, "left_anti")
+    document = F.min(F.when(F.col("price").isNotNull(), F.struct("response", "price"))).alias("_first")
+    return (with_price(join_small(_loadable(landing), missing, BATCH, "left_semi"), currency)
+            .groupBy(*KEYS).agg(document).select(*KEYS, "_first.price", "_first.response"))
 
 
 def repeat_stats(landing: DataFrame) -> DataFrame:
@@ -150,13 +179,12 @@ def repeat_stats(landing: DataFrame) -> DataFrame:
 
 def price_conflicts(landing: DataFrame, currency: str = "usd") -> DataFrame:
     """Keys whose valid landings hold at least two different prices."""
-    rows = valid_rows(landing, currency)
-    return (rows.groupBy(*KEYS).agg(
-                F.count(F.lit(1)).alias("n_valid"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-                F.min(_order_struct("price")).getField("price").alias("first_price"),
-                F.max(_order_struct("price")).getField("price").alias("last_price"))
+    return (batch_prices(landing, currency).groupBy(*KEYS).agg(
+                F.sum("n_valid").alias("n_valid"),
+                F.min("min_price").alias("min_price"),
+                F.max("max_price").alias("max_price"),
+                F.min_by("first_price", "arrival_seq").alias("first_price"),
+                F.max_by("last_price", "arrival_seq").alias("last_price"))
             .where(F.col("min_price") != F.col("max_price")))
 
 
@@ -193,7 +221,8 @@ def distinct_coins_per_month(landing: DataFrame, relative_sd: float = 0.01) -> D
 
 def stored_vs_landed(stored: DataFrame, landing: DataFrame, currency: str = "usd") -> DataFrame:
     """Stored days whose price is NULL or differs from the latest valid landing of the key."""
-    last = latest_landed(landing, currency, require_price=True)
+    last = batch_prices(landing, currency).groupBy(*KEYS).agg(
+        F.max_by("last_price", "arrival_seq").alias("price"), F.max("arrival_seq").alias("arrival_seq"))
     stored_price = F.when(~F.isnan("price"), F.col("price"))
     both = stored.select(*KEYS, stored_price.alias("stored_price")).join(last, KEYS, "inner")
     differs = F.col("stored_price").isNull() | (F.col("stored_price") != F.col("price"))

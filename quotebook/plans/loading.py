@@ -108,8 +108,8 @@ def _months_of(df: DataFrame, months: list | None) -> DataFrame:
 
 
 def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFrame,
-                    currency: str = "usd", keep: bool = False,
-                    months: list | None = None) -> DataFrame | None:
+                    currency: str = "usd", keep: bool = False, months: list | None = None,
+                    parsed: DataFrame | None = None) -> DataFrame | None:
     """Append the first valid landing of every key not yet stored.
 
     The anti-join and the append run as one job: the scan lists the daily
@@ -118,7 +118,7 @@ def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFram
     would find nothing left to add once the append is done).
     """
     daily = _months_of(read_daily(spark, stored), months)
-    added = landing_ops.insert_if_absent(landing, daily, currency)
+    added = landing_ops.insert_if_absent(landing, daily, currency, parsed)
     if keep:
         added = materialize(added, "added-days")
     tables.append_rows(added.withColumn("year_month", month_start("date")),
@@ -151,14 +151,15 @@ def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, ba
                currency: str = "usd") -> None:
     """Apply one batch of landed rows: new days, touched months, rejects.
 
-    The documents are parsed once and the parsed batch is kept (memory, then
-    disk) for the three steps; a lost block is recomputed from the landing.
+    The prices are parsed once and kept without the documents (memory, then disk)
+    for the three steps; a lost block is recomputed from the landing.  Documents
+    are read again for the days to be added only.
     """
     parsed = landing_ops.parsed_landing(landing, currency).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = batch_months(parsed, currency)
         if months:
-            append_new_days(spark, stored, parsed, currency, months=months)
+            append_new_days(spark, stored, landing, currency, months=months, parsed=parsed)
             refresh_touched_months(spark, stored, parsed, currency, months=months)
         quarantine_rejects(stored, parsed, batch_id, currency)
     finally:

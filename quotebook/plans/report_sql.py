@@ -444,3 +444,36 @@ WHERE status = 200 AND coin_id IS NOT NULL AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY coin_id, date
                            ORDER BY arrival_seq DESC, response DESC NULLS LAST) = 1
 """
+
+PRICE_VERSIONS_SQL = f"""
+SELECT coin_id, date, CAST(row_number() OVER w AS INTEGER) AS version, price,
+       arrival_seq AS valid_from, lead(arrival_seq) OVER w AS valid_to
+FROM (SELECT *, lag(price) OVER (PARTITION BY coin_id, date ORDER BY arrival_seq) AS before
+      FROM (SELECT * FROM ({VALID_ROWS})
+            QUALIFY row_number() OVER (PARTITION BY coin_id, date, arrival_seq ORDER BY response DESC) = 1))
+WHERE before IS NULL OR before <> price
+WINDOW w AS (PARTITION BY coin_id, date ORDER BY arrival_seq)
+"""
+
+MARKET_OVERVIEW_SQL = f"""
+WITH fields AS ({EXTRACT_MARKET_FIELDS_SQL}),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM coin_raw),
+coins AS (SELECT coin_id, max(date) AS last_day FROM coin_raw GROUP BY coin_id),
+held AS (SELECT p.date, p.coin_id, c.market_cap
+         FROM (SELECT date, coin_id FROM days, coins WHERE date <= last_day) p
+         ASOF JOIN (SELECT * FROM fields WHERE market_cap IS NOT NULL) c
+         ON p.coin_id = c.coin_id AND p.date >= c.date),
+caps AS (SELECT date, count(*) AS n, sum(market_cap) AS total, max(market_cap) AS top FROM held GROUP BY date),
+leaders AS (SELECT date, min(coin_id) AS coin_id FROM held JOIN caps USING (date) WHERE market_cap = top GROUP BY date),
+volumes AS (SELECT date, sum(volume) AS total FROM fields GROUP BY date)
+SELECT d.date, coalesce(c.n, 0) AS n_coins, c.total AS total_market_cap, v.total AS total_volume,
+       l.coin_id AS top_coin_id, CASE WHEN c.total <> 0 THEN c.top / c.total END AS top_share
+FROM days d LEFT JOIN caps c USING (date) LEFT JOIN leaders l USING (date) LEFT JOIN volumes v USING (date)
+"""
+
+STREAM_DAILY_LOAD_JOB_SQL = f"""
+SELECT 'coin_raw' AS table_name, count(*) AS n_rows, count(DISTINCT (coin_id, date)) AS n_keys
+FROM ({DAILY_LOAD_JOB_SQL})
+UNION ALL SELECT 'coin_aggregated', count(*), count(DISTINCT (coin_id, year_month)) FROM ({MONTHLY_ROLLUP_UPSERT_SQL})
+UNION ALL SELECT 'load_rejects', count(*), count(DISTINCT (coin_id, date)) FROM ({LOAD_REJECTS_SQL})
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebook.functions.json_fields import MARKET_CAP, PRICE, VOLUME, market_data, measure
-from quotebook.operators import backfill, calendar, features, forecast, landing, monthly
+from quotebook.operators import backfill, calendar, features, forecast, landing, market, monthly
 from quotebook.operators import rebound, risk, series
 from quotebook.operators.common import clean_price
 from quotebook.sources.tables import read_table
@@ -105,6 +105,16 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.max_drawdown(_raw(spark, tables_dir))
 
 
+def market_overview(spark: SparkSession, tables_dir: str, currency: str = "usd") -> DataFrame:
+    """Daily totals of the whole market, and the leading coin with its share."""
+    return market.market_overview(_raw(spark, tables_dir), currency)
+
+
+def price_versions(spark: SparkSession, tables_dir: str, currency: str = "usd") -> DataFrame:
+    """Price history of every coin and day across its landings."""
+    return landing.price_versions(_landing(spark, tables_dir), currency)
+
+
 def two_step_price_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored day with the price two rows earlier and the ratio to it."""
     return risk.two_step_ratios(_raw(spark, tables_dir))

@@ -49,6 +49,8 @@ CASES = {
                                  sql.BACKFILL_REQUEST_REJECTS_SQL),
     "history_request_plan": (reports.history_request_plan, sql.HISTORY_REQUEST_PLAN_SQL),
     "backfill_progress": (reports.backfill_progress, sql.BACKFILL_PROGRESS_SQL),
+    "price_versions": (reports.price_versions, sql.PRICE_VERSIONS_SQL),
+    "market_overview": (reports.market_overview, sql.MARKET_OVERVIEW_SQL),
     "missing_snapshots": (reports.missing_snapshots, sql.MISSING_SNAPSHOTS_SQL),
 }
 
