@@ -103,9 +103,11 @@ def linear_predict(training: DataFrame, models: DataFrame) -> DataFrame:
     return scored.select("coin_id", "date", "split", pred.alias("pred"))
 
 
-def recursive_forecast(training: DataFrame, models: DataFrame) -> DataFrame:
+def forecast_vs_actual(training: DataFrame, models: DataFrame) -> DataFrame:
     """Forecast each coin's test rows in date order, feeding predictions back as lags.
 
+    Returns each prediction (``pred``) beside the real next price of its row (``real``).
+
     Per coin the test rows are gathered in date order (one per day after the
     cutoff) and folded with ``aggregate``: the state holds the eight newest
     prices, starting from the first test row's real ones.  The calendar term
@@ -117,7 +119,7 @@ def recursive_forecast(training: DataFrame, models: DataFrame) -> DataFrame:
                     .join(models, "coin_id", "inner")
                     .withColumn("_bias", F.col("intercept")
                                 + _weighted_sum(F.col("coefficients"), flags, offset=8)))
-    step = F.struct(F.col("date").alias("date"), F.col("_bias").alias("bias"),
+    step = F.struct(F.col("date").alias("date"), F.col("_bias").alias("bias"), F.col("price_f1").alias("real"),
                     *[F.col(c).alias(f"s{i}") for i, c in enumerate(["price", *LAG_COLUMNS])])
     per_coin = test.groupBy("coin_id").agg(
         F.array_sort(F.collect_list(step)).alias("steps"),
@@ -136,15 +138,11 @@ def recursive_forecast(training: DataFrame, models: DataFrame) -> DataFrame:
     first = F.col("steps")[0]
     start = F.struct(*[first[s].alias(s) for s in slots],
                      F.array().cast("array<double>").alias("preds"))
-    folded = per_coin.select("coin_id", F.col("steps.date").alias("dates"),
-                             F.aggregate("steps", start, advance)["preds"].alias("preds"))
-    return folded.select("coin_id", F.explode(F.arrays_zip("dates", "preds")).alias("r")) \
-                 .select("coin_id", F.col("r.dates").alias("date"), F.col("r.preds").alias("pred"))
+    folded = per_coin.select("coin_id", F.col("steps.date").alias("date"), F.col("steps.real").alias("real"),
+                             F.aggregate("steps", start, advance)["preds"].alias("pred"))
+    return folded.select("coin_id", F.inline(F.arrays_zip("date", "pred", "real")))
 
 
-def forecast_vs_actual(training: DataFrame, models: DataFrame) -> DataFrame:
-    """Each recursive forecast beside the real next price of its test row."""
-    real = training.where(F.col("split") == "test").select(
-        "coin_id", "date", F.col("price_f1").alias("real"))
-    return recursive_forecast(training, models).join(real, ["coin_id", "date"], "inner") \
-                                               .select("coin_id", "date", "pred", "real")
+def recursive_forecast(training: DataFrame, models: DataFrame) -> DataFrame:
+    """The predictions of :func:`forecast_vs_actual` alone."""
+    return forecast_vs_actual(training, models).drop("real")

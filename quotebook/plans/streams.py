@@ -11,7 +11,10 @@ read again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotebook.plans import loading
@@ -81,6 +84,46 @@ def stream_monthly_rollup(spark: SparkSession, tables_dir: str, work_root: str |
     return loading.read_monthly(spark, stored)
 
 
+def load_first_files(spark: SparkSession, tables_dir: str, work_root: str, files: int = 1,
+                     landing_dir: str | None = None, landing_format: str = LANDING_FORMAT) -> StoredTables:
+    """Load one micro-batch of at most ``files`` landed files, then stop the stream.
+
+    :func:`run_ingest` with the same ``work_root`` goes on from there.
+    """
+    stored = _prepared(spark, tables_dir, "stream-ingest", work_root)
+    source = _source(spark, tables_dir, landing_dir, files, landing_format)
+    query = loader.start_ingest(source, stored, f"{stored.root}/_checkpoints/ingest", processing_time="1 day")
+    try:
+        # The next trigger is a day away: once the stream waits, its first batch is done.
+        while not query.awaitTermination(1) and not query.status["message"].startswith("Waiting"):
+            pass
+    finally:
+        query.stop()
+    return stored
+
+
+def stream_daily_load_job(spark: SparkSession, tables_dir: str, work_root: str | None = None,
+                          landing_dir: str | None = None, max_files_per_trigger: int | None = None,
+                          landing_format: str = LANDING_FORMAT) -> DataFrame:
+    """Rows and distinct keys of the three tables that one landing stream keeps current.
+
+    The stream is stopped after its first file and started again, as a deployment
+    would do; the checkpoint and the stored tables carry it over the stop.
+    """
+    root = work_root or new_work_dir(spark, "stream-load")
+    load_first_files(spark, tables_dir, root, landing_dir=landing_dir, landing_format=landing_format)
+    stored = run_ingest(spark, tables_dir, root, landing_dir, max_files_per_trigger, landing_format=landing_format)
+
+    def size(name: str, rows: DataFrame, day: str = "date") -> DataFrame:
+        return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(F.struct("coin_id", day)).alias("n_keys")).select(
+            F.lit(name).alias("table_name"), "n_rows", "n_keys")
+
+    return reduce(DataFrame.union, [
+        size("coin_raw", loading.read_daily(spark, stored)),
+        size("coin_aggregated", loading.read_monthly(spark, stored), "year_month"),
+        size("load_rejects", loading.read_rejects(spark, stored))])
+
+
 def stream_load_rejects(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                         landing_dir: str | None = None,
                         max_files_per_trigger: int | None = None,

@@ -52,6 +52,7 @@ STREAM_CASES = {
     "monthly": (streams.stream_monthly_rollup, sql.MONTHLY_ROLLUP_UPSERT_SQL),
     "rejects": (streams.stream_load_rejects, sql.LOAD_REJECTS_SQL),
     "quality": (streams.stream_landing_quality_summary, sql.LANDING_QUALITY_SUMMARY_SQL),
+    "sizes": (streams.stream_daily_load_job, sql.STREAM_DAILY_LOAD_JOB_SQL),
     "latest": (streams.stream_latest_snapshot, sql.LAND_SNAPSHOTS_SQL),
 }
 
