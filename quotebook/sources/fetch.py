@@ -1,10 +1,10 @@
 """Fetching vendor documents on the executors.
 
 A *transport* is a picklable callable ``(url) -> (status, body)``; status 0
-means no answer came back.  The request plan is spread over ``partitions``
-tasks and each task keeps up to ``threads_per_task`` requests in flight, so
-``partitions * threads_per_task`` bounds the concurrent calls (and so the
-request rate the vendor sees).
+means no answer came back.  The request plan is spread over many small tasks,
+so a lost one repeats few calls.  Each running task keeps up to
+``threads_per_task`` requests in flight; with the session's cores that bounds
+the concurrent calls the vendor sees.
 
 Fetched rows must be landed before anything else reads them: recomputing a
 lazy fetch would call the vendor again.
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from quotebook.sources.schemas import FETCHED_DOCUMENT
 
+REQUESTS_PER_TASK = 500
+
 Transport = Callable[[str], tuple[int, "str | None"]]
 
 
@@ -43,15 +45,22 @@ def http_transport(timeout: float = 30.0, headers: dict[str, str] | None = None)
     return get
 
 
-def fetch_snapshots(plan: DataFrame, transport: Transport, partitions: int = 8,
-                    threads_per_task: int = 4) -> DataFrame:
-    """Fetch one document per planned ``(coin_id, date, url)`` row, recording status and body."""
+def fetch_snapshots(plan: DataFrame, transport: Transport, partitions: int | None = None,
+                    threads_per_task: int = 4, strict: bool = False) -> DataFrame:
+    """Fetch one document per planned ``(coin_id, date, url)`` row, recording status and body.
+
+    With ``strict``, any status but 200 raises instead of being recorded.
+    """
+    partitions = partitions or plan.count() // REQUESTS_PER_TASK + 1
     names = [f.name for f in FETCHED_DOCUMENT.fields]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
                 answers = list(pool.map(transport, batch["url"]))
+                for url, (code, _) in zip(batch["url"], answers):
+                    if strict and code != 200:
+                        raise RuntimeError(f"status {code} for {url}")
                 out = batch[["coin_id", "date", "url"]].copy()
                 out["status"] = pd.Series([int(code) for code, _ in answers],
                                           index=out.index, dtype="int32")
