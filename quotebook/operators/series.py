@@ -161,12 +161,10 @@ def latest_row(panel: DataFrame, value: str = "price", key: str = "coin_id",
                time: str = "date") -> DataFrame:
     """Each series' newest day and its value, NULL kept (never an older value).
 
-    ``max`` over a ``(date, value)`` struct is a partial aggregate: one pass,
-    no sort, and a hot key is combined map-side before the shuffle.
+    ``max_by`` on a number is a hash aggregate: one pass, no sort, and a hot key is
+    combined map-side before the shuffle.
     """
-    pick = F.max(F.struct(F.col(time).alias("t"), F.col(value).alias("v")))
-    return (panel.groupBy(key).agg(pick.alias("_last"))
-                 .select(key, F.col("_last.t").alias(time), F.col("_last.v").alias(value)))
+    return panel.groupBy(key).agg(F.max(time).alias(time), F.max_by(value, time).alias(value))
 
 
 def trailing_days(panel: DataFrame, as_of: str | None, days: int = 30,

@@ -74,10 +74,9 @@ def monthly_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_market_cap(spark: SparkSession, tables_dir: str, currency: str = "usd") -> DataFrame:
     """Each coin's market cap on its newest stored day (NULL there stays NULL)."""
-    raw = _raw(spark, tables_dir)
-    newest = series.latest_row(raw, value="response")
     cap = measure(market_data(F.col("response"), currency), MARKET_CAP, currency)
-    return newest.select("coin_id", "date", cap.alias("current_market_cap"))
+    caps = _raw(spark, tables_dir).select("coin_id", "date", cap.alias("current_market_cap"))
+    return series.latest_row(caps, value="current_market_cap")
 
 
 def latest_row_per_coin(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,11 @@ def test_only_needed_columns_are_read(adaptive_off, sf001):
     assert "response" not in scan
 
 
+def test_latest_values_need_no_sort(adaptive_off, sf001):
+    for report in [reports.latest_row_per_coin, reports.latest_market_cap]:
+        assert "Sort" not in executed_plan(report(adaptive_off, sf001))
+
+
 def test_landing_audits_use_partial_aggregation(adaptive_off, sf001):
     plan = executed_plan(reports.landing_conflicts(adaptive_off, sf001))
     assert "partial_" in plan and "Window [" not in plan
