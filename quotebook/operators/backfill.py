@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebook.functions.dates import day_month_year, is_given, strict_date
-from quotebook.operators.landing import KEYS, valid_rows
+from quotebook.operators.landing import KEYS, valid_rows, with_price
 
 NO_COIN, BAD_DATE, HALF_RANGE = "no_coin", "bad_date", "half_range"
 NO_DATES, BAD_RANGE, REVERSED_RANGE = "no_dates", "bad_range", "reversed_range"
@@ -108,8 +108,10 @@ def missing_snapshots(requests: DataFrame, stored: DataFrame, landing: DataFrame
                       currency: str = "usd") -> DataFrame:
     """Requested keys neither stored nor loadably landed, with their fetch attempts."""
     pairs = date_spine(requests).select(*KEYS).distinct()
-    missing = pairs.join(done_keys(stored, landing, currency), KEYS, "left_anti")
-    attempts = (landing.where(F.col("coin_id").isNotNull() & F.col("date").isNotNull())
-                       .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_attempts")))
-    return (missing.join(attempts, KEYS, "left")
-                   .select(*KEYS, F.coalesce("n_attempts", F.lit(0)).alias("n_attempts")))
+    known = landing.where(F.col("coin_id").isNotNull() & F.col("date").isNotNull())
+    loadable = F.when(F.col("status") == 200, F.col("price"))
+    landed = with_price(known, currency).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("n_attempts"), F.count(loadable).alias("n_loadable"))
+    return (pairs.join(stored.select(*KEYS), KEYS, "left_anti").join(landed, KEYS, "left")
+                 .where(F.coalesce("n_loadable", F.lit(0)) == 0)
+                 .select(*KEYS, F.coalesce("n_attempts", F.lit(0)).alias("n_attempts")))

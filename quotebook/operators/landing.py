@@ -229,3 +229,13 @@ def stored_vs_landed(stored: DataFrame, landing: DataFrame, currency: str = "usd
     return both.where(differs).select(*KEYS, "stored_price",
                                       F.col("price").alias("landed_price"),
                                       F.col("arrival_seq").alias("landed_arrival_seq"))
+
+
+def last_documents(landing: DataFrame, batches: DataFrame, currency: str = "usd") -> DataFrame:
+    """Price and document of the greatest valid document in each of the given key batches.
+
+    Documents are read for these batches only.
+    """
+    document = F.max(F.when(F.col("price").isNotNull(), F.struct("response", "price"))).alias("_last")
+    rows = with_price(join_small(_loadable(landing), batches.select(*BATCH), BATCH, "left_semi"), currency)
+    return rows.groupBy(*BATCH).agg(document).select(*BATCH, "_last.price", "_last.response")

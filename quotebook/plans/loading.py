@@ -5,6 +5,7 @@ The stored tables live under one folder:
 * ``coin_raw``         Parquet, partitioned by ``year_month``; first write wins
 * ``coin_aggregated``  Parquet, partitioned by ``year_month``; one row per coin-month
 * ``load_rejects``     Parquet, partitioned by ``batch_id``; unloadable landings
+* ``restatements``     Parquet, partitioned by ``batch_id``; stored prices replaced on demand
 
 The load appends new daily rows (never rewriting a stored one), then
 replaces the monthly rows of every coin-month the batch touched, then writes
@@ -30,10 +31,11 @@ from quotebook.operators import landing as landing_ops
 from quotebook.operators import monthly
 from quotebook.operators.common import materialize, staged
 from quotebook.sources import tables
-from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS
+from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS, RESTATEMENTS
 
 MONTH_PARTITION = ["year_month"]
 DAILY_SCHEMA = T.StructType([*COIN_RAW.fields, T.StructField("year_month", T.DateType())])
+RESTATEMENTS_SCHEMA = T.StructType([*RESTATEMENTS.fields, T.StructField("batch_id", T.LongType())])
 REJECTS_SCHEMA = T.StructType([*LOAD_REJECTS.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -55,6 +57,10 @@ class StoredTables:
     def load_rejects(self) -> str:
         return f"{self.root}/load_rejects"
 
+    @property
+    def restatements(self) -> str:
+        return f"{self.root}/restatements"
+
     @property
     def landing(self) -> str:
         return f"{self.root}/landing"
@@ -130,13 +136,17 @@ def refresh_touched_months(spark: SparkSession, stored: StoredTables, landing: D
                            currency: str = "usd", months: list | None = None) -> DataFrame:
     """Replace the monthly rows of every coin-month with a valid landing; return them."""
     touched = monthly.touched_months(landing_ops.valid_rows(landing, currency))
+    _replace_monthly_rows(spark, stored, touched, months)
+    return touched
+
+
+def _replace_monthly_rows(spark: SparkSession, stored: StoredTables, touched: DataFrame, months: list | None) -> None:
     rows = monthly.refresh_monthly(_months_of(read_monthly(spark, stored), months),
                                    _months_of(read_daily(spark, stored), months), touched)
     # The new rows are computed from the monthly table they replace: save
     # them before the overwrite deletes their sources.
     with staged(rows, "monthly-rows") as saved:
         tables.overwrite_partitions(saved, stored.coin_aggregated, MONTH_PARTITION)
-    return touched
 
 
 def quarantine_rejects(stored: StoredTables, landing: DataFrame, batch_id: int,
@@ -173,6 +183,45 @@ def batch_label(landing: DataFrame) -> int:
     return total.select(F.shiftrightunsigned(F.xxhash64("many", "total"), 1)).first()[0]
 
 
+def restate_prices(spark: SparkSession, stored: StoredTables, landing: DataFrame, batch_id: int,
+                   currency: str = "usd") -> DataFrame:
+    """Give stored days the price and document of their latest valid landing where the price differs.
+
+    Returns the restated days.  What they replace is logged first, under
+    ``batch_id``.  The months of the batch's log are then refreshed, so a run
+    repeated after a crash at any point completes the first one, and one
+    repeated after success changes nothing.
+    """
+    tables.create_table(spark, stored.restatements, RESTATEMENTS_SCHEMA, ["batch_id"])
+    daily = read_daily(spark, stored)
+    differing = materialize(landing_ops.stored_vs_landed(daily, landing, currency)
+                            .withColumnRenamed("landed_arrival_seq", "arrival_seq"), "differing-days")
+    restated = materialize(landing_ops.last_documents(landing, differing, currency)
+                           .withColumn("year_month", month_start("date")), "restated-days")
+    months = [r[0] for r in restated.select("year_month").distinct().collect()]  # bounded by the calendar
+    log = tables.read_parquet(spark, stored.restatements, RESTATEMENTS_SCHEMA).where(F.col("batch_id") == batch_id)
+    if months:
+        old = _months_of(daily, months).select(*landing_ops.KEYS, F.col("price").alias("old_price"),
+                                               F.col("response").alias("old_response"))
+        replaced = (restated.drop("response").join(old, landing_ops.KEYS)
+                    .join(log.select(*landing_ops.BATCH), landing_ops.BATCH, "left_anti"))
+        tables.append_rows(replaced.select(*RESTATEMENTS.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id")),
+                           stored.restatements, ["batch_id"])
+        new = restated.select(*landing_ops.KEYS, F.struct("price", "response").alias("new"))
+        stored_values = F.struct("price", "response")
+        rows = (_months_of(daily, months).join(new, landing_ops.KEYS, "left")
+                .withColumn("new", F.coalesce("new", stored_values))
+                .select(*landing_ops.KEYS, "new.price", "new.response", "year_month"))
+        with staged(rows, "daily-rows") as saved:
+            tables.overwrite_partitions(saved, stored.coin_raw, MONTH_PARTITION)
+    log = tables.read_parquet(spark, stored.restatements, RESTATEMENTS_SCHEMA).where(F.col("batch_id") == batch_id)
+    touched = monthly.touched_months(log)
+    months = [r[0] for r in touched.select("year_month").distinct().collect()]
+    if months:
+        _replace_monthly_rows(spark, stored, touched, months)
+    return restated
+
+
 def rebuild_monthly(spark: SparkSession, stored: StoredTables) -> None:
     """Replace the whole monthly table by a recomputation from the daily table."""
     with staged(monthly.monthly_min_max(read_daily(spark, stored)), "monthly-rows") as rows:

@@ -56,6 +56,20 @@ def daily_load_job(spark: SparkSession, tables_dir: str, currency: str = "usd",
     return _daily_rows(spark, stored)
 
 
+def price_restatement_job(spark: SparkSession, tables_dir: str, currency: str = "usd",
+                          work_root: str | None = None) -> DataFrame:
+    """Apply the landing's later corrections to the stored days; log what they replace; refresh their months.
+
+    Returns the daily table afterwards, with ``restated`` marking the corrected days.
+    """
+    stored = _seeded(spark, tables_dir, "price-restatement", work_root)
+    landed = read_table(spark, tables_dir, "snapshot_landing")
+    restated = loading.restate_prices(spark, stored, landed, loading.batch_label(landed), currency)
+    marked = restated.select("coin_id", "date", F.lit(True).alias("restated"))
+    return (_daily_rows(spark, stored).join(marked, ["coin_id", "date"], "left")
+            .withColumn("restated", F.coalesce("restated", F.lit(False))))
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd",
                      work_root: str | None = None) -> DataFrame:
     """Append the first valid landing of every unstored key to the daily table.

@@ -353,6 +353,19 @@ FROM coin_raw r JOIN (
 WHERE stored_price IS NULL OR stored_price <> landed_price
 """
 
+PRICE_RESTATEMENT_JOB_SQL = f"""
+SELECT coin_id, date, CASE WHEN restated THEN new_price ELSE price END AS price,
+       CASE WHEN restated THEN new_response ELSE response END AS response, restated
+FROM (
+    SELECT r.*, l.price AS new_price, l.response AS new_response,
+           l.price IS NOT NULL AND (r.price IS NULL OR isnan(r.price) OR r.price <> l.price) AS restated
+    FROM coin_raw r LEFT JOIN (
+        SELECT * FROM ({VALID_ROWS})
+        QUALIFY row_number() OVER (PARTITION BY coin_id, date
+                                   ORDER BY arrival_seq DESC, response DESC) = 1) l
+      ON r.coin_id = l.coin_id AND r.date = l.date)
+"""
+
 INSERT_IF_ABSENT_SQL = f"""
 SELECT l.coin_id, l.date, l.price, l.response
 FROM (SELECT * FROM ({VALID_ROWS})

@@ -196,22 +196,29 @@ def ols_fit_per_key(spark: SparkSession, tables_dir: str,
 def linear_predict(spark: SparkSession, tables_dir: str,
                    cutoff: str = forecast.DEFAULT_CUTOFF) -> DataFrame:
     """One-step-ahead predictions of every complete row from its coin's model."""
-    training = model_training_set(spark, tables_dir, cutoff)
-    return forecast.linear_predict(training, forecast.fit_per_coin(training))
+    return forecast.linear_predict(model_training_set(spark, tables_dir, cutoff))
 
 
 def recursive_forecast(spark: SparkSession, tables_dir: str,
                        cutoff: str = forecast.DEFAULT_CUTOFF) -> DataFrame:
     """Recursive forecasts of each coin's test period."""
-    training = model_training_set(spark, tables_dir, cutoff)
-    return forecast.recursive_forecast(training, forecast.fit_per_coin(training))
+    return forecast.recursive_forecast(model_training_set(spark, tables_dir, cutoff))
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str,
                        cutoff: str = forecast.DEFAULT_CUTOFF) -> DataFrame:
     """Each recursive forecast beside the real next price."""
-    training = model_training_set(spark, tables_dir, cutoff)
-    return forecast.forecast_vs_actual(training, forecast.fit_per_coin(training))
+    return forecast.forecast_vs_actual(model_training_set(spark, tables_dir, cutoff))
+
+
+def coming_month_forecast(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Each coin's forecast price for the days after its stored history."""
+    return forecast.coming_days(_raw(spark, tables_dir), _calendar(spark, tables_dir), days)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and month-end: forecast error of the next month, beside that of an unchanged price."""
+    return forecast.backtest(model_training_set(spark, tables_dir))
 
 
 # Landing audits ---------------------------------------------------------------

@@ -77,6 +77,17 @@ LOAD_REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# A stored price that a later landing replaced, with the price that took its place.
+RESTATEMENTS = T.StructType([
+    T.StructField("coin_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("old_price", T.DoubleType()),
+    T.StructField("old_response", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("arrival_seq", T.LongType()),
+])
+
+
 def market_document(currency: str) -> T.StructType:
     """The three measures of a vendor document in one currency.
 

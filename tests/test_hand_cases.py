@@ -273,14 +273,14 @@ def test_ramp_forecast_is_exact(spark):
     assert model.coefficients[:8] == pytest.approx([0.125] * 8, abs=1e-9)
     assert model.coefficients[8:] == pytest.approx([0.0] * 3, abs=1e-9)
     assert model.intercept == pytest.approx(4.5, abs=1e-9)
-    rows = forecast.forecast_vs_actual(training, forecast.fit_per_coin(training)) \
+    rows = forecast.forecast_vs_actual(training) \
                    .orderBy("date").collect()
     assert [r.date for r in rows] == [dt.date(2022, 1, i) for i in range(1, 10)]
     assert [r.pred for r in rows] == pytest.approx([float(p) for p in range(32, 41)], abs=1e-9)
     assert [r.real for r in rows] == pytest.approx([float(p) for p in range(32, 41)], abs=1e-9)
 
     changed = forecast.model_training_set(ramp(spark, dt.date(2022, 1, 1)), empty)
-    rows2 = forecast.forecast_vs_actual(changed, forecast.fit_per_coin(changed)) \
+    rows2 = forecast.forecast_vs_actual(changed) \
                     .orderBy("date").collect()
     assert [r.pred for r in rows2] == pytest.approx([r.pred for r in rows], abs=1e-9)
     assert [r.real for r in rows2] != [r.real for r in rows]
@@ -290,7 +290,7 @@ def test_coin_without_test_rows_yields_no_forecast(spark):
     empty = spark.createDataFrame([], HOLIDAY_CALENDAR)
     short = ramp(spark).where(F.col("date") <= "2021-12-31")
     training = forecast.model_training_set(short, empty)
-    assert forecast.recursive_forecast(training, forecast.fit_per_coin(training)).count() == 0
+    assert forecast.recursive_forecast(training).count() == 0
 
 
 def test_gap_rows_count_rows_not_days(spark):

@@ -65,6 +65,17 @@ def test_latest_values_need_no_sort(adaptive_off, sf001):
         assert "Sort" not in executed_plan(report(adaptive_off, sf001))
 
 
+def test_fit_and_forecast_share_one_pass_over_the_panel(adaptive_off, sf001):
+    for job in [reports.linear_predict, reports.forecast_vs_actual, reports.forecast_backtest]:
+        plan = executed_plan(job(adaptive_off, sf001))
+        assert panel_exchanges(plan) == 1 and plan.count("Window [") <= 2, plan
+        assert plan.count("coin_raw.parquet") == 1
+
+
+def test_missing_snapshots_scan_the_landing_once(adaptive_off, sf001):
+    assert executed_plan(reports.missing_snapshots(adaptive_off, sf001)).count("snapshot_landing.parquet") == 1
+
+
 def test_landing_audits_use_partial_aggregation(adaptive_off, sf001):
     plan = executed_plan(reports.landing_conflicts(adaptive_off, sf001))
     assert "partial_" in plan and "Window [" not in plan
