@@ -22,7 +22,7 @@ from quotebook.plans.loading import StoredTables
 from quotebook.session import new_work_dir
 from quotebook.sources import tables
 from quotebook.sources.landing import LANDING_FORMAT, landing_stream
-from quotebook.sources.schemas import COIN_RAW, LANDED_DOCUMENT
+from quotebook.sources.schemas import COIN_RAW
 from quotebook.sources.tables import read_table
 from quotebook.streaming import loader
 
@@ -161,4 +161,4 @@ def stream_latest_snapshot(spark: SparkSession, tables_dir: str, work_root: str
     source = _source(spark, tables_dir, landing_dir, max_files_per_trigger, landing_format)
     loader.start_latest_snapshot(source, latest, f"{root}/_checkpoints/latest") \
           .awaitTermination()
-    return tables.read_parquet(spark, latest, LANDED_DOCUMENT)
+    return loader.read_latest(spark, latest)

@@ -18,6 +18,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotebook.functions.dates import month_start
@@ -27,8 +28,11 @@ from quotebook.operators.common import staged
 from quotebook.plans import loading
 from quotebook.plans.loading import StoredTables
 from quotebook.sources import tables
+from quotebook.sources.landing import latest_documents
 from quotebook.sources.schemas import LANDED_DOCUMENT
 
+LATEST_SCHEMA = T.StructType([*LANDED_DOCUMENT.fields, T.StructField("year_month", T.DateType())])
+
 
 def _label(checkpoint: str, batch_id: int) -> int:
     """A micro-batch's label: the same when it is replayed, another for another checkpoint's batch."""
@@ -103,31 +107,33 @@ def start_quality_summary(landing: DataFrame, summary_path: str, checkpoint: str
 
 def start_latest_snapshot(landing: DataFrame, latest_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep, per coin and day, the latest status-200 landing in ``latest_path``.
+    """Append each micro-batch's latest status-200 landing per coin and day to ``latest_path``.
 
-    Per batch, the batch's latest row per key is merged with the stored rows
-    of the days it touches (``max`` over ``(arrival_seq, response)``), and
-    those day partitions are replaced.  Only those days are read: the list
-    of days (bounded by the calendar) becomes a partition filter.  ``max``
-    makes a replayed batch harmless.
+    Stored documents are not rewritten: :func:`read_latest` picks the winner
+    among the batches, which also makes a replayed batch harmless.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with staged(landing_ops.latest_landed(batch), "latest-fresh") as fresh:
-            days = [r[0] for r in fresh.select("date").distinct().collect()]
-            if not days:
-                return
-            old = tables.read_parquet(spark, latest_path, LANDED_DOCUMENT) \
-                        .where(F.col("date").isin(days))
-            merged = landing_ops.latest_landed(
-                old.unionByName(fresh).withColumn("status", F.lit(200)))
-            with staged(merged, "latest-merged") as rows:
-                tables.overwrite_partitions(rows, latest_path, ["date"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = landing_ops.latest_landed(batch).withColumn("year_month", month_start("date"))
+        tables.append_rows(rows, latest_path, loading.MONTH_PARTITION)
 
-    return _start(landing, "latest-snapshot", checkpoint, merge, available_now)
+    return _start(landing, "latest-snapshot", checkpoint, add, available_now)
 
 
 def create_latest_table(spark: SparkSession, latest_path: str) -> None:
-    """Create the empty latest-snapshot table, partitioned by day."""
-    tables.create_table(spark, latest_path, LANDED_DOCUMENT, ["date"])
+    """Create the empty latest-snapshot table, partitioned by month."""
+    tables.create_table(spark, latest_path, LATEST_SCHEMA, loading.MONTH_PARTITION)
+
+
+def read_latest(spark: SparkSession, latest_path: str) -> DataFrame:
+    """The latest status-200 document of every coin and day."""
+    return latest_documents(tables.read_parquet(spark, latest_path, LATEST_SCHEMA))
+
+
+def compact_latest(spark: SparkSession, latest_path: str, months: list) -> None:
+    """Drop the overtaken documents of the given months.  Run it while no stream writes the table."""
+    if not months:
+        return
+    rows = tables.read_parquet(spark, latest_path, LATEST_SCHEMA).where(F.col("year_month").isin(months))
+    with staged(latest_documents(rows).withColumn("year_month", month_start("date")), "latest-rows") as saved:
+        tables.overwrite_partitions(saved, latest_path, loading.MONTH_PARTITION)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -9,6 +10,8 @@ import pytest
 
 from quotebook.plans import report_sql as sql
 from quotebook.plans import streams
+from quotebook.sources.tables import append_rows
+from quotebook.streaming import loader
 from tests.compare import assert_same_rows, duckdb_rows
 
 PARTS = 4
@@ -59,9 +62,7 @@ STREAM_CASES = {
 
 @pytest.mark.parametrize("name", sorted(STREAM_CASES))
 def test_stream_with_restart_equals_batch(spark, request, work_dir, name):
-    # The latest-snapshot table rewrites one folder per touched day; the
-    # smaller folder keeps that case quick.
-    odd = request.getfixturevalue("sf0001" if name == "latest" else "odd")
+    odd = request.getfixturevalue("odd")
     job, query = STREAM_CASES[name]
     landing, paths = staged(odd, work_dir)
     root = f"{work_dir}/tables"
@@ -76,6 +77,19 @@ def test_stream_with_restart_equals_batch(spark, request, work_dir, name):
     assert_same_rows([tuple(r) for r in result.collect()], expected)
 
 
+def test_compaction_keeps_the_latest_documents(spark, work_dir):
+    def landed(seq, response):
+        return spark.createDataFrame([("a", dt.date(2022, 1, 1), response, seq, dt.date(2022, 1, 1))], loader.LATEST_SCHEMA)
+
+    path = f"{work_dir}/latest"
+    for row in [landed(2, "new"), landed(1, "old"), landed(2, "new")]:
+        append_rows(row, path, ["year_month"])
+    before = loader.read_latest(spark, path).collect()
+    loader.compact_latest(spark, path, [dt.date(2022, 1, 1)])
+    assert [r.response for r in before] == ["new"] == [r.response for r in spark.read.parquet(path).collect()]
+    assert loader.read_latest(spark, path).collect() == before
+
+
 def test_stream_replay_of_processed_files_changes_nothing(spark, odd, work_dir):
     landing, paths = staged(odd, work_dir)
     root = f"{work_dir}/tables"
