@@ -25,6 +25,8 @@ _SPACE = re.compile(r"[ \t\r\n\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title datalist object iframe svg".split())
+# Any other tag ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW = frozenset("script style textarea title iframe".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form header hr html legend li main menu nav ol optgroup option pre section summary table caption ul""".split())
@@ -96,6 +98,8 @@ def render(html: str) -> str:
     pre = 0
 
     def text(raw: str) -> None:
+        if open_tags and open_tags[-1] == "head" and _SPACE.sub("", raw):
+            close_top()
         if hidden or not raw:
             return
         raw, flow = unescape(raw), flows[-1]
@@ -175,6 +179,10 @@ def render(html: str) -> str:
 
     def open_tag(tag: str, attributes: str) -> None:
         nonlocal pre
+        if open_tags and open_tags[-1] == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            close_top()
         if tag in _IMPLIED:
             close_within(*_IMPLIED[tag])
         elif tag in _CLOSES_P and open_tags and open_tags[-1] == "p":

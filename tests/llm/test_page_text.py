@@ -19,6 +19,13 @@ def test_blocks_and_visibility():
     assert render("") == "" and render("<") == "<" and render("1 < 2") == "1 < 2"
 
 
+def test_head_ends_without_its_tags():
+    assert render("<html><head><title>T</title><h1>Hi</h1><p>text") == "Hi\n\ntext"
+    assert render("<head><meta name=a><style>p{}</style>\n <script>x</script> Hello <b>you</b>") == "Hello you"
+    assert render("<head><head><title>T</title></head><p>text") == "text"
+    assert render("<div hidden><head>a<p>b</div>c") == "c"
+
+
 def test_lists():
     assert render("<ul><li>a<li>b<ol start=3><li>c</li><li>d</ol><li>e</ul>f") == "- a\n- b\n  3. c\n  4. d\n- e\n\nf"
 
