@@ -30,6 +30,25 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
+# Characters of an account number by country; the text behind it may look like more of it.
+_IBAN_SIZES = {country: int(size) for size, countries in (line.split(":") for line in """15:NO
+16:BE
+18:DK FI FK FO GL NL SD
+19:MK SI
+20:AT BA EE KZ LT LU MN XK
+21:CH HR LI LV
+22:BG BH CR DE GB GE IE ME RS VA
+23:AE GI IL IQ OM SO TL
+24:AD CZ ES MD PK RO SA SE SK TN VG
+25:LY PT ST
+26:IS TR
+27:BI DJ FR GR IT MC MR SM
+28:AL AZ BY CY DO GT HN HU LB NI PL SV
+29:BR EG PS QA UA
+30:JO KW MU YE
+31:MT SC
+32:LC
+33:RU""".splitlines()) for country in countries.split()}
 _ACCOUNT = re.compile(r"(?:\x20?(?:no|nr|number|id)\b\.?)?\s{0,3}[:=#]?\s{0,3}([0-9](?:[\x20-]?[0-9]){5,19})(?![0-9])", re.I)
 _SECRET = re.compile(r"\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_/+.-]{12,}={0,2})")
 _ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
@@ -55,6 +74,13 @@ def is_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _iban(found: str) -> str:
+    """What belongs to the account number that ``found`` starts with; all of it if its country is unknown."""
+    size = _IBAN_SIZES.get(found[:2])
+    own = re.match(rf"(?:\x20?[A-Z0-9]){{{size}}}", found) if size else None
+    return own[0] if own else found
+
+
 @lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -116,8 +142,8 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
         elif kind == "account":
             if m := _ACCOUNT.match(text, last + 1):
                 spans.append((m.start(1), 4, m.end(1)))
-            elif (m := _IBAN.search(text, last + 1, last + 45)) and is_iban(m[0]):
-                spans.append((m.start(), 4, m.end()))
+            elif (m := _IBAN.search(text, last + 1, last + 45)) and is_iban(own := _iban(m[0])):
+                spans.append((m.start(), 4, m.start() + len(own)))
         elif kind == "secret":
             if (m := _SECRET.match(text, last + 1)) and any(c.isdigit() for c in m[1]):
                 spans.append((m.start(1), 6, m.end(1)))
