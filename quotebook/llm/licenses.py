@@ -17,7 +17,8 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 # Label; start of a word without which the rule can't match; pattern over lower-case words.
 SIGNATURES = """
-0bsd; bsd; (?:0bsd|zero clause bsd|bsd zero clause)(?: license)?
+0bsd; 0bsd; 0bsd(?: license)?
+0bsd; bsd; (?:zero clause bsd|bsd zero clause)(?: license)?
 afl-3.0; academic; academic free license(?: afl)?(?: v| version)? ?3 0
 agpl-3.0; affero; gnu affero general public license(?: agpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version )3(?: 0)?
 agpl; affero; (?:gnu )?affero general public license
@@ -95,7 +96,8 @@ lgpl-3.0; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version )3
 lgpl; lesser; (?:gnu )?lesser general public license
 lppl-1.3c; latex; latex project public license(?: v ?| version )?(?:1 3c?)?
 mit; permission; permission is hereby granted free of charge to any person obtaining a copy
-mit; mit; (?:the )?(?:mit x11|x11 mit|expat) licen[cs]e
+mit; mit; (?:the )?(?:mit x11|x11 mit) licen[cs]e
+mit; expat; (?:the )?expat licen[cs]e
 mit-0; mit; mit no attribution|mit 0
 mpl-1.1; mozilla; mozilla public license(?: mpl)?(?: v ?| version )?1 1
 mpl-2.0; mozilla; mozilla public license(?: mpl)?(?: v ?| version )?2 0

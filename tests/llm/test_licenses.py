@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from quotebook.llm.licenses import PHRASES, find_licenses, license_summary, rules
 from tests.llm.rows import documents, words
@@ -12,6 +13,21 @@ def test_rules_are_many_and_distinct():
     assert len(rules()) > 250 and len({r[4] for r in rules()}) == len(rules())
 
 
+def examples(pattern):
+    """Texts that match a rule: one for each choice of its alternatives."""
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * bool(group[2])
+        return [e for c in choices for e in examples(pattern[:group.start()] + c + pattern[group.end():])]
+    return [re.sub(r"\[(.).*?\]", r"\1", re.sub(r".\?", "", pattern))]
+
+
+def test_every_rule_passes_its_keyword():
+    for _, priority, _, keyword, pattern in rules():
+        if priority != 2:      # grants have the keywords of the names behind them
+            for example in examples(pattern):
+                assert re.fullmatch(pattern, example) and f" {keyword}" in f" {example}", (keyword, example)
+
+
 def test_phrases_equal_a_plain_scan(spark):
     rng = random.Random(9)
     parts = ["GNU", "general", "public", "license", "Apache", "CC", "by", "BY", "MIT", "mit license", "x", "é", "apache license",
@@ -32,6 +48,12 @@ def test_phrases_equal_a_plain_scan(spark):
         assert set(labels) <= set(r.labels.split(",")) and (r.score > 0) >= bool(places)
 
 
+def test_names_without_other_words(spark):
+    texts = ["Expat license", "0BSD"]
+    rows = license_summary(find_licenses(documents(spark, texts), ["doc_id"])).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["mit", "0bsd"]
+
+
 def test_overlaps_and_priorities(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: BSD-3-Clause",
              "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.",
