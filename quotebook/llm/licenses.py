@@ -124,6 +124,20 @@ wtfpl; wtfpl; wtfpl
 x11; x11; x11 license
 zlib; zlib; zlib(?: libpng)? license
 zpl-2.1; zope; zope public license(?: v ?| version )?(?:2 1)?
+agpl-3.0; agpl; (?:gnu )?agpl ?v?(?: version )?3(?: 0)?
+agpl; agpl; (?:gnu )?agpl
+lgpl; lgpl; (?:gnu )?lgpl
+lgpl-2.1; lesser; gnu lesser general public license as published by the free software foundation either version 2 1
+lgpl-3.0; lesser; gnu lesser general public license as published by the free software foundation either version 3
+apache-2.0; compliance; you may not use this file except in compliance with the license
+bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause; endorse; may be used to endorse or promote products derived from this software
+bsd-4-clause; advertising; all advertising materials mentioning features or use of this software
+isc; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+0bsd; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+bsl-1.0; permission; permission is hereby granted free of charge to any person or organization obtaining a copy
+zlib; altered; altered source versions must be plainly marked as such
+unlicense; unencumbered; this is free and unencumbered software released into the public domain
 proprietary; confidential; proprietary and confidential
 all-rights-reserved; reserved; all rights reserved
 """.strip()

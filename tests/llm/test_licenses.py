@@ -54,6 +54,14 @@ def test_names_without_other_words(spark):
     assert [r.labels for r in rows] == ["mit", "0bsd"]
 
 
+def test_licence_texts_without_names(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided",
+             "Code is AGPL-3.0", "You may not use this file except in compliance with the License."]
+    rows = license_summary(find_licenses(documents(spark, texts), ["doc_id"])).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["bsd", "isc", "agpl-3.0", "apache-2.0"]
+
+
 def test_overlaps_and_priorities(spark):
     texts = ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: BSD-3-Clause",
              "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.",
