@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotebook.sources.schemas import market_document
 
 PRICE = "current_price"
 MARKET_CAP = "market_cap"
 VOLUME = "total_volume"
+_LAST_FIELD = "end of document"
 
 
 def finite_or_null(value: Column) -> Column:
@@ -30,15 +32,18 @@ def nan_to_null(value: Column) -> Column:
 
 
 def market_data(response: Column | str, currency: str = "usd") -> Column:
-    """The parsed ``market_data`` struct of a document (NULL when it isn't a JSON object).
+    """The parsed ``market_data`` struct of a document (NULL when the text isn't one JSON object).
 
-    The parser stops at the end of the first object, so text behind it shows in
-    the last character, which must close the object.
+    The parser stops where the first object ends.  The text is therefore parsed as
+    a field of an outer object, whose last field is only reached if the text holds
+    one object and nothing else.
     """
     text = F.col(response) if isinstance(response, str) else response
-    closed = F.right(F.rtrim(F.translate(text, "\t\r\n", "   ")), F.lit(1)) == "}"
-    parsed = F.from_json(text, market_document(currency), {"allowSingleQuotes": "false"})
-    return F.when(closed, parsed).getField("market_data")
+    whole = T.StructType([T.StructField("document", market_document(currency)), T.StructField(_LAST_FIELD, T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"document":'), text, F.lit(f',"{_LAST_FIELD}":true}}')), whole,
+                         {"allowSingleQuotes": "false"})
+    # The lambda refers to the parsed text twice, but parses it once.
+    return F.transform(F.array(parsed), lambda p: F.when(p[_LAST_FIELD], p["document"]["market_data"]))[0]
 
 
 def measure(parsed_market_data: Column, field: str, currency: str = "usd") -> Column:

@@ -132,21 +132,44 @@ def latest_landed(landing: DataFrame) -> DataFrame:
     return _loadable(landing).groupBy(*KEYS).agg(latest).select(*KEYS, "_last.response", "_last.arrival_seq")
 
 
+def first_batches(landing: DataFrame, currency: str = "usd") -> DataFrame:
+    """Per key with a valid landing, the batch of the first one."""
+    first = F.min(F.when(F.col("price").isNotNull(), F.col("arrival_seq"))).alias("arrival_seq")
+    return with_price(_loadable(landing), currency).groupBy(*KEYS).agg(first).where("arrival_seq is not null")
+
+
+def first_documents(landing: DataFrame, batches: DataFrame, currency: str = "usd") -> DataFrame:
+    """Price and document of the smallest valid document in each of the given key batches.
+
+    Documents are read for these batches only.
+    """
+    document = F.min(F.when(F.col("price").isNotNull(), F.struct("response", "price"))).alias("_first")
+    rows = with_price(join_small(_loadable(landing), batches.select(*BATCH), BATCH, "left_semi"), currency)
+    return rows.groupBy(*BATCH).agg(document).select(*KEYS, "_first.price", "_first.response", "arrival_seq")
+
+
 def insert_if_absent(landing: DataFrame, stored: DataFrame, currency: str = "usd",
                      parsed: DataFrame | None = None) -> DataFrame:
-    """Daily rows to add: the first valid landing of every key the stored table lacks.
+    """Daily rows to add: the first valid landing of every key the stored table lacks, and its batch.
 
     Stored keys are never touched, even when landings disagree with them, so
     a replay of the same landing adds nothing.  The keys and batches to add are
     found without documents, in ``parsed`` (see :func:`parsed_landing`) if it is
     given; only their documents are read.
     """
-    prices = with_price(_loadable(landing if parsed is None else parsed), currency)
-    first = F.min(F.when(F.col("price").isNotNull(), F.col("arrival_seq"))).alias("arrival_seq")
-    missing = prices.groupBy(*KEYS).agg(first).where("arrival_seq is not null").join(stored.select(*KEYS), KEYS, "left_anti")
-    document = F.min(F.when(F.col("price").isNotNull(), F.struct("response", "price"))).alias("_first")
-    return (with_price(join_small(_loadable(landing), missing, BATCH, "left_semi"), currency)
-            .groupBy(*KEYS).agg(document).select(*KEYS, "_first.price", "_first.response"))
+    first = first_batches(landing if parsed is None else parsed, currency)
+    return first_documents(landing, first.join(stored.select(*KEYS), KEYS, "left_anti"), currency)
+
+
+def overtaken_days(landing: DataFrame, loaded: DataFrame, currency: str = "usd") -> DataFrame:
+    """Batches that may supply a day before the batch it was loaded from.
+
+    ``loaded`` names in ``arrival_seq`` the batch of each day; a day without one
+    wasn't loaded from a landing and keeps its row.  A day's own batch counts too:
+    the other part of it may hold a smaller document.
+    """
+    known = loaded.where("arrival_seq is not null").select(*KEYS, F.col("arrival_seq").alias("loaded_seq"))
+    return first_batches(landing, currency).join(known, KEYS).where("arrival_seq <= loaded_seq").select(*BATCH)
 
 
 def repeat_stats(landing: DataFrame) -> DataFrame:

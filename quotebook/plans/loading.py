@@ -7,13 +7,17 @@ The stored tables live under one folder:
 * ``load_rejects``     Parquet, partitioned by ``batch_id``; unloadable landings
 * ``restatements``     Parquet, partitioned by ``batch_id``; stored prices replaced on demand
 
-The load appends new daily rows (never rewriting a stored one), then
-replaces the monthly rows of every coin-month the batch touched, then writes
+The load appends new daily rows, then replaces the monthly rows of every coin-month the batch touched, then writes
 the batch's rejects.  Each step is idempotent: replaying a batch, or
 re-running it after a crash at any point, leaves the same tables.  Touched
 months come from the incoming batch rather than from what was added, so a
 replay after a crash between two steps still repairs the monthly table.
 
+A day keeps its first valid landing.  A stream may read the files of its landing
+in another order than they landed; a day loaded from a later landing then takes
+over the earlier one when that is read.  Days that were stored before any
+landing was loaded are never changed by a load.
+
 Only one load may write the tables at a time.
 """
 
@@ -34,7 +38,9 @@ from quotebook.sources import tables
 from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS, RESTATEMENTS
 
 MONTH_PARTITION = ["year_month"]
-DAILY_SCHEMA = T.StructType([*COIN_RAW.fields, T.StructField("year_month", T.DateType())])
+# arrival_seq: the landing batch that supplied the day, NULL for days that didn't come from a landing.
+DAILY_SCHEMA = T.StructType([*COIN_RAW.fields, T.StructField("arrival_seq", T.LongType()),
+                             T.StructField("year_month", T.DateType())])
 RESTATEMENTS_SCHEMA = T.StructType([*RESTATEMENTS.fields, T.StructField("batch_id", T.LongType())])
 REJECTS_SCHEMA = T.StructType([*LOAD_REJECTS.fields, T.StructField("batch_id", T.LongType())])
 
@@ -74,7 +80,7 @@ def create_tables(spark: SparkSession, stored: StoredTables) -> None:
 
 
 def read_daily(spark: SparkSession, stored: StoredTables) -> DataFrame:
-    """The stored daily table, with its ``year_month`` partition column."""
+    """The stored daily table, with the batch that supplied each day and the ``year_month`` partition column."""
     return tables.read_parquet(spark, stored.coin_raw, DAILY_SCHEMA)
 
 
@@ -132,6 +138,29 @@ def append_new_days(spark: SparkSession, stored: StoredTables, landing: DataFram
     return added if keep else None
 
 
+def take_earlier_landings(spark: SparkSession, stored: StoredTables, landing: DataFrame, currency: str = "usd",
+                          months: list | None = None, parsed: DataFrame | None = None) -> None:
+    """Where a day was loaded from a later landing than this batch holds, store the earlier one.
+
+    Batches that come in landing order change nothing; that costs one look at the
+    keys of their months.  Otherwise only the months with such days are rewritten.
+    """
+    daily = _months_of(read_daily(spark, stored), months)
+    candidates = landing_ops.overtaken_days(landing if parsed is None else parsed, daily, currency)
+    if candidates.isEmpty():
+        return
+    loaded = daily.select(*landing_ops.KEYS, F.struct("arrival_seq", "response").alias("loaded"))
+    earlier = materialize(
+        landing_ops.first_documents(landing, candidates, currency).join(loaded, landing_ops.KEYS)
+        .where(F.struct("arrival_seq", "response") < F.col("loaded")).drop("loaded")
+        .withColumn("year_month", month_start("date")), "earlier-days")
+    rewritten = [r[0] for r in earlier.select("year_month").distinct().collect()]  # bounded by the calendar
+    if rewritten:
+        rows = _months_of(daily, rewritten).join(earlier, landing_ops.KEYS, "left_anti").unionByName(earlier)
+        with staged(rows, "daily-rows") as saved:
+            tables.overwrite_partitions(saved, stored.coin_raw, MONTH_PARTITION)
+
+
 def refresh_touched_months(spark: SparkSession, stored: StoredTables, landing: DataFrame,
                            currency: str = "usd", months: list | None = None) -> DataFrame:
     """Replace the monthly rows of every coin-month with a valid landing; return them."""
@@ -169,6 +198,7 @@ def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, ba
     try:
         months = batch_months(parsed, currency)
         if months:
+            take_earlier_landings(spark, stored, landing, currency, months, parsed)
             append_new_days(spark, stored, landing, currency, months=months, parsed=parsed)
             refresh_touched_months(spark, stored, parsed, currency, months=months)
         quarantine_rejects(stored, parsed, batch_id, currency)
@@ -178,7 +208,7 @@ def load_batch(spark: SparkSession, stored: StoredTables, landing: DataFrame, ba
 
 def batch_label(landing: DataFrame) -> int:
     """A batch's label: the same when it is replayed, another for other landed rows."""
-    row_hash = F.xxhash64("coin_id", "date", "arrival_seq", "status", "landed_at").cast("decimal(38,0)")
+    row_hash = F.xxhash64("coin_id", "date", "arrival_seq", "status", "landed_at", "response").cast("decimal(38,0)")
     total = landing.agg(F.count("*").alias("many"), F.sum(row_hash).alias("total"))
     return total.select(F.shiftrightunsigned(F.xxhash64("many", "total"), 1)).first()[0]
 

@@ -79,7 +79,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd"
     """
     stored = _seeded(spark, tables_dir, "insert-if-absent", work_root, monthly=False)
     landed = read_table(spark, tables_dir, "snapshot_landing")
-    return loading.append_new_days(spark, stored, landed, currency, keep=True)
+    return loading.append_new_days(spark, stored, landed, currency, keep=True).select(*COIN_RAW.fieldNames())
 
 
 def monthly_rollup_upsert(spark: SparkSession, tables_dir: str, currency: str = "usd",

@@ -274,7 +274,7 @@ def stored_vs_landed_diff(spark: SparkSession, tables_dir: str,
 def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd") -> DataFrame:
     """Rows the loader would add: the first valid landing of each key not yet stored."""
     return landing.insert_if_absent(_landing(spark, tables_dir), _raw(spark, tables_dir),
-                                    currency)
+                                    currency).drop("arrival_seq")
 
 
 # Backfill requests ----------------------------------------------------------
