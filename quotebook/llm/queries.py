@@ -15,7 +15,10 @@ from quotebook.llm.near_duplicates import near_duplicate_classes
 from quotebook.llm.packing import pack_documents
 from quotebook.llm.page_text import page_texts
 from quotebook.llm.personal_data import find_personal_data
+from quotebook.llm.phrases import collocations
 from quotebook.llm.quality import ACCEPT, fit_quality, is_held_out, score_quality
+from quotebook.llm.spelling import spelling_variants
+from quotebook.llm.token_counts import count_tokens
 from quotebook.llm.token_files import read_token_files, write_token_files
 from quotebook.llm.tokens import tokenizer_path
 from quotebook.session import new_work_dir
@@ -87,3 +90,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens; one row per piece."""
     return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 2048 tokens."""
+    counts = count_tokens(_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), ["doc_id"])
+    return counts.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word with its more common form, one word in 97 of each document misspelt on purpose to measure it by."""
+    return spelling_variants(_table(spark, tables_dir, "documents"), misspell_every=97)

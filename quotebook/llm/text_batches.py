@@ -91,9 +91,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(folded bytes, starts, ends, word offsets per text)`` of the words of a block."""
-    folded = WORD_BYTES[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(folded bytes, starts, ends, word offsets per text)`` of the words of a block.
+
+    ``word_bytes`` gives the folded form of each byte of a word, and 0 for bytes between words.
+    """
+    folded = word_bytes[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = folded != 0
     starts_here = inside[1:] & ~inside[:-1]

@@ -29,6 +29,7 @@ class PieceEncoder:
 
     Tokens never span the place before a space or line break that follows a
     visible character, nor the place between a letter and a full stop or comma.
+    The names of special tokens in a text get the ids that the library gives them.
     """
 
     def __init__(self, path: str, capacity: int = 1_000_000, slots: int = 1 << 20) -> None:
@@ -36,7 +37,8 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.capacity = capacity
         self.slots = slots
         self._clear()

@@ -16,7 +16,7 @@ from quotebook.llm.tokens import PieceEncoder, tokenizer_path
 from quotebook.session import new_work_dir
 from tests.llm.rows import documents
 
-ODD = ["", "  ", "a  b   c\n\n d", "x\t  y", "\x1c a \x1cb!\x1c", "don't. won't, it's.", "<|endoftext|> a<|startoftext|>",
+ODD = ["", "  ", "a  b   c\n\n d", "x\t  y", "\x1c a \x1cb!\x1c", "don't. won't, it's.", "<|endoftext|> a<|startoftext|>", "a  <|endoftext|>  b<|endoftext|>.",
        "é,è. “x”., ÷. ×, a  b  .c", "a ,b .c ..", "word., next ...,", "日本語 テキスト。 한국어", "a .́,́ é. É",
        "Σας ΟΔΟΣ.", "a\r\n b\r\n\r\n  c", "İstanbul, İ.", "x" * 30000, "🙂 ,🙂. a🙂, b", "\n", "a\n", "1,000.5 2, 3.", None]
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -32,7 +32,6 @@ def library_ids(name, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
