@@ -49,7 +49,7 @@ def test_variants_equal_comparing_all_words(spark, block):
     for _ in range(120):
         words = [rng.choice(base[:rng.randint(1, len(base))]) for _ in range(rng.randint(0, 40))]
         texts.append("".join(w.upper() if rng.random() < 0.1 else w + rng.choice([" ", ", ", "1", "-"]) for w in words))
-    texts += ["rootlike " * 4] * 9 + ["rootlik " * 3] * 4 + ["rootli"] * 4  # a chain of forms
+    texts += ["rootlike " * 8] * 12 + ["rootlik " * 3] * 9 + ["rootli"] * 8  # a chain of forms
     texts += [None, "", "x", *texts[:9]]
     ids = rng.sample(range(-500, 5000), len(texts))
     docs = documents(spark, texts, ids).withColumn("word", F.lit("taken")).repartition(4)
