@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quotebook.llm.storage import read_file, write_once
 from quotebook.llm.text_batches import map_texts, ragged_index, text_blocks, word_hashes
+from quotebook.llm.worker_memory import kept
 from quotebook.session import new_work_dir
 
 WINDOW = 13                   # words of a phrase; a shorter item is one phrase
@@ -128,7 +129,6 @@ class Phrases:
             self.groups.append((length, rows, owned[:, 1], bounds))
 
 
-@lru_cache(maxsize=2)
 def _phrases(folder: str, name: str, window: int) -> Phrases:
     with np.load(io.BytesIO(read_file(folder, name))) as file:
         return Phrases(json.loads(file["names"].tobytes()), file["words"], file["offsets"], window)
@@ -174,8 +174,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, carry: list[str],
         words, bounds = word_hashes(data, offsets)
         depth = np.zeros(len(words) + 1, np.int64)
         found: list[set[str]] = [set() for _ in range(len(offsets) - 1)]
+        prepared = kept("benchmark phrases", "files", lambda: lru_cache(maxsize=2)(_phrases))
         for name in names:
-            phrases = _phrases(folder, name, window)
+            phrases = prepared(folder, name, window)
             if len(phrases.vocabulary):
                 _search_shard(words, bounds, phrases, depth, found)
         hit = np.concatenate([[False], np.cumsum(depth[:-1]) > 0, [False]])

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]{0,99}))")
+_QUOTE_OR_END = re.compile(r"[>\"']")
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
@@ -86,6 +87,56 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     return found
 
 
+class _Tags:
+    """The tags of a page, found in time proportional to the page however many of them stay open.
+
+    A ">" in quotes doesn't end a tag, and what looks like a tag but never ends is text.
+    Quotes from which no end was found are remembered, so no stretch is searched twice in vain.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.html, self.last_end = html, html.rfind(">")
+        self.vain: set[int] = set()
+        self.sign = (0, -1)    # no quote and no ">" lies between these places
+
+    def _next_sign(self, at: int) -> int:
+        if not self.sign[0] <= at <= self.sign[1]:
+            found = _QUOTE_OR_END.search(self.html, at)
+            self.sign = (at, found.start() if found else len(self.html))
+        return self.sign[1]
+
+    def _end(self, at: int) -> int:
+        """Place behind the ">" that ends the tag which reaches ``at``, or 0."""
+        passed = []
+        while (place := self._next_sign(at)) < len(self.html):
+            if self.html[place] == ">":
+                return place + 1
+            if place in self.vain:
+                break
+            passed.append(place)
+            at = self.html.find(self.html[place], place + 1) + 1
+            if not at:
+                break
+        self.vain.update(passed)
+        return 0
+
+    def after(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """``(start, end, slash, tag, attributes)`` of the next tag; comments and declarations have no tag."""
+        html = self.html
+        while head := _TAG.search(html, at):
+            if head[1]:
+                end = html.find("-->", head.end())
+                end = end + 3 if end >= 0 else len(html)
+            elif head.end() > self.last_end:
+                end = 0
+            else:
+                end = self._end(head.end()) if head[3] else html.index(">", head.end()) + 1
+            if end:
+                return head.start(), end, head[2] or "", (head[3] or "").lower(), html[head.end():end - 1]
+            at = head.start() + 1
+        return None
+
+
 def render(html: str) -> str:
     """The visible text of a page."""
     flows = [_Flow()]
@@ -231,22 +282,23 @@ def render(html: str) -> str:
             elif tag == "pre":
                 pre += 1
 
-    at = 0
-    while token := _TOKEN.search(html, at):
-        text(html[at:token.start()])
-        at, tag = token.end(), (token[2] or "").lower()
+    at, tags = 0, _Tags(html)
+    while found := tags.after(at):
+        start, end, slash, tag, attributes = found
+        text(html[at:start])
+        at = end
         if not tag:
             continue
-        if token[1]:
+        if slash:
             if tag == "p" and not counts["p"]:
                 flows[-1].end_line(True)
             elif counts[tag]:
                 close_nearest(tag)
             continue
-        open_tag(tag, token[3])
+        open_tag(tag, attributes)
         if tag in RAW and open_tags and open_tags[-1] == tag:
-            end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
-            stop = end.start() if end else len(html)
+            closing = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
+            stop = closing.start() if closing else len(html)
             text(html[at:stop])
             at = stop
     text(html[at:])

@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotebook.llm.text_batches import rows_with_text
+from quotebook.llm.worker_memory import start_operator
+
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "account", "login", "secret", "street")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9.]+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPED = re.compile(r"[0-9\x20-]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -81,6 +84,17 @@ def _iban(found: str) -> str:
     return own[0] if own else found
 
 
+def _addresses(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """Spans of four numbers of at most 255 joined by dots, taken four by four from each chain of numbers."""
+    for chain in _NUMBERS.finditer(text, start, end):
+        numbers, at = chain[0].split("."), chain.start()
+        for i in range(0, len(numbers) - 3, 4):
+            size = sum(map(len, numbers[i:i + 4])) + 3
+            if all(len(part) <= 3 and int(part or "0") <= 255 for part in (n.lstrip("0") for n in numbers[i:i + 4])):
+                yield at, 1, at + size
+            at += size + 1
+
+
 @lru_cache(maxsize=1)
 def _anchors():
     import ahocorasick
@@ -113,10 +127,7 @@ def personal_spans(text: str) -> list[tuple[int, int, int]]:
             if at >= dotted:
                 dotted = _DOTTED.match(text, at).end()
                 if dotted - at > 6:
-                    for m in _IP.finditer(text, at, dotted):
-                        if all(len(part) <= 3 and int(part) <= 255 for part in
-                               (part.lstrip("0") or "0" for part in m[0].split("."))):
-                            spans.append((m.start(), 1, m.end()))
+                    spans += _addresses(text, at, dotted)
             if at >= grouped:
                 grouped = _GROUPED.match(text, at).end()
                 if grouped - at >= 12:
@@ -190,18 +201,18 @@ def mask_personal_data(documents: DataFrame, text: str = "text", n_chars: str =
 
 
 def _per_text(documents: DataFrame, carry: list[str], text: str, schema: str, describe) -> DataFrame:
-    frame = documents.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
-                             F.col(f"`{text}`").cast("string").alias("text"))
+    frame, texts = rows_with_text(documents, carry, text)
     result = T.StructType([frame.schema["row"], *T.StructType.fromDDL(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        start_operator("personal data")
         kind = to_arrow_type(result[1].dataType)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [describe(t, personal_spans(t)) if t else describe("", []) for t in part.column(1).to_pylist()]
+                found = [describe(t, personal_spans(t)) if t else describe("", []) for t in texts(part).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, kind)], result.names)
 
     return frame.mapInArrow(run, result)

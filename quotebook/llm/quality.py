@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebook.llm.text_batches import map_texts, mix, span_hashes, word_spans
+from quotebook.llm.worker_memory import start_operator
 
 TRAINING_ROWS = 40_000       # labelled documents that the model is fitted on, at most
 BINS, PAIR_BINS = 32, 8
@@ -199,8 +200,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
 
 def score_quality(documents: DataFrame, model: QualityModel, carry: list[str], text: str = "text") -> DataFrame:
     """``row`` (the columns named by ``carry``) and ``score``, 0 to 1, for every document; a null text is empty."""
-    return map_texts(documents, lambda data, offsets: [pa.array(model.score(text_features(data, offsets)))],
-                     "score double", carry, text)
+    def score(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        start_operator("quality")
+        return [pa.array(model.score(text_features(data, offsets)))]
+
+    return map_texts(documents, score, "score double", carry, text)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from quotebook.llm.storage import open_folder
+from quotebook.llm.worker_memory import kept
 from quotebook.session import new_work_dir
 
 FILE_KEYS = 1 << 22
@@ -59,13 +60,11 @@ class SortedKeys:
         return found
 
 
-_OPEN: dict[str, SortedKeys] = {}
-
-
 def sorted_keys(folder: str) -> SortedKeys:
     """The keys of ``folder``, opened once in this Python worker; only the last two folders are kept."""
-    if folder not in _OPEN:
-        while len(_OPEN) > 1:
-            del _OPEN[next(iter(_OPEN))]
-        _OPEN[folder] = SortedKeys(folder)
-    return _OPEN[folder]
+    opened = kept("sorted keys", "folders", dict)
+    if folder not in opened:
+        while len(opened) > 1:
+            del opened[next(iter(opened))]
+        opened[folder] = SortedKeys(folder)
+    return opened[folder]

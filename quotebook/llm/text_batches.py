@@ -132,6 +132,19 @@ def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, lengths)
 
 
+def rows_with_text(documents: DataFrame, carry: list[str], text: str) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.Array]]:
+    """The columns named by ``carry`` as a struct ``row``, and a function that gives a batch's texts.
+
+    A text that is carried along anyway is sent to the Python tasks once only.
+    """
+    carried = text in carry and documents.schema[text].dataType == T.StringType()
+    row = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row")
+    if carried:
+        at = carry.index(text)
+        return documents.select(row), lambda batch: batch.column(0).field(at)
+    return documents.select(row, F.col(f"`{text}`").cast("string").alias("text")), lambda batch: batch.column(1)
+
+
 def map_texts(documents: DataFrame, per_block: Callable[[np.ndarray, np.ndarray], list[pa.Array]],
               schema: str, carry: list[str], text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Compute columns from the bytes of every text, block by block.
@@ -140,13 +153,12 @@ def map_texts(documents: DataFrame, per_block: Callable[[np.ndarray, np.ndarray]
     The columns named by ``carry`` come along untouched in a struct ``row``, so
     their names can't clash with the computed ones.
     """
-    frame = documents.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
-                             F.col(f"`{text}`").cast("string").alias("text"))
+    frame, texts = rows_with_text(documents, carry, text)
     result = T.StructType([frame.schema["row"], *T.StructType.fromDDL(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1), block_bytes):
+            for first, data, offsets in text_blocks(texts(batch), block_bytes):
                 rows = batch.column(0).slice(first, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([rows, *per_block(data, offsets)], result.names)
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from quotebook.llm.text_batches import ragged_index, span_hashes, text_blocks
+from quotebook.llm.worker_memory import kept
 
 _SPACE, _MARK, _LETTER, _OTHER = 1, 2, 4, 8
 _KIND = np.zeros(256, np.uint8)
@@ -118,14 +119,9 @@ class PieceEncoder:
             yield first, *self.encode_block(data, offsets)
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
 def encoder(path: str) -> PieceEncoder:
     """The encoder of this Python worker for a tokenizer file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
-    return _ENCODERS[path]
+    return kept("token ids", path, lambda: PieceEncoder(path))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

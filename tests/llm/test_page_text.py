@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import random
+import re
+import time
+
+import pytest
 
 from quotebook.llm.page_text import page_texts, render
 
@@ -52,3 +55,10 @@ def test_table_of_pages(spark):
     found = page_texts(pages, ["page_id", "text"])
     assert {(r.row.page_id, r.row.text, r.text) for r in found.collect()} == {(1, None, "a"), (2, "u", None), (3, "u", "")}
     assert page_texts(pages.limit(0), ["page_id"]).count() == 0
+
+
+@pytest.mark.parametrize("start", ["<a ", "<!", '<a b="', "<a<a", '<a b=">" '])
+def test_tags_that_never_end_cost_no_more_than_text(start):
+    began = time.process_time()
+    assert render(start * 100_000).startswith("<")
+    assert time.process_time() - began < 5

@@ -49,14 +49,14 @@ def test_variants_equal_comparing_all_words(spark, block):
     for _ in range(120):
         words = [rng.choice(base[:rng.randint(1, len(base))]) for _ in range(rng.randint(0, 40))]
         texts.append("".join(w.upper() if rng.random() < 0.1 else w + rng.choice([" ", ", ", "1", "-"]) for w in words))
-    texts += ["rootlike " * 8] * 12 + ["rootlik " * 3] * 9 + ["rootli"] * 8  # a chain of forms
+    texts += ["gardenxxx " * 8] * 12 + ["gardenxxy " * 3] * 9 + ["gardenxyy"] * 8  # a chain of forms
     texts += [None, "", "x", *texts[:9]]
     ids = rng.sample(range(-500, 5000), len(texts))
     docs = documents(spark, texts, ids).withColumn("word", F.lit("taken")).repartition(4)
     found = spelling_variants(docs, misspell_every=7, block=block).collect()
     got = sorted((r.word, r.form or "", r.root, r.n, r.n_near, -1 if r.form_n is None else r.form_n) for r in found)
     assert got == plain_variants(list(zip(ids, texts)), 7)
-    assert any(r.root != r.form for r in found if r.form)
+    assert [r for r in got if r[1] and r[1] != r[2]]
 
 
 def test_no_words(spark):
