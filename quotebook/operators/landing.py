@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.functions.dates import month_start
-from quotebook.functions.json_fields import PRICE, market_data, measure
-from quotebook.operators.common import join_small
+from quotebook.functions.json_fields import PRICE, finite_or_null, market_data, measure
+from quotebook.operators.common import join_small, series_window
 
 NULL_KEY, FETCH_FAILED, NO_PRICE = "null_key", "fetch_failed", "no_price"
 KEYS = ["coin_id", "date"]
@@ -262,3 +262,30 @@ def last_documents(landing: DataFrame, batches: DataFrame, currency: str = "usd"
     document = F.max(F.when(F.col("price").isNotNull(), F.struct("response", "price"))).alias("_last")
     rows = with_price(join_small(_loadable(landing), batches.select(*BATCH), BATCH, "left_semi"), currency)
     return rows.groupBy(*BATCH).agg(document).select(*BATCH, "_last.price", "_last.response")
+
+
+def suspect_prices(stored: DataFrame, around: int = 3, factor: float = 2.0) -> DataFrame:
+    """Stored days whose price is far from its coin's usual price at that time.
+
+    ``usual_price`` is the median of the finite prices of the row and the ``around`` rows
+    before and after it.  A price is suspect below ``usual_price / factor`` or above
+    ``usual_price * factor``.
+    """
+    rows = stored.select(*KEYS, finite_or_null(F.col("price")).alias("price"))
+    near = F.array_sort(F.collect_list("price").over(series_window().rowsBetween(-around, around)))
+    many = F.size("near")
+    middle = (F.try_element_at("near", F.floor((many + 1) / 2).cast("int")) + F.try_element_at("near", F.floor(many / 2 + 1).cast("int"))) / 2
+    return (rows.withColumn("near", near).where("size(near) > 0").select(*KEYS, "price", middle.alias("usual_price"))
+            .where("usual_price > 0").where(_is_suspect(factor)))
+
+
+def _is_suspect(factor: float) -> Column:
+    return (F.col("price") < F.col("usual_price") / factor) | (F.col("price") > F.col("usual_price") * factor)
+
+
+def plausible_documents(landing: DataFrame, suspects: DataFrame, factor: float = 2.0, currency: str = "usd") -> DataFrame:
+    """For each suspect day with one, the latest landing whose price is plausible then: price, document and batch."""
+    days = suspects.select(*KEYS, "usual_price")
+    rows = with_price(join_small(_loadable(landing), days, KEYS, "inner"), currency).where(F.col("price").isNotNull() & ~_is_suspect(factor))
+    latest = F.max(F.struct("arrival_seq", "response", "price")).alias("_last")
+    return rows.groupBy(*KEYS).agg(latest).select(*KEYS, "_last.price", "_last.response", "_last.arrival_seq")

@@ -217,17 +217,35 @@ def restate_prices(spark: SparkSession, stored: StoredTables, landing: DataFrame
                    currency: str = "usd") -> DataFrame:
     """Give stored days the price and document of their latest valid landing where the price differs.
 
-    Returns the restated days.  What they replace is logged first, under
+    Returns the restated days; see :func:`replace_days`.
+    """
+    differing = materialize(landing_ops.stored_vs_landed(read_daily(spark, stored), landing, currency)
+                            .withColumnRenamed("landed_arrival_seq", "arrival_seq"), "differing-days")
+    return replace_days(spark, stored, landing_ops.last_documents(landing, differing, currency), batch_id)
+
+
+def repair_glitches(spark: SparkSession, stored: StoredTables, landing: DataFrame, batch_id: int,
+                    currency: str = "usd") -> DataFrame:
+    """Replace stored prices that can't be right by a plausible landing of the day, if there is one.
+
+    Returns all suspect days as they were judged, with ``new_price``; see :func:`replace_days`.
+    """
+    suspects = materialize(landing_ops.suspect_prices(read_daily(spark, stored)), "suspect-days")
+    replaced = replace_days(spark, stored, landing_ops.plausible_documents(landing, suspects, currency=currency), batch_id)
+    return suspects.join(replaced.select(*landing_ops.KEYS, F.col("price").alias("new_price")), landing_ops.KEYS, "left")
+
+
+def replace_days(spark: SparkSession, stored: StoredTables, days: DataFrame, batch_id: int) -> DataFrame:
+    """Give stored days another price and document: ``days`` has both, and the ``arrival_seq`` they come from.
+
+    Returns the replaced days.  What they replace is logged first, under
     ``batch_id``.  The months of the batch's log are then refreshed, so a run
     repeated after a crash at any point completes the first one, and one
     repeated after success changes nothing.
     """
     tables.create_table(spark, stored.restatements, RESTATEMENTS_SCHEMA, ["batch_id"])
     daily = read_daily(spark, stored)
-    differing = materialize(landing_ops.stored_vs_landed(daily, landing, currency)
-                            .withColumnRenamed("landed_arrival_seq", "arrival_seq"), "differing-days")
-    restated = materialize(landing_ops.last_documents(landing, differing, currency)
-                           .withColumn("year_month", month_start("date")), "restated-days")
+    restated = materialize(days.withColumn("year_month", month_start("date")), "restated-days")
     months = [r[0] for r in restated.select("year_month").distinct().collect()]  # bounded by the calendar
     log = tables.read_parquet(spark, stored.restatements, RESTATEMENTS_SCHEMA).where(F.col("batch_id") == batch_id)
     if months:

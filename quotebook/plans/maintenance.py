@@ -70,6 +70,17 @@ def price_restatement_job(spark: SparkSession, tables_dir: str, currency: str =
             .withColumn("restated", F.coalesce("restated", F.lit(False))))
 
 
+def glitch_repair_job(spark: SparkSession, tables_dir: str, currency: str = "usd",
+                      work_root: str | None = None) -> DataFrame:
+    """Replace stored prices that can't be right by plausible landings; log them; refresh their months.
+
+    Returns the suspect days with the price they had, the usual one and the new one, if any.
+    """
+    stored = _seeded(spark, tables_dir, "glitch-repair", work_root)
+    landed = read_table(spark, tables_dir, "snapshot_landing")
+    return loading.repair_glitches(spark, stored, landed, loading.batch_label(landed), currency)
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd",
                      work_root: str | None = None) -> DataFrame:
     """Append the first valid landing of every unstored key to the daily table.

@@ -490,3 +490,59 @@ FROM ({DAILY_LOAD_JOB_SQL})
 UNION ALL SELECT 'coin_aggregated', count(*), count(DISTINCT (coin_id, year_month)) FROM ({MONTHLY_ROLLUP_UPSERT_SQL})
 UNION ALL SELECT 'load_rejects', count(*), count(DISTINCT (coin_id, date)) FROM ({LOAD_REJECTS_SQL})
 """
+
+FINITE_PRICE = "(CASE WHEN isfinite(price) THEN price END)"
+
+DROP_STRATEGY_BACKTEST_SQL = f"""
+WITH r AS (SELECT coin_id, date, {FINITE_PRICE} AS p FROM coin_raw),
+s AS (SELECT *, coalesce(p < lag(p) OVER w, false) AS fell, lead(p) OVER w AS later, lead(date) OVER w AS sold
+      FROM r WINDOW w AS (PARTITION BY coin_id ORDER BY date)),
+t AS (SELECT *, fell AND lag(fell) OVER w AND lag(fell, 2) OVER w AS chosen FROM s WINDOW w AS (PARTITION BY coin_id ORDER BY date)),
+d AS (SELECT sold AS date, count(*) FILTER (chosen) AS n_trades, sum(later / p - 1) FILTER (chosen) AS profit,
+             count(*) FILTER (chosen) * avg(later / p - 1) AS usual_profit
+      FROM t WHERE p > 0 AND later IS NOT NULL GROUP BY sold HAVING count(*) FILTER (chosen) > 0)
+SELECT *, sum(profit) OVER (ORDER BY date) AS total_profit, sum(usual_profit) OVER (ORDER BY date) AS total_usual_profit FROM d
+"""
+
+PRICE_RANGE_OUTLOOK_SQL = f"""
+WITH r AS (SELECT coin_id, date, {FINITE_PRICE} AS p FROM coin_raw),
+last AS (SELECT coin_id, max(date) AS day, arg_max(p, date) AS price FROM r WHERE p IS NOT NULL GROUP BY coin_id),
+c AS (SELECT a.coin_id, CAST(b.date - a.date AS INTEGER) AS horizon, b.p / a.p AS change
+      FROM r a JOIN r b ON a.coin_id = b.coin_id AND b.date BETWEEN a.date + 1 AND a.date + 30 WHERE a.p > 0 AND b.p IS NOT NULL)
+SELECT c.coin_id, horizon, any_value(day) + horizon AS date, count(*) AS n_changes, any_value(price) * quantile_cont(change, 0.05) AS low,
+       any_value(price) * quantile_cont(change, 0.5) AS middle, any_value(price) * quantile_cont(change, 0.95) AS high
+FROM c JOIN last USING (coin_id) GROUP BY c.coin_id, horizon
+"""
+
+CO_MOVING_COINS_SQL = f"""
+WITH r AS (SELECT coin_id, date, {FINITE_PRICE} AS p FROM coin_raw),
+g AS (SELECT b.coin_id, b.date, b.p / a.p - 1 AS gain FROM r a JOIN r b ON a.coin_id = b.coin_id AND b.date = a.date + 1
+      WHERE a.p > 0 AND b.p IS NOT NULL),
+c AS (SELECT a.coin_id, b.coin_id AS other_id, corr(a.gain, b.gain) AS correlation, count(*) AS n_days
+      FROM g a JOIN g b ON a.date = b.date AND a.coin_id <> b.coin_id GROUP BY ALL
+      HAVING count(*) >= 90 AND min(a.gain) < max(a.gain) AND min(b.gain) < max(b.gain))
+SELECT coin_id, row_number() OVER w AS rank, other_id, correlation, n_days FROM c
+WINDOW w AS (PARTITION BY coin_id ORDER BY round(correlation, 12) DESC, other_id) QUALIFY rank <= 5
+"""
+
+UNKNOWN_COIN_IDS_SQL = r"""
+WITH known AS (SELECT coin_id AS known_id FROM coin_raw UNION SELECT coin_id FROM snapshot_landing WHERE status = 200 AND coin_id IS NOT NULL),
+asked AS (SELECT coin_id, count(*) FILTER (source = 1) AS n_requests, count(*) FILTER (source = 2) AS n_landings,
+                 lower(regexp_replace(coin_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS plain
+          FROM (SELECT coin_id, 1 AS source FROM backfill_requests UNION ALL SELECT coin_id, 2 FROM snapshot_landing)
+          WHERE coin_id <> '' AND coin_id NOT IN (SELECT known_id FROM known) GROUP BY coin_id),
+pairs AS (SELECT coin_id, known_id, levenshtein(plain, known_id) AS distance FROM asked, known),
+best AS (SELECT coin_id, min(known_id) AS suggested_id, distance, count(*) AS n_candidates FROM pairs WHERE distance <= 2
+         GROUP BY coin_id, distance QUALIFY row_number() OVER (PARTITION BY coin_id ORDER BY distance) = 1)
+SELECT coin_id, n_requests, n_landings, suggested_id, distance, coalesce(n_candidates, 0) AS n_candidates FROM asked LEFT JOIN best USING (coin_id)
+"""
+
+GLITCH_REPAIR_JOB_SQL = f"""
+WITH r AS (SELECT coin_id, date, {FINITE_PRICE} AS price FROM coin_raw),
+u AS (SELECT *, median(price) OVER (PARTITION BY coin_id ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS usual_price FROM r),
+s AS (SELECT * FROM u WHERE usual_price > 0 AND (price < usual_price / 2 OR price > usual_price * 2)),
+l AS (SELECT s.coin_id, s.date, {USD_PRICE} AS new_price, arrival_seq, response FROM s JOIN snapshot_landing l USING (coin_id, date)
+      WHERE status = 200 AND {USD_PRICE} BETWEEN usual_price / 2 AND usual_price * 2
+      QUALIFY row_number() OVER (PARTITION BY s.coin_id, s.date ORDER BY arrival_seq DESC, response DESC) = 1)
+SELECT s.coin_id, s.date, s.price, s.usual_price, l.new_price FROM s LEFT JOIN l USING (coin_id, date)
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebook.functions.json_fields import MARKET_CAP, PRICE, VOLUME, market_data, measure
-from quotebook.operators import backfill, calendar, features, forecast, landing, market, monthly
-from quotebook.operators import rebound, risk, series
+from quotebook.operators import backfill, calendar, comovement, documents, features, forecast, identifiers
+from quotebook.operators import landing, market, monthly, outlook, rebound, risk, series, trends
 from quotebook.operators.common import clean_price
 from quotebook.sources.tables import read_table
 
@@ -306,3 +306,34 @@ def missing_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.missing_snapshots(_requests(spark, tables_dir), _raw(spark, tables_dir),
                                       _landing(spark, tables_dir))
 
+
+# Looking back and ahead --------------------------------------------------------
+
+def drop_strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profit of buying after three drops in a row, beside buying on any day."""
+    return outlook.drop_strategy(_raw(spark, tables_dir))
+
+
+def price_range_outlook(spark: SparkSession, tables_dir: str, horizons: int = 30) -> DataFrame:
+    """The range each coin's price would lie in on the next days if it moved as it always has."""
+    return outlook.price_ranges(_raw(spark, tables_dir), horizons)
+
+
+def price_trends(spark: SparkSession, tables_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Every coin's history divided into trends of steady growth or decline."""
+    return trends.price_trends(_raw(spark, tables_dir), penalty)
+
+
+def co_moving_coins(spark: SparkSession, tables_dir: str, partners: int = 5, min_days: int = 90) -> DataFrame:
+    """The coins whose daily returns move most closely with each coin's."""
+    return comovement.co_moving_coins(_raw(spark, tables_dir), partners, min_days)
+
+
+def unknown_coin_ids(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """Every mistyped coin id of requests and landings, with the known id that was probably meant."""
+    return identifiers.unknown_coin_ids(_requests(spark, tables_dir), _landing(spark, tables_dir), _raw(spark, tables_dir), max_distance)
+
+
+def vendor_field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that vendor documents have held, with its types and first and last landing."""
+    return documents.field_history(_landing(spark, tables_dir))
