@@ -205,3 +205,26 @@ def backtest(training: DataFrame) -> DataFrame:
     month_before = F.last_day(F.add_months("date", -1)).alias("cutoff")
     rows = training.select("coin_id", "date", month_before, "price_f1", *FEATURES)
     return rows.groupBy("coin_id").applyInPandas(backtest_group, BACKTEST_SCHEMA)
+
+
+def latest_models(panel: DataFrame, calendar: DataFrame, flags: dict[str, str] | None = None) -> DataFrame:
+    """Each coin's model, fit on all its complete rows, and the price it expects one row after the latest.
+
+    The forecast starts from the latest row with eight known prices, whose ``date`` and
+    ``price`` are given.  Coins with fewer complete rows than weights have no model.
+    """
+    fit, _ = _model_functions()
+    features, least = list(FEATURES), N_WEIGHTS
+
+    def model(rows: pd.DataFrame) -> pd.DataFrame:
+        last, train = rows.loc[[rows["date"].idxmax()]], rows.dropna(subset=["price_f1"])
+        found = last[["coin_id", "date", "price"]].assign(n_rows=len(train))
+        if len(train) < least:
+            return found.assign(pred=np.nan, intercept=np.nan, coefficients=None).iloc[:0]
+        intercept, weights = fit(train)
+        return found.assign(pred=intercept + last[features].to_numpy(dtype=np.float64) @ weights, intercept=intercept,
+                            coefficients=[weights.tolist()])
+
+    rows = model_rows(panel, calendar, flags).dropna(subset=FEATURES)
+    return rows.select("coin_id", "date", "price_f1", *FEATURES).groupBy("coin_id").applyInPandas(
+        model, "coin_id string, date date, price double, n_rows long, pred double, intercept double, coefficients array<double>")

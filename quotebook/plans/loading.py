@@ -6,6 +6,7 @@ The stored tables live under one folder:
 * ``coin_aggregated``  Parquet, partitioned by ``year_month``; one row per coin-month
 * ``load_rejects``     Parquet, partitioned by ``batch_id``; unloadable landings
 * ``restatements``     Parquet, partitioned by ``batch_id``; stored prices replaced on demand
+* ``price_models``     Parquet; one price model per coin, refreshed on demand
 
 The load appends new daily rows, then replaces the monthly rows of every coin-month the batch touched, then writes
 the batch's rejects.  Each step is idempotent: replaying a batch, or
@@ -33,9 +34,10 @@ from pyspark.sql import types as T
 from quotebook.functions.dates import month_start
 from quotebook.operators import landing as landing_ops
 from quotebook.operators import monthly
-from quotebook.operators.common import materialize, staged
+from quotebook.operators.common import join_small, materialize, staged
+from quotebook.operators.forecast import latest_models
 from quotebook.sources import tables
-from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS, RESTATEMENTS
+from quotebook.sources.schemas import COIN_AGGREGATED, COIN_RAW, LOAD_REJECTS, PRICE_MODELS, RESTATEMENTS
 
 MONTH_PARTITION = ["year_month"]
 # arrival_seq: the landing batch that supplied the day, NULL for days that didn't come from a landing.
@@ -67,6 +69,10 @@ class StoredTables:
     def restatements(self) -> str:
         return f"{self.root}/restatements"
 
+    @property
+    def price_models(self) -> str:
+        return f"{self.root}/price_models"
+
     @property
     def landing(self) -> str:
         return f"{self.root}/landing"
@@ -270,6 +276,33 @@ def replace_days(spark: SparkSession, stored: StoredTables, days: DataFrame, bat
     return restated
 
 
+def read_models(spark: SparkSession, stored: StoredTables) -> DataFrame:
+    """The stored price models, coins without one included."""
+    return tables.read_parquet(spark, stored.price_models, PRICE_MODELS)
+
+
+def refresh_models(spark: SparkSession, stored: StoredTables, calendar: DataFrame) -> int:
+    """Fit the price models of the coins whose days changed since their model was stored; return how many.
+
+    A digest of each coin's days and prices tells which changed, however that came
+    about, so a run that stopped half-way is completed by the next one.  The other
+    models stay as they are.
+    """
+    tables.create_table(spark, stored.price_models, PRICE_MODELS)
+    daily, models = read_daily(spark, stored), read_models(spark, stored)
+    made_from = ["coin_id", "n_days", "content"]
+    current = daily.groupBy("coin_id").agg(F.count("*").alias("n_days"), F.bit_xor(F.xxhash64("date", "price")).alias("content"))
+    changed = materialize(current.join(models.select(*made_from), made_from, "left_anti"), "changed-coins")
+    many = changed.count()
+    if many:
+        fitted = latest_models(join_small(daily, changed.select("coin_id"), "coin_id", "left_semi"), calendar)
+        rows = (changed.join(fitted, "coin_id", "left").select(*PRICE_MODELS.fieldNames())
+                .union(join_small(models, changed.select("coin_id"), "coin_id", "left_anti")))
+        with staged(rows, "price-models") as saved:
+            tables.overwrite_table(saved, stored.price_models)
+    return many
+
+
 def rebuild_monthly(spark: SparkSession, stored: StoredTables) -> None:
     """Replace the whole monthly table by a recomputation from the daily table."""
     with staged(monthly.monthly_min_max(read_daily(spark, stored)), "monthly-rows") as rows:

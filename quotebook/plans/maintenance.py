@@ -81,6 +81,21 @@ def glitch_repair_job(spark: SparkSession, tables_dir: str, currency: str = "usd
     return loading.repair_glitches(spark, stored, landed, loading.batch_label(landed), currency)
 
 
+def model_refresh_job(spark: SparkSession, tables_dir: str, currency: str = "usd",
+                      work_root: str | None = None) -> DataFrame:
+    """Load the landing, refit the price models of the coins it changed, and forecast each coin's next price.
+
+    With the ``work_root`` of an earlier run, it goes on from the tables and models stored there.
+    """
+    stored = _stored(spark, "model-refresh", work_root)
+    if not tables.exists(spark, stored.coin_raw):
+        stored = _seeded(spark, tables_dir, "model-refresh", stored.root)
+    landed = read_table(spark, tables_dir, "snapshot_landing")
+    loading.load_batch(spark, stored, landed, loading.batch_label(landed), currency)
+    loading.refresh_models(spark, stored, read_table(spark, tables_dir, "holiday_calendar"))
+    return loading.read_models(spark, stored).where("pred is not null").select("coin_id", "date", "n_rows", "price", "pred")
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str, currency: str = "usd",
                      work_root: str | None = None) -> DataFrame:
     """Append the first valid landing of every unstored key to the daily table.

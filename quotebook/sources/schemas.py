@@ -87,6 +87,20 @@ RESTATEMENTS = T.StructType([
     T.StructField("arrival_seq", T.LongType()),
 ])
 
+# A coin's price model, and the count and digest of the days it was made from.  Coins with too few
+# days for a model have a row without one.
+PRICE_MODELS = T.StructType([
+    T.StructField("coin_id", T.StringType()),
+    T.StructField("n_days", T.LongType()),
+    T.StructField("content", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("pred", T.DoubleType()),
+    T.StructField("intercept", T.DoubleType()),
+    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+])
+
 
 def market_document(currency: str) -> T.StructType:
     """The three measures of a vendor document in one currency.
