@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotebook.llm.ordering import ranges_for
-from quotebook.llm.storage import read_file, write_once
+from quotebook.llm.storage import own_name, read_file, write_file
 from quotebook.operators.common import join_small, materialize
 
 # Fields of a record's line by ARC version.
@@ -139,10 +139,10 @@ def write_warc(records: DataFrame, folder: str, rank: str = "offset", least_byte
 
         def close() -> pa.RecordBatch:
             nonlocal number, size
-            name = f"part-{part:06d}-{number:06d}.warc.gz"
+            name = own_name(f"part-{part:06d}-{number:06d}.warc.gz")
             info = warc_record({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<{record_id(name, 0)}>", "WARC-Date": warc_date(""),
                                 "WARC-Filename": name, "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n")
-            write_once(folder, name, [info, *out])
+            write_file(folder, name, [info, *out])
             number, size = number + 1, 0
             out.clear()
             return pa.RecordBatch.from_pydict({"name": [name]})

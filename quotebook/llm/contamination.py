@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotebook.llm.storage import read_file, write_once
+from quotebook.llm.storage import own_name, read_file, write_file
 from quotebook.llm.text_batches import map_texts, ragged_index, text_blocks, word_hashes
 from quotebook.llm.worker_memory import kept
 from quotebook.session import new_work_dir
@@ -147,8 +147,8 @@ def write_phrase_files(benchmark: DataFrame, folder: str, item: str = "item_id",
                 names = json.dumps(batch.column(0).slice(first, len(bounds) - 1).to_pylist()).encode()
                 out = io.BytesIO()
                 np.savez(out, names=np.frombuffer(names, np.uint8), words=words, offsets=bounds)
-                name = f"phrases-{part:06d}-{number:06d}.npz"
-                write_once(folder, name, [out.getvalue()])
+                name = own_name(f"phrases-{part:06d}-{number:06d}.npz")
+                write_file(folder, name, [out.getvalue()])
                 number += 1
                 yield pa.RecordBatch.from_pydict({"name": [name]})
 

@@ -18,22 +18,24 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
-def write_once(folder: str, name: str, parts: list[bytes]) -> None:
-    """Write a file so that it appears whole or not at all.
+def own_name(name: str) -> str:
+    """``name`` with a mark that no other attempt of the task uses.
 
-    A repeated task writes the same bytes under the same name, so a file that is
-    there already is left alone.
+    A repeated task may see its rows in another order and cut its files elsewhere, so
+    files of different attempts must not mix.  Readers take the names that the finished
+    tasks list, and never look into the folder for more.
     """
+    stem, dot, ending = name.partition(".")
+    return f"{stem}-{uuid.uuid4().hex[:12]}{dot}{ending}"
+
+
+def write_file(folder: str, name: str, parts: list[bytes]) -> None:
+    """Write a new file, under a name from :func:`own_name`."""
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
-    scratch = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(scratch) as out:
+    with system.open_output_stream(f"{path}/{name}", compression=None) as out:  # the parts are as they should be
         for part in parts:
             out.write(part)
-    if system.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
-        system.move(scratch, f"{path}/{name}")
-    else:
-        system.delete_file(scratch)
 
 
 def read_file(folder: str, name: str) -> memoryview:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotebook.llm.ordering import in_ranges, range_starts, ranges_for
-from quotebook.llm.storage import read_file, write_once
+from quotebook.llm.storage import own_name, read_file, write_file
 from quotebook.llm.tokens import encoder
 from quotebook.operators.common import materialize
 
@@ -176,9 +176,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
         def close() -> pa.RecordBatch:
             nonlocal number
-            name = f"part-{part:06d}-{number:06d}.tids"
+            name = own_name(f"part-{part:06d}-{number:06d}.tids")
             n = np.concatenate(counts)
-            write_once(folder, name, encode_file(np.concatenate(keys), n, np.concatenate(ids)))
+            write_file(folder, name, encode_file(np.concatenate(keys), n, np.concatenate(ids)))
             done = pa.RecordBatch.from_pylist([{"part": part, "number": number, "name": name,
                                                 "n_docs": len(n), "n_ids": int(n.sum())}])
             number += 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotebook.llm.archives import arc_records, archive_summary, read_arc, read_warc, warc_date, warc_record, warc_records, write_warc
 from quotebook.session import new_work_dir
@@ -39,3 +40,15 @@ def test_equal_payloads_are_stored_once(spark):
         assert sorted(r.record_type for r in records.collect()) == types
         assert sorted(r.payload_bytes for r in archive_summary(records, "X-Key").collect()) == [0, 5, 5]
     assert write_warc(read_arc(files.limit(0)), new_work_dir(spark, "warc")).count() == 0
+
+
+def test_another_attempt_leaves_every_record_once(spark):
+    """A repeated task that sees its rows in another order cuts them into other files; readers see one attempt only."""
+    archive = V1[:V1.index(b"http://a/")] + b"".join(b"http://%d/ 1.2.3.4 1997 text/plain 9\nbody %04d\n" % (i, i) for i in range(40))
+    records = read_arc(spark.createDataFrame([("a.arc", bytearray(archive))], "path string, content binary"))
+    folder = new_work_dir(spark, "warc")
+    attempts = [write_warc(records.coalesce(1).sortWithinPartitions(order), folder, file_bytes=50)
+                for order in (F.asc("offset"), F.desc("offset"))]
+    for names in attempts:
+        assert names.count() > 3
+        assert sorted(bytes(r.payload) for r in read_warc(names, folder).collect()) == [b"body %04d" % i for i in range(40)]
