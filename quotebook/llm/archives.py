@@ -33,6 +33,7 @@ ARC_FIELDS = {
     2: ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
 FILE_BYTES = 64 << 20   # a WARC file is closed once its records' uncompressed size passes this
+PIECE_BYTES = 1 << 14    # read from a compressed file at a time
 _SPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")   # the standard namespace for URLs
 _BLANK = re.compile(rb"\r?\n\r?\n")
 ARC_SCHEMA = ("source string, offset long, url string, ip string, date string, type string, head binary, payload binary, "
@@ -172,11 +173,17 @@ def write_warc(records: DataFrame, folder: str, rank: str = "offset", least_byte
 
 def warc_records(data: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
     """``(fields, block)`` of every record of a compressed WARC file."""
-    while data:
-        member = zlib.decompressobj(31)
-        record = member.decompress(data) + member.flush()
-        data = data[len(data) - len(member.unused_data):]
-        head, _, rest = record.partition(b"\r\n\r\n")
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            # What a member leaves over is copied, so it gets the file in small pieces.
+            piece = data[at:at + PIECE_BYTES]
+            if not piece:
+                raise ValueError("a WARC file ends within a record")
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         block = rest[:int(fields["Content-Length"])]
         if rest[len(block):] != b"\r\n\r\n":
