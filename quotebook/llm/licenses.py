@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 # Label; start of a word without which the rule can't match; pattern over lower-case words.
+# Names of licences.
 SIGNATURES = """
 0bsd; 0bsd; 0bsd(?: license)?
 0bsd; bsd; (?:zero clause bsd|bsd zero clause)(?: license)?
 afl-3.0; academic; academic free license(?: afl)?(?: v| version)? ?3 0
-agpl-3.0; affero; gnu affero general public license(?: agpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version )3(?: 0)?
+agpl-3.0; affero; gnu affero general public license(?: agpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version | )3(?: 0)?
 agpl; affero; (?:gnu )?affero general public license
-apache-1.1; apache; apache(?: software)? license(?: v ?| version )?1 1
-apache-2.0; apache; apache(?: software)? license(?: v ?| version )?2(?: 0)?
+apache-1.1; apache; apache(?: software)? license(?: v ?| version | )1 1
+apache-2.0; apache; apache(?: software)? license(?: v ?| version | )2(?: 0)?
 apache-2.0; asl; asl 2 0
-artistic-1.0; artistic; artistic license(?: v ?| version )?1 0
-artistic-2.0; artistic; artistic license(?: v ?| version )?2 0
+artistic-1.0; artistic; artistic license(?: v ?| version | )1 0
+artistic-2.0; artistic; artistic license(?: v ?| version | )2 0
 artistic; artistic; artistic license
 beerware; beer; beer ?ware license
 bsd-2-clause; bsd; (?:simplified|2 clause|two clause) bsd(?: license)?|bsd (?:2|two) clause(?: license)?
@@ -34,8 +35,8 @@ bsd-2-clause; freebsd; freebsd license
 bsd-3-clause; bsd; (?:new|modified|revised|3 clause|three clause) bsd(?: license)?|bsd (?:3|three) clause(?: license)?
 bsd-4-clause; bsd; (?:original|4 clause|four clause) bsd(?: license)?|bsd (?:4|four) clause(?: license)?
 bsd; bsd; bsd(?: style)? licen[cs]e
-bsl-1.0; boost; boost software license(?: v ?| version )?(?:1 0)?
-busl-1.1; business; business source license(?: v ?| version )?(?:1 1)?
+bsl-1.0; boost; boost software license(?:(?: v ?| version | )1 0)?
+busl-1.1; business; business source license(?:(?: v ?| version | )1 1)?
 cc0-1.0; cc0; cc0(?: 1 0)?(?: universal)?
 cc0-1.0; dedication; creative commons public domain dedication
 cc-by-1.0; cc; cc by 1 0
@@ -70,20 +71,20 @@ cc-by-nc-sa-4.0; creative; creative commons attribution non ?commercial share ?a
 cc-by-nc-nd-4.0; creative; creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0(?: international)?
 cc-by; creative; creative commons attribution(?: license)?
 cc; creative; creative commons license
-cddl-1.0; distribution; common development and distribution license(?: cddl)?(?: v ?| version )?(?:1 0)?
-cecill-2.1; cecill; cecill(?: free software license agreement)?(?: v ?| version )?2 1
-cpl-1.0; common; common public license(?: v ?| version )?(?:1 0)?
-ecl-2.0; educational; educational community license(?: v ?| version )?(?:2 0)?
-epl-1.0; eclipse; eclipse public license(?: v ?| version )?1 0
-epl-2.0; eclipse; eclipse public license(?: v ?| version )?2 0
+cddl-1.0; distribution; common development and distribution license(?: cddl)?(?:(?: v ?| version | )1 0)?
+cecill-2.1; cecill; cecill(?: free software license agreement)?(?: v ?| version | )2 1
+cpl-1.0; common; common public license(?:(?: v ?| version | )1 0)?
+ecl-2.0; educational; educational community license(?:(?: v ?| version | )2 0)?
+epl-1.0; eclipse; eclipse public license(?: v ?| version | )1 0
+epl-2.0; eclipse; eclipse public license(?: v ?| version | )2 0
 epl; eclipse; eclipse public license
-eupl-1.2; european; european union public licen[cs]e(?: eupl)?(?: v ?| version )?(?:1 2)?
-gfdl-1.2; documentation; gnu free documentation license(?: v ?| version )?1 2
-gfdl-1.3; documentation; gnu free documentation license(?: v ?| version )?1 3
+eupl-1.2; european; european union public licen[cs]e(?: eupl)?(?:(?: v ?| version | )1 2)?
+gfdl-1.2; documentation; gnu free documentation license(?: v ?| version | )1 2
+gfdl-1.3; documentation; gnu free documentation license(?: v ?| version | )1 3
 gfdl; documentation; gnu free documentation license
-gpl-1.0; general; gnu general public license(?: v ?| version )1(?: 0)?
-gpl-2.0; general; gnu general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version )2(?: 0)?
-gpl-3.0; general; gnu general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version )3(?: 0)?
+gpl-1.0; general; gnu general public license(?: v ?| version | )1(?: 0)?
+gpl-2.0; general; gnu general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version | )2(?: 0)?
+gpl-3.0; general; gnu general public license(?: gpl)?(?: as published by the free software foundation)?(?: either)?(?: v ?| version | )3(?: 0)?
 gpl-2.0; gpl; (?:gnu )?gpl ?v?(?: version )?2(?: 0)?|gplv2
 gpl-3.0; gpl; (?:gnu )?gpl ?v?(?: version )?3(?: 0)?|gplv3
 hpnd; historical; historical permission notice and disclaimer
@@ -91,29 +92,28 @@ isc; isc; isc licen[cs]e
 lgpl-2.0; lgpl; (?:gnu )?lgpl ?v?(?: version )?2(?: 0)?
 lgpl-2.1; lgpl; (?:gnu )?lgpl ?v?(?: version )?2 1
 lgpl-3.0; lgpl; (?:gnu )?lgpl ?v?(?: version )?3(?: 0)?
-lgpl-2.1; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version )2 1
-lgpl-3.0; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version )3(?: 0)?
+lgpl-2.1; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version | )2 1
+lgpl-3.0; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version | )3(?: 0)?
 lgpl; lesser; (?:gnu )?lesser general public license
-lppl-1.3c; latex; latex project public license(?: v ?| version )?(?:1 3c?)?
-mit; permission; permission is hereby granted free of charge to any person obtaining a copy
+lppl-1.3c; latex; latex project public license(?:(?: v ?| version | )1 3c?)?
 mit; mit; (?:the )?(?:mit x11|x11 mit) licen[cs]e
 mit; expat; (?:the )?expat licen[cs]e
 mit-0; mit; mit no attribution|mit 0
-mpl-1.1; mozilla; mozilla public license(?: mpl)?(?: v ?| version )?1 1
-mpl-2.0; mozilla; mozilla public license(?: mpl)?(?: v ?| version )?2 0
+mpl-1.1; mozilla; mozilla public license(?: mpl)?(?: v ?| version | )1 1
+mpl-2.0; mozilla; mozilla public license(?: mpl)?(?: v ?| version | )2 0
 mpl; mozilla; mozilla public license
 ms-pl; microsoft; microsoft public license
 ms-rl; microsoft; microsoft reciprocal license
 ncsa; illinois; university of illinois(?: ncsa)? open source license
-odbl-1.0; database; open (?:data commons open )?database license(?: odbl)?(?: v ?| version )?(?:1 0)?
+odbl-1.0; database; open (?:data commons open )?database license(?: odbl)?(?:(?: v ?| version | )1 0)?
 odc-by-1.0; commons; open data commons attribution license
-ofl-1.1; font; sil open font license(?: v ?| version )?(?:1 1)?
+ofl-1.1; font; sil open font license(?:(?: v ?| version | )1 1)?
 openssl; openssl; openssl license
-osl-3.0; open; open software license(?: v ?| version )?3 0
-php-3.01; php; php license(?: v ?| version )?(?:3 01)?
+osl-3.0; open; open software license(?: v ?| version | )3 0
+php-3.01; php; php license(?:(?: v ?| version | )3 01)?
 postgresql; postgresql; postgresql licen[cs]e
 public-domain; public; (?:released into|placed in|dedicated to) the public domain
-python-2.0; python; python software foundation license(?: v ?| version )?(?:2(?: 0)?)?
+python-2.0; python; python software foundation license(?:(?: v ?| version | )2(?: 0)?)?
 ruby; ruby; ruby license
 sspl-1.0; server; server side public license
 unlicense; unlicense; (?:the )?unlicense
@@ -123,47 +123,209 @@ w3c; w3c; w3c software(?: notice and)? license
 wtfpl; wtfpl; wtfpl
 x11; x11; x11 license
 zlib; zlib; zlib(?: libpng)? license
-zpl-2.1; zope; zope public license(?: v ?| version )?(?:2 1)?
+zpl-2.1; zope; zope public license(?:(?: v ?| version | )2 1)?
 agpl-3.0; agpl; (?:gnu )?agpl ?v?(?: version )?3(?: 0)?
 agpl; agpl; (?:gnu )?agpl
 lgpl; lgpl; (?:gnu )?lgpl
 lgpl-2.1; lesser; gnu lesser general public license as published by the free software foundation either version 2 1
 lgpl-3.0; lesser; gnu lesser general public license as published by the free software foundation either version 3
+proprietary; confidential; proprietary and confidential
+all-rights-reserved; reserved; all rights reserved
+apache-2.0; apache; apache ?v?2(?: 0)?
+mpl-2.0; mpl; mpl ?v?2(?: 0)?
+mpl-1.1; mpl; mpl ?v?1 1
+epl-1.0; epl; epl ?v?1 0
+epl-2.0; epl; epl ?v?2 0
+cddl-1.0; cddl; cddl(?: ?v?1 0)?
+eupl-1.2; eupl; eupl ?v?1 2
+gfdl; gfdl; (?:gnu )?gfdl
+gpl; gpl; (?:gnu )?gpl
+adaptive-1.0; adaptive; adaptive public license
+aladdin; aladdin; aladdin free public license
+apsl-2.0; apple; apple public source license(?:(?: v ?| version | )2 0)?
+blueoak-1.0.0; blue; blue oak model license(?:(?: v ?| version | )1 0 0)?
+catosl-1.1; computer; computer associates trusted open source license
+cdla-permissive; community; community data license agreement permissive
+cdla-sharing; community; community data license agreement sharing
+cecill-b; cecill; cecill b
+cecill-c; cecill; cecill c
+cern-ohl; cern; cern open hardware licen[cs]e
+commons-clause; commons; commons clause(?: license condition)?
+cpal-1.0; common; common public attribution license
+dsl; design; design science license
+edl-1.0; eclipse; eclipse distribution license
+efl-2.0; eiffel; eiffel forum license
+elastic-2.0; elastic; elastic license(?:(?: v ?| version | )2(?: 0)?)?
+fair; fair; fair license
+fal-1.3; free; free art license
+frameworx-1.0; frameworx; frameworx open license
+ftl; freetype; freetype (?:project )?license
+gpl-2.0-classpath; classpath; (?:with (?:the )?)?classpath exception
+hippocratic; hippocratic; hippocratic license
+icu; icu; icu license
+ijg; jpeg; independent jpeg group license
+info-zip; info; info zip license
+intel; intel; intel open source license
+ipl-1.0; ibm; ibm public license
+llama; llama; llama [0-9](?: [0-9])? community license(?: agreement)?
+lpl-1.02; lucent; lucent public license
+mulanpsl-2.0; mulan; mulan permissive software license
+nasa-1.3; nasa; nasa open source agreement
+naumen; naumen; naumen public license
+ngpl; nethack; nethack general public license
+nokia; nokia; nokia open source license
+npl-1.1; netscape; netscape public license
+oldap-2.8; openldap; openldap public license
+openrail; openrail; (?:creative ml |bigscience )?openrail(?: m)?(?: license)?
+opl-1.0; open; open publication license
+pddl-1.0; open; open data commons public domain dedication(?: and)? license
+polyform-noncommercial; polyform; polyform noncommercial license
+polyform-shield; polyform; polyform shield license
+polyform-small-business; polyform; polyform small business license
+qpl-1.0; q; q public license
+rpl-1.5; reciprocal; reciprocal public license
+rpsl-1.0; realnetworks; realnetworks public source license
+simpl-2.0; simple; simple public license
+sissl; sun; sun industry standards source license
+sleepycat; sleepycat; sleepycat license
+spl-1.0; sun; sun public license
+vsl-1.0; vovida; vovida software license
+watcom-1.0; sybase; sybase open watcom public license
+wxwindows; wxwindows; wxwindows library licen[cs]e
+xnet; x; x net license
+zend-2.0; zend; zend (?:engine )?license
+""".strip()
+
+# Sentences of the licences themselves and of the notices they ask for, in the same form.
+CLAUSES = """
+0bsd; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+agpl-3.0; contrast; by contrast our general public licenses are intended to guarantee your freedom to share and change all versions of a program
+agpl-3.0; remotely; interacting with it remotely through a computer network
+agpl; received; you should have received a copy of the gnu affero general public license
+agpl; redistribute; you can redistribute it and(?: or)? modify it under the terms of the gnu affero general public license
+apache-1.1; derived; products derived from this software may not be called apache nor may apache appear in their name
+apache-2.0; agreed; unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
 apache-2.0; compliance; you may not use this file except in compliance with the license
-bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+apache-2.0; contributor; each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+artistic-1.0; prominent; insert a prominent notice in each changed file stating how and when you changed that file
+artistic-1.0; semblance; the copyright holder maintains some semblance of artistic control
+artistic-1.0; verbatim; verbatim copies of the source form of the standard version of this package
+artistic-2.0; establishes; this license establishes the terms under which a given free software package may be copied modified distributed
+artistic-2.0; verbatim; verbatim copies of the source form of the standard version of this package in any medium without restriction
+beerware; beer; you can buy me a beer in return
+blessing; evil; may you do good and not evil
+bsd-2-clause-patent; contributor; each copyright holder and contributor hereby grants to those receiving rights under this license a perpetual
+bsd-3-clause-clear; patent; no express or implied licenses to any party s patent rights are granted by this license
+bsd-3-clause-no-nuclear; nuclear; maintenance of any nuclear facility
 bsd-3-clause; endorse; may be used to endorse or promote products derived from this software
 bsd-4-clause; advertising; all advertising materials mentioning features or use of this software
-isc; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
-0bsd; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+bsd-4-clause; california; this product includes software developed by the university of california
+bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+bsd; redistributions; redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd; redistributions; redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+bsl-1.0; disclaimer; this entire statement including the above license grant this restriction and the following disclaimer must be included in all copies
 bsl-1.0; permission; permission is hereby granted free of charge to any person or organization obtaining a copy
-zlib; altered; altered source versions must be plainly marked as such
+busl-1.1; licensor; the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+bzip2; bzip2; this program bzip2 the associated library libbzip2 and all documentation
+cc-by-nc; commercial; you may not use the material for commercial purposes
+cc-by-nd; remix; if you remix transform or build upon the material you may not distribute the modified material
+cc-by-sa; remix; if you remix transform or build upon the material you must distribute your contributions under the same license as the original
+cc-by; credit; you must give appropriate credit provide a link to the license and indicate if changes were made
+cc0-1.0; affirmer; affirmer hereby overtly fully permanently irrevocably and unconditionally waives
+cc0-1.0; waived; has waived all copyright and related or neighboring rights
+cc; creative; is provided under the terms of this creative commons public license
+cddl-1.0; conditioned; conditioned upon your compliance with section 3 1 below and subject to third party intellectual property claims the initial developer hereby grants you
+cecill; cecill; (?:ce logiciel est r[ée]gi par|this software is governed by) (?:la licence|the) cecill
+commons-clause; grant; the license does not grant to you the right to sell the software
+cpl-1.0; accompanying; the accompanying program is provided under the terms of this common public license
+elastic-2.0; hosted; you may not provide the software to third parties as a hosted or managed service
+epl-1.0; accompanying; this program and the accompanying materials are made available under the terms of the eclipse public license (?:v ?|version )?1 0
+epl-2.0; accompanying; this program and the accompanying materials are made available under the terms of the eclipse public license (?:v ?|version )?2 0
+epl-2.0; secondary; this source code may also be made available under the following secondary licenses
+epl; accompanying; the accompanying program is provided under the terms of this eclipse public license
+fsfap; copying; copying and distribution of this file with or without modification are permitted in any medium without royalty
+gfdl; invariant; with no invariant sections no front cover texts and no back cover texts
+gpl-2.0-classpath; linking; linking this library statically or dynamically with other modules is making a combined work based on this library
+gpl-2.0; contrast; by contrast the gnu general public license is intended to guarantee your freedom to share and change free software
+gpl-3.0; contrast; by contrast the gnu general public license is intended to guarantee your freedom to share and change all versions of a program
+gpl-3.0; copyleft; the gnu general public license is a free copyleft license for software and other kinds of works
+gpl; received; you should have received a copy of the gnu general public license
+gpl; redistribute; you can redistribute it and(?: or)? modify it under the terms of the gnu general public license
+hpnd; permission; permission to use copy modify and(?: or)? distribute this software and its documentation for any purpose and without fee is hereby granted
+ijg; jpeg; this software is based in part on the work of the independent jpeg group
+ipl-1.0; accompanying; the accompanying program is provided under the terms of this ibm public license
+isc; permission; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+json; evil; the software shall be used for good not evil
+lgpl-2.0; specially; the library general public license applies to some specially designated free software foundation software
+lgpl-2.1; specially; the lesser general public license applies to some specially designated software packages
+lgpl-3.0; incorporates; this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license
+lgpl; received; you should have received a copy of the gnu (?:lesser|library) general public license
+lgpl; redistribute; you can redistribute it and(?: or)? modify it under the terms of the gnu (?:lesser|library) general public license
+lppl-1.3c; latex; this work may be distributed and(?: or)? modified under the conditions of the latex project public license
+mit; permission; permission is hereby granted free of charge to any person obtaining a copy
+mit; substantial; the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mpl-1.1; developer; the initial developer hereby grants you a world wide royalty free non exclusive license subject to third party intellectual property claims
+mpl-1.1; mozilla; the contents of this file are subject to the mozilla public license version 1 1
+mpl-2.0; covered; covered software is provided under this license on an as is basis
+mpl-2.0; mozilla; this source code form is subject to the terms of the mozilla public license v ?2 0
+mpl-2.0; mpl; if a copy of the mpl was not distributed with this file you can obtain one at
+ms-rl; reciprocal; reciprocal grants for any file you distribute that contains code from the software
+ncsa; permission; permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
+ofl-1.1; font; neither the font software nor any of its individual components in original or modified versions may be sold by itself
+ofl-1.1; font; the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects
+openssl; openssl; this product includes software developed by the openssl project
+perl-5; perl; under the same terms as (?:the )?perl(?: 5)?(?: itself| programming language)?
+php-3.01; php; this product includes php software freely available from
+postgresql; permission; permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+public-domain; public; this (?:work|file|software|code|program) is in the public domain
+python-2.0; psf; psf is making python available to licensee on an as is basis
+ruby; verbatim; verbatim copies of the source form of the software without restriction
+ssleay; cryptographic; this product includes cryptographic software written by eric young
+sspl-1.0; functionality; if you make the functionality of the program or a modified version available to third parties as a service
+unicode; data; obtaining a copy of (?:the unicode )?data files and any associated documentation
+unlicense; dedicate; dedicate any and all copyright interest in the software to the public domain
 unlicense; unencumbered; this is free and unencumbered software released into the public domain
-proprietary; confidential; proprietary and confidential
-all-rights-reserved; reserved; all rights reserved
+vim; vim; there are no restrictions on distributing unmodified copies of vim
+w3c; royalty; with or without modification for any purpose and without fee or royalty is hereby granted
+wtfpl; fuck; do what the fuck you want to(?: public license)?
+x11; dealings; to promote the sale use or other dealings in this software without prior written authorization
+zlib; altered; altered source versions must be plainly marked as such
+zlib; altered; this notice may not be removed or altered from any source distribution
+zlib; misrepresented; the origin of this software must not be misrepresented
 """.strip()
 
-_GRANT = "(?:licensed|released|distributed|published|available|redistributed) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
-# Priorities: 1 a machine-readable tag, 2 a grant under a licence, 3 a licence's name alone.
+_GRANT = "(?:licensed|released|distributed|published|available|redistributed) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+# Priorities: 1 a machine-readable tag, 2 a grant under a licence or the licence's own words, 3 its name alone.
 _SCORES = {1: 1.0, 2: 0.9, 3: 0.6}
 
 
 def rules() -> list[tuple[int, int, str, str, str]]:
     """``(number, priority, label, keyword, pattern)``: the phrases first, with priority 0, then all others.
 
-    Every signature counts alone and behind words that grant the licence; every
-    label that an SPDX tag can name also has a rule for that tag.
+    Every name counts alone and behind words that grant the licence; every label
+    also has a rule for the SPDX tag that names it.
     """
     found = [(0, label, phrase.split()[0], phrase) for phrase, label in PHRASES.items()]
-    signatures = [tuple(part.strip() for part in line.split(";", 2)) for line in SIGNATURES.splitlines()]
-    for label in dict.fromkeys(label for label, *_ in signatures):
+    signatures, clauses = ([tuple(part.strip() for part in line.split(";", 2)) for line in lines.splitlines()]
+                           for lines in (SIGNATURES, CLAUSES))
+    for label in dict.fromkeys(label for label, *_ in signatures + clauses):
         tag = " ".join(label.replace(".", " ").replace("-", " ").split())
         found.append((1, label, "spdx", f"spdx license identifier {tag}(?: only| or later)?"))
+    found += [(2, label, keyword, f"(?:{pattern})") for label, keyword, pattern in clauses]
     found += [(2, label, keyword, f"{_GRANT}(?:{pattern})") for label, keyword, pattern in signatures]
     found += [(3, label, keyword, f"(?:{pattern})") for label, keyword, pattern in signatures]
     found += [(2, label, phrase.split()[0], f"{_GRANT}{phrase}") for phrase, label in PHRASES.items()]
     return [(number, *rule) for number, rule in enumerate(found)]
 
 
+def _starts_any(keywords: list[str]) -> str:
+    """A pattern for words that start with any keyword, by first letter, so that most words fail at once."""
+    by_letter = {}
+    for keyword in sorted(keywords):
+        by_letter.setdefault(keyword[0], []).append(keyword[1:])
+    return f" (?:{'|'.join(f'{letter}(?:{"|".join(rest)})' for letter, rest in by_letter.items())})"
+
+
 def _plain_words(text: Column) -> Column:
     """The text's lower-case words, each between single spaces; two spaces if there are none."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -190,7 +352,7 @@ def find_licenses(documents: DataFrame, carry: list[str], text: str = "text") ->
         by_keyword.setdefault(keyword, []).append(F.struct(
             F.lit(number).alias("number"), F.lit(priority).alias("priority"), F.lit(label).alias("label"),
             F.lit(f"(?<= ){pattern}(?= )").alias("pattern")))
-    groups = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*r).alias("rules")) for k, r in by_keyword.items()])
+    groups = F.array(*[F.struct(F.lit(f" {k}").alias("start"), F.array(*r).alias("rules")) for k, r in by_keyword.items()])
     words = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.monotonically_increasing_id().alias("id"),
         _plain_words(F.col(f"`{text}`")).alias("words"))
@@ -198,11 +360,11 @@ def find_licenses(documents: DataFrame, carry: list[str], text: str = "text") ->
     no_rule = F.struct(F.lit(-1).alias("number"), *[F.lit(None).cast(kind).alias(name) for name, kind in
                                                     (("priority", "int"), ("label", "string"), ("pattern", "string"))])
     # One cheap pass rules out most texts before single keywords are tried.
-    any_keyword = F.col("words").rlike(f" (?:{'|'.join(sorted({k for k in by_keyword}))})")
+    any_keyword = F.col("words").rlike(_starts_any(list(by_keyword)))
     gated = words.select(
         "row", "id", "words", F.when(F.octet_length("words") > 2, _spaces(F.col("words")) - 1).otherwise(0).cast("long").alias("n_words"),
         F.when(any_keyword, F.concat(F.array(no_rule), F.flatten(F.transform(
-            F.filter(groups, lambda g: F.contains(F.col("words"), g.keyword)), lambda g: g.rules)))
+            F.filter(groups, lambda g: F.contains(F.col("words"), g.start)), lambda g: g.rules)))
         ).otherwise(F.array(no_rule)).alias("rules"))
     ruled = gated.select("row", "id", "n_words", "words", F.explode("rules").alias("rule"))
     # A text cut at a rule's matches: the words before each match, and those of the match.
@@ -232,7 +394,7 @@ def find_licenses(documents: DataFrame, carry: list[str], text: str = "text") ->
 def license_summary(found: DataFrame) -> DataFrame:
     """One row per document: counts and places of the plain phrases, all labels, and a score.
 
-    The score is that of the strongest notice: 1 for a tag, 0.9 for a grant, 0.6 for a name.
+    The score is that of the strongest notice: 1 for a tag, 0.9 for a grant or a licence's own words, 0.6 for a name.
     """
     base = F.filter("detections", lambda d: d.priority == 0)
     starts = F.transform(base, lambda d: d["first"].cast("long"))

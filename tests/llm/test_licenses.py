@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 
-from quotebook.llm.licenses import PHRASES, find_licenses, license_summary, rules
+from quotebook.llm.licenses import CLAUSES, PHRASES, SIGNATURES, find_licenses, license_summary, rules
 from tests.llm.rows import documents, words
 
 
 def test_rules_are_many_and_distinct():
     assert len(rules()) > 250 and len({r[4] for r in rules()}) == len(rules())
+    written = (SIGNATURES + "\n" + CLAUSES).splitlines()
+    assert len({line.split(";", 2)[2] for line in written}) == len(written) > 250
 
 
 def examples(pattern):
@@ -22,8 +24,8 @@ def examples(pattern):
 
 
 def test_every_rule_passes_its_keyword():
-    for _, priority, _, keyword, pattern in rules():
-        if priority != 2:      # grants have the keywords of the names behind them
+    for _, _, _, keyword, pattern in rules():
+        if "redistributed) under" not in pattern:      # grants have the keywords of the names behind them
             for example in examples(pattern):
                 assert re.fullmatch(pattern, example) and f" {keyword}" in f" {example}", (keyword, example)
 
@@ -70,3 +72,25 @@ def test_overlaps_and_priorities(spark):
     assert [(r.labels, r.score) for r in rows] == [
         ("apache,apache-2.0", 0.9), ("bsd-3-clause", 1.0), ("gpl,gpl-3.0", 0.9), ("cc-by,cc-by-nc-4.0", 0.9), ("bsd", 0.6), ("", 0.0)]
     assert find_licenses(documents(spark, []), ["doc_id"]).count() == 0
+
+
+def test_notices_as_licences_ask_for_them(spark):
+    notices = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "mpl-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0": "epl-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+        "You must give appropriate credit, provide a link to the license, and indicate if changes were made.": "cc-by",
+        "such that the Copyright Holder maintains some semblance of artistic control over the package": "artistic-1.0",
+        "This library is free software; you can redistribute it and/or modify it under the same terms as Perl itself.": "perl-5",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License": "agpl,agpl-3.0",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote it.": "zlib",
+        "The Software shall be used for Good, not Evil.": "json",
+        "Apache License 2.0": "apache,apache-2.0", "Apache License v2.0": "apache,apache-2.0", "EPL-1.0 or MPL 1.1": "epl-1.0,mpl-1.1",
+        "Eclipse Public License 2.0": "epl-2.0", "Boost Software License 1.0": "bsl-1.0",
+        # Keywords count at the start of words only, and ordinary prose has no notice.
+        "The committee discussed a permit for the common market; a python ate free art in the open.": "",
+    }
+    rows = license_summary(find_licenses(documents(spark, list(notices)), ["doc_id"])).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(notices.values())
