@@ -9,13 +9,15 @@ Four plain phrases are always reported, whatever overlaps them.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Phrases that are reported wherever their words stand consecutively, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label; start of a word without which the rule can't match; pattern over lower-case words.
+# Label; start of a word, or words, without which the rule can't match; pattern over lower-case words.
 # Names of licences.
 SIGNATURES = """
 0bsd; 0bsd; 0bsd(?: license)?
@@ -25,11 +27,12 @@ agpl-3.0; affero; gnu affero general public license(?: agpl)?(?: as published by
 agpl; affero; (?:gnu )?affero general public license
 apache-1.1; apache; apache(?: software)? license(?: v ?| version | )1 1
 apache-2.0; apache; apache(?: software)? license(?: v ?| version | )2(?: 0)?
-apache-2.0; asl; asl 2 0
+apache-2.0; asl 2; asl 2 0
 artistic-1.0; artistic; artistic license(?: v ?| version | )1 0
 artistic-2.0; artistic; artistic license(?: v ?| version | )2 0
 artistic; artistic; artistic license
-beerware; beer; beer ?ware license
+beerware; beerware; beerware license
+beerware; beer ware; beer ware license
 bsd-2-clause; bsd; (?:simplified|2 clause|two clause) bsd(?: license)?|bsd (?:2|two) clause(?: license)?
 bsd-2-clause; freebsd; freebsd license
 bsd-3-clause; bsd; (?:new|modified|revised|3 clause|three clause) bsd(?: license)?|bsd (?:3|three) clause(?: license)?
@@ -96,9 +99,10 @@ lgpl-2.1; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version |
 lgpl-3.0; lesser; gnu lesser general public license(?: lgpl)?(?: v ?| version | )3(?: 0)?
 lgpl; lesser; (?:gnu )?lesser general public license
 lppl-1.3c; latex; latex project public license(?:(?: v ?| version | )1 3c?)?
-mit; mit; (?:the )?(?:mit x11|x11 mit) licen[cs]e
+mit; x11; (?:the )?(?:mit x11|x11 mit) licen[cs]e
 mit; expat; (?:the )?expat licen[cs]e
-mit-0; mit; mit no attribution|mit 0
+mit-0; mit no attribution; mit no attribution
+mit-0; mit 0; mit 0
 mpl-1.1; mozilla; mozilla public license(?: mpl)?(?: v ?| version | )1 1
 mpl-2.0; mozilla; mozilla public license(?: mpl)?(?: v ?| version | )2 0
 mpl; mozilla; mozilla public license
@@ -118,7 +122,7 @@ ruby; ruby; ruby license
 sspl-1.0; server; server side public license
 unlicense; unlicense; (?:the )?unlicense
 upl-1.0; universal; universal permissive license
-vim; vim; vim license
+vim; vim license; vim license
 w3c; w3c; w3c software(?: notice and)? license
 wtfpl; wtfpl; wtfpl
 x11; x11; x11 license
@@ -182,7 +186,7 @@ pddl-1.0; open; open data commons public domain dedication(?: and)? license
 polyform-noncommercial; polyform; polyform noncommercial license
 polyform-shield; polyform; polyform shield license
 polyform-small-business; polyform; polyform small business license
-qpl-1.0; q; q public license
+qpl-1.0; public; q public license
 rpl-1.5; reciprocal; reciprocal public license
 rpsl-1.0; realnetworks; realnetworks public source license
 simpl-2.0; simple; simple public license
@@ -192,7 +196,7 @@ spl-1.0; sun; sun public license
 vsl-1.0; vovida; vovida software license
 watcom-1.0; sybase; sybase open watcom public license
 wxwindows; wxwindows; wxwindows library licen[cs]e
-xnet; x; x net license
+xnet; net; x net license
 zend-2.0; zend; zend (?:engine )?license
 """.strip()
 
@@ -212,7 +216,7 @@ artistic-1.0; semblance; the copyright holder maintains some semblance of artist
 artistic-1.0; verbatim; verbatim copies of the source form of the standard version of this package
 artistic-2.0; establishes; this license establishes the terms under which a given free software package may be copied modified distributed
 artistic-2.0; verbatim; verbatim copies of the source form of the standard version of this package in any medium without restriction
-beerware; beer; you can buy me a beer in return
+beerware; beer in return; you can buy me a beer in return
 blessing; evil; may you do good and not evil
 bsd-2-clause-patent; contributor; each copyright holder and contributor hereby grants to those receiving rights under this license a perpetual
 bsd-3-clause-clear; patent; no express or implied licenses to any party s patent rights are granted by this license
@@ -285,7 +289,7 @@ sspl-1.0; functionality; if you make the functionality of the program or a modif
 unicode; data; obtaining a copy of (?:the unicode )?data files and any associated documentation
 unlicense; dedicate; dedicate any and all copyright interest in the software to the public domain
 unlicense; unencumbered; this is free and unencumbered software released into the public domain
-vim; vim; there are no restrictions on distributing unmodified copies of vim
+vim; distributing unmodified; there are no restrictions on distributing unmodified copies of vim
 w3c; royalty; with or without modification for any purpose and without fee or royalty is hereby granted
 wtfpl; fuck; do what the fuck you want to(?: public license)?
 x11; dealings; to promote the sale use or other dealings in this software without prior written authorization
@@ -298,6 +302,9 @@ _GRANT = "(?:licensed|released|distributed|published|available|redistributed) un
 # Priorities: 1 a machine-readable tag, 2 a grant under a licence or the licence's own words, 3 its name alone.
 _SCORES = {1: 1.0, 2: 0.9, 3: 0.6}
 
+_RULE = "number int, priority int, label string, pattern string"
+_GROUPS = f"array<struct<start string, rules array<struct<{_RULE}>>>>"
+
 
 def rules() -> list[tuple[int, int, str, str, str]]:
     """``(number, priority, label, keyword, pattern)``: the phrases first, with priority 0, then all others.
@@ -305,7 +312,7 @@ def rules() -> list[tuple[int, int, str, str, str]]:
     Every name counts alone and behind words that grant the licence; every label
     also has a rule for the SPDX tag that names it.
     """
-    found = [(0, label, phrase.split()[0], phrase) for phrase, label in PHRASES.items()]
+    found = [(0, label, phrase, phrase) for phrase, label in PHRASES.items()]
     signatures, clauses = ([tuple(part.strip() for part in line.split(";", 2)) for line in lines.splitlines()]
                            for lines in (SIGNATURES, CLAUSES))
     for label in dict.fromkeys(label for label, *_ in signatures + clauses):
@@ -314,16 +321,16 @@ def rules() -> list[tuple[int, int, str, str, str]]:
     found += [(2, label, keyword, f"(?:{pattern})") for label, keyword, pattern in clauses]
     found += [(2, label, keyword, f"{_GRANT}(?:{pattern})") for label, keyword, pattern in signatures]
     found += [(3, label, keyword, f"(?:{pattern})") for label, keyword, pattern in signatures]
-    found += [(2, label, phrase.split()[0], f"{_GRANT}{phrase}") for phrase, label in PHRASES.items()]
+    found += [(2, label, phrase, f"{_GRANT}{phrase}") for phrase, label in PHRASES.items()]
     return [(number, *rule) for number, rule in enumerate(found)]
 
 
 def _starts_any(keywords: list[str]) -> str:
-    """A pattern for words that start with any keyword, by first letter, so that most words fail at once."""
+    """A pattern whose group is the longest keyword behind a space; by first letter, so that most words fail at once."""
     by_letter = {}
-    for keyword in sorted(keywords):
+    for keyword in sorted(keywords, reverse=True):
         by_letter.setdefault(keyword[0], []).append(keyword[1:])
-    return f" (?:{'|'.join(f'{letter}(?:{"|".join(rest)})' for letter, rest in by_letter.items())})"
+    return f" (?=({'|'.join(f'{letter}(?:{"|".join(rest)})' for letter, rest in by_letter.items())}))"
 
 
 def _plain_words(text: Column) -> Column:
@@ -346,27 +353,26 @@ def find_licenses(documents: DataFrame, carry: list[str], text: str = "text") ->
     by place.  Priority 0 marks the plain phrases; the others are those left after
     suppression.
     """
-    table = rules()
     by_keyword = {}
-    for number, priority, label, keyword, pattern in table:
-        by_keyword.setdefault(keyword, []).append(F.struct(
-            F.lit(number).alias("number"), F.lit(priority).alias("priority"), F.lit(label).alias("label"),
-            F.lit(f"(?<= ){pattern}(?= )").alias("pattern")))
-    groups = F.array(*[F.struct(F.lit(f" {k}").alias("start"), F.array(*r).alias("rules")) for k, r in by_keyword.items()])
+    for number, priority, label, keyword, pattern in rules():
+        by_keyword.setdefault(keyword, []).append(
+            {"number": number, "priority": priority, "label": label, "pattern": f"(?<= ){pattern}(?= )"})
+    # As one constant; hundreds of single ones take longer to plan than many texts to scan.
+    groups = F.from_json(F.lit(json.dumps([{"start": k, "rules": r} for k, r in by_keyword.items()])), _GROUPS)
     words = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.monotonically_increasing_id().alias("id"),
         _plain_words(F.col(f"`{text}`")).alias("words"))
     # Every text keeps one row that stands for no rule.
-    no_rule = F.struct(F.lit(-1).alias("number"), *[F.lit(None).cast(kind).alias(name) for name, kind in
-                                                    (("priority", "int"), ("label", "string"), ("pattern", "string"))])
-    # One cheap pass rules out most texts before single keywords are tried.
-    any_keyword = F.col("words").rlike(_starts_any(list(by_keyword)))
+    no_rule = F.from_json(F.lit('{"number": -1}'), _RULE)
+    # One pass finds all keywords; most texts have none.  As a lambda's argument they are computed once a text.
+    starts = F.array_distinct(F.regexp_extract_all("words", F.lit(_starts_any(list(by_keyword))), F.lit(1)))
+    opened = F.transform(F.array(starts), lambda found: F.when(F.size(found) > 0, F.flatten(F.transform(
+        F.filter(groups, lambda g: F.exists(found, lambda s: F.startswith(s, g.start))), lambda g: g.rules))))
     gated = words.select(
         "row", "id", "words", F.when(F.octet_length("words") > 2, _spaces(F.col("words")) - 1).otherwise(0).cast("long").alias("n_words"),
-        F.when(any_keyword, F.concat(F.array(no_rule), F.flatten(F.transform(
-            F.filter(groups, lambda g: F.contains(F.col("words"), g.start)), lambda g: g.rules)))
-        ).otherwise(F.array(no_rule)).alias("rules"))
-    ruled = gated.select("row", "id", "n_words", "words", F.explode("rules").alias("rule"))
+        F.concat(F.array(no_rule), F.coalesce(opened[0], F.slice(F.array(no_rule), 1, 0))).alias("rules"))
+    # There is always a rule; plain ``explode`` would compute ``rules`` once more, to filter by its size.
+    ruled = gated.select("row", "id", "n_words", "words", F.explode_outer("rules").alias("rule"))
     # A text cut at a rule's matches: the words before each match, and those of the match.
     cut = ruled.select("row", "id", "n_words", "rule.number", "rule.priority", "rule.label", F.posexplode_outer(F.arrays_zip(
         F.transform(F.expr("regexp_extract_all(words, rule.pattern, 0)"), lambda m: _spaces(m) + 1).alias("size"),
