@@ -2,13 +2,15 @@
 
 Every two coins are compared, but not as a join: coins are dealt into blocks, and each
 pair of blocks is one task that correlates all their series by a few matrix products and
-keeps only the best few partners of every coin.
+keeps only the best few partners of every coin.  Series travel as plain arrays of days and
+returns, so a task holds little more than the matrices of its two blocks, however many coins there are.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,29 +56,35 @@ def correlations(a: np.ndarray, b: np.ndarray, min_days: int) -> tuple[np.ndarra
     return np.where(varies, np.clip(found, -1, 1), np.nan), days
 
 
+def returns_by_day(days: pa.ChunkedArray, gains: pa.ChunkedArray) -> np.ndarray:
+    """One row for each series and one column for each day from the first to the last; NaN where there is no return."""
+    series = np.repeat(np.arange(len(days)), pc.list_value_length(days).to_numpy())
+    day = pc.list_flatten(days).to_numpy()
+    start = day.min()
+    table = np.full((len(days), day.max() - start + 1), np.nan)
+    table[series, day - start] = pc.list_flatten(gains).to_numpy()
+    return table
+
+
 def co_moving_coins(panel: DataFrame, partners: int = 5, min_days: int = 90, block: int = BLOCK) -> DataFrame:
     """The ``partners`` coins whose returns correlate most with each coin's, over at least ``min_days`` shared days.
 
     Correlations that agree to 12 decimals tie; the smaller id goes first.
     """
-    series = daily_returns(panel).groupBy("coin_id").agg(F.collect_list(F.struct("day", "gain")).alias("gains"))
+    series = (daily_returns(panel).groupBy("coin_id").agg(F.collect_list(F.struct("day", "gain")).alias("returns"))
+              .select("coin_id", F.col("returns.day").alias("days"), F.col("returns.gain").alias("gains")))
     blocks = max(1, -(-panel.select("coin_id").distinct().count() // block))
     own = F.pmod(F.xxhash64("coin_id"), F.lit(blocks)).cast("int")
     dealt = (series.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-             .select("coin_id", "gains", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
-
-    def best(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("coin_id", ignore_index=True)
-        pairs = [(g["day"], g["gain"]) for gains in rows["gains"] for g in gains]
-        days = np.fromiter((d for d, _ in pairs), np.int64, len(pairs))
-        start = days.min()
-        table = np.full((len(rows), days.max() - start + 1), np.nan)
-        table[np.repeat(np.arange(len(rows)), rows["gains"].map(len)), days - start] = [g for _, g in pairs]
-        in_first = (rows["block"] == rows["first"]).to_numpy()
-        in_second = (rows["block"] == rows["second"]).to_numpy()
-        names = rows["coin_id"].to_numpy()
+             .select("coin_id", "days", "gains", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+
+    def best(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("coin_id")
+        table = returns_by_day(rows["days"], rows["gains"])
+        names, own, first, second = (rows[c].to_numpy() for c in ("coin_id", "block", "first", "second"))
+        in_first, in_second = own == first, own == second
         found, shared = correlations(table[in_first], table[in_second], min_days)
-        if rows["first"].iloc[0] == rows["second"].iloc[0]:
+        if first[0] == second[0]:
             found = np.triu(found, 1) + np.where(np.tri(len(found), dtype=bool), np.nan, 0)
             found = np.fmax(found, found.T)     # each pair once, so both sides show the same number
             sides = [(names, names, found, shared)]
@@ -89,10 +97,10 @@ def co_moving_coins(panel: DataFrame, partners: int = 5, min_days: int = 90, blo
             column = order.ravel()
             real = ~np.isnan(values[row, column])
             row, column = row[real], column[real]
-            kept.append(pd.DataFrame({"coin_id": own[row], "other_id": others[column], "correlation": values[row, column],
-                                      "n_days": many[row, column].astype(np.int64)}))
-        return pd.concat(kept)
+            kept.append(pa.table({"coin_id": pa.array(own[row], pa.string()), "other_id": pa.array(others[column], pa.string()),
+                                  "correlation": values[row, column], "n_days": many[row, column].astype(np.int64)}))
+        return pa.concat_tables(kept)
 
     ranked = Window.partitionBy("coin_id").orderBy(F.desc(F.round("correlation", 12)), "other_id")
-    return (dealt.groupBy("first", "second").applyInPandas(best, SCHEMA).withColumn("rank", F.row_number().over(ranked))
+    return (dealt.groupBy("first", "second").applyInArrow(best, SCHEMA).withColumn("rank", F.row_number().over(ranked))
             .where(F.col("rank") <= partners).select("coin_id", "rank", "other_id", "correlation", "n_days"))

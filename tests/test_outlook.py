@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quotebook.operators.comovement import co_moving_coins
+from quotebook.operators.comovement import co_moving_coins, returns_by_day
 from quotebook.operators.documents import document_fields, field_history
 from quotebook.operators.identifiers import suggest_ids
 from quotebook.operators.trends import divide
@@ -54,6 +56,21 @@ def test_co_movement_across_blocks_and_constant_returns(spark):
     assert {(r.other_id, round(r.correlation, 9)) for r in whole if r.coin_id == "copy" and r.rank == 1} == {("c00", 1.0)}
 
 
+def test_series_are_laid_out_without_an_object_for_each_day():
+    days = pa.chunked_array([[[3, 5], [4]], [[7]]], pa.list_(pa.int32()))
+    gains = pa.chunked_array([[[0.3, 0.5], [0.4]], [[0.7]]], pa.list_(pa.float64()))
+    nan = np.nan
+    np.testing.assert_array_equal(returns_by_day(days, gains), [[0.3, nan, 0.5, nan, nan], [nan, 0.4, nan, nan, nan], [nan, nan, nan, nan, 0.7]])
+    many = np.arange(0, 300 * 1000 + 1, 1000, dtype=np.int32)
+    days = pa.chunked_array([pa.ListArray.from_arrays(many, np.tile(np.arange(1000, dtype=np.int32), 300))])
+    gains = pa.chunked_array([pa.ListArray.from_arrays(many, np.linspace(0, 1, 300 * 1000))])
+    tracemalloc.start()
+    table = returns_by_day(days, gains)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert table.shape == (300, 1000) and peak < 5 * table.nbytes
+
+
 def line_cost(x, y):
     if len(x) < 3:
         return 1.0
