@@ -1,7 +1,7 @@
 """Group near-duplicate documents by consistent weighted sampling.
 
 Texts become sets of five-word shingles, weighted by how often they stand in the
-text (tf) and, mildly, by how rare they are in the corpus (idf).  Improved consistent
+text (tf) and by how rare they are in the corpus (idf).  Improved consistent
 weighted sampling draws shingles so that two texts draw the same one with the
 probability of their weighted Jaccard similarity.  Bands of draws bring candidates
 together in buckets.  A bucket picks leaders that differ from each other, and each member
@@ -10,9 +10,9 @@ square; large buckets are cut into blocks, whose leaders meet again.  Pairs are
 on whole texts.  That joins most classes cheaply.  Then all members of a bucket that are
 still in different classes are compared with each other, so that no link of a bucket is lost.
 
-The idf range is narrow on purpose: the shingles that thousands of copies share are
-frequent *because* of the copies, and full idf would weigh them below the copies' few
-edits and tear large groups apart.
+The idf falls with the logarithm of a shingle's document frequency, counted over all texts, but
+never to nothing: the shingles that thousands of copies share are frequent *because* of the copies,
+and an unbounded idf would weigh them below the copies' few edits and tear large groups apart.
 """
 
 from __future__ import annotations
@@ -31,16 +31,17 @@ from quotebook.operators.common import join_small, materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 14, 4          # a pair at 0.8 shares a band with probability 0.9994
+BANDS, ROWS = 16, 4          # a pair at 0.8 shares a band with probability 0.9998
 DRAWS = BANDS * ROWS
-# Drawings of a pair at 0.8 agree in 45 of 56 places, give or take 3.
+# Drawings of a pair at 0.8 agree in 51 of 64 places, give or take 3.
 SKETCH_SIMILARITY = 0.6
 BLOCK = 2000                 # members of a bucket that one task compares at a time
 LEADERS = 3                  # leaders that a bucket pairs each member with
 PART = 500                   # members on either side when classes of a bucket are compared
-FREQUENT = 0.01              # shingles in fewer documents than this share count as rare
-IDF_RANGE = 0.1              # a shingle that every document has weighs this much less
+IDF_RANGE = 0.2              # a shingle that every document has weighs this much less than one of a single document
+CELLS = 1 << 22              # document frequencies are counted in this many cells, a power of 2
 
+_PARTS = 64                  # cells are added up in this many parts
 _STEP = 0.1                  # weights are drawn for on a log scale with this step
 _LEVELS = 40
 _SPREAD = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(SHINGLE)]
@@ -70,41 +71,55 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found[places], np.diff(np.append(places, len(found))), np.searchsorted(places, bounds)
 
 
-def frequent_shingles(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, shares of the documents)`` of the corpus' frequent shingles, by hash.
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELLS.bit_length() + 1)).astype(np.int64)
 
-    A shingle that at least ``FREQUENT`` of all documents hold is that frequent in some
-    block of texts.  Blocks report those only, and only if two of their texts hold them.  So a
-    share may be low by ``FREQUENT``, and by up to 1 / n where blocks hold n < 100 long texts;
-    a text that fills a block alone isn't counted.
+
+def document_frequencies(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """In how many documents the shingles of each of ``CELLS`` cells stand; every shingle of every text counts.
+
+    Shingles are dealt into cells by hash, so the counts need the same memory for any corpus.
     """
-    def count(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        hashes, _, bounds = shingles(data, offsets)
-        own, many = np.unique(hashes, return_counts=True)
-        common = many >= max(2, FREQUENT * (len(offsets) - 1))
-        found = [None] * (len(offsets) - 1)
-        found[0] = [{"shingle": h, "many": n} for h, n in zip(own[common].view(np.int64).tolist(), many[common].tolist())]
-        return [pa.array(found, pa.list_(pa.struct([("shingle", pa.int64()), ("many", pa.int64())])))]
-
-    flagged = documents.select(F.lit(True).alias("here"), F.col(f"`{text}`").alias("text"))
-    counted = map_texts(flagged, count, "found array<struct<shingle:long,many:long>>", ["here"])
-    total = documents.count()
-    rows = (counted.select(F.inline("found")).groupBy("shingle").agg(F.sum("many").alias("many"))
-            .filter(F.col("many") >= FREQUENT * total).toPandas())
-    hashes = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], rows["many"].to_numpy(np.float64)[order] / max(total, 1)
-
-
-def weights(hashes: np.ndarray, occurrences: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """tf times an idf between 1 (rare) and 1 - IDF_RANGE (in every document)."""
-    known, shares = frequent
-    result = occurrences.astype(np.float64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        hit = known[at] == hashes
-        result[hit] *= 1 - IDF_RANGE * np.log(shares[at[hit]] / FREQUENT) / np.log(1 / FREQUENT)
-    return result
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        many = np.zeros(CELLS, np.uint32)
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                np.add.at(many, _cells(shingles(data, offsets)[0]), 1)
+        if many.any():
+            parts = many.reshape(_PARTS, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "many"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, many in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(many.as_buffer(), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "many"])
+
+    schema = "part int, many binary"
+    counted = documents.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(count, schema)
+    found = np.zeros((_PARTS, CELLS // _PARTS), np.uint32)
+    for part, many in counted.repartition("part").mapInArrow(add, schema).collect():
+        found[part] = np.frombuffer(many, np.uint32)
+    return found.ravel()
+
+
+def inverse_frequencies(many: np.ndarray, total: int) -> np.ndarray:
+    """The idf of every cell's shingles: 1 for a single document, and less with the logarithm of the documents' number.
+
+    Other shingles of a cell add about the mean of all cells to its count, which is taken off again.
+    """
+    idf = many.astype(np.float32)
+    idf -= many.mean()
+    np.log(np.clip(idf, 1, max(total, 1), out=idf), out=idf)
+    idf *= -IDF_RANGE / np.log(max(total, 2))
+    idf += 1
+    return idf.astype(np.float16)
+
+
+def weights(hashes: np.ndarray, occurrences: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """tf times idf."""
+    return occurrences * idf[_cells(hashes)].astype(np.float64)
 
 
 def _variates() -> tuple[np.ndarray, np.ndarray]:
@@ -152,14 +167,14 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return max(float(shared / (a[1].sum() + b[1].sum() - shared)), float(common / (len(a[0]) + len(b[0]) - common)))
 
 
-def sketches(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def sketches(documents: DataFrame, idf: np.ndarray) -> DataFrame:
     """``doc_id``, ``digest`` of the text, and for texts with words ``keys``, one per band, and ``sketch``."""
     def sketch(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         hashes, occurrences, bounds = shingles(data, offsets)
         full = np.flatnonzero(np.diff(bounds))
         keys, drawn = [None] * (len(offsets) - 1), [None] * (len(offsets) - 1)
         if len(full):
-            samples = draw(hashes, weights(hashes, occurrences, frequent), np.append(bounds[full], len(hashes)))
+            samples = draw(hashes, weights(hashes, occurrences, idf), np.append(bounds[full], len(hashes)))
             spread = np.array(_SPREAD[:ROWS])
             bands = mix((samples.reshape(-1, BANDS, ROWS) * spread).sum(2) + np.arange(BANDS, dtype=np.uint64))
             for row, k, s in zip(full.tolist(), bands.view(np.int64).tolist(), samples.astype(np.uint16)):
@@ -262,7 +277,7 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
         keys = leaders.join(open_keys, "key").select("doc_id", "key")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, idf: np.ndarray) -> DataFrame:
     """Keep the pairs whose whole texts are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,7 +288,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, frequent: tuple[np.ndarray
                     own = []
                     for _, data, offsets in text_blocks(part.column(column)):
                         hashes, occurrences, bounds = shingles(data, offsets)
-                        weight = weights(hashes, occurrences, frequent)
+                        weight = weights(hashes, occurrences, idf)
                         own += [(hashes[a:b], weight[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
                     sets.append(own)
                 near = [similarity(a, b) >= SIMILARITY for a, b in zip(*sets)]
@@ -334,18 +349,18 @@ def _unlinked(held: tuple, rows: tuple, band: int) -> tuple[np.ndarray, np.ndarr
     return a[order], b[order]
 
 
-def _compare_blocks(placed: DataFrame, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+def _compare_blocks(placed: DataFrame, idf: np.ndarray | None = None) -> DataFrame:
     """Compare the held side of every block (0) with its other rows (1 and 2).
 
     ``placed`` has ``key``, ``part``, ``block``, ``side``, ``band``, ``doc_id``, ``class_id`` and ``sketch``.  Without
-    ``frequent``, these are the rows that have a partner left to verify.  With it, ``placed`` has ``text`` too, and
+    ``idf``, these are the rows that have a partner left to verify.  With it, ``placed`` has ``text`` too, and
     the result is the links ``doc_id`` and ``leader`` that join classes.
     """
     def weighed(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         own = []
         for _, data, offsets in text_blocks(column):
             hashes, occurrences, bounds = shingles(data, offsets)
-            weight = weights(hashes, occurrences, frequent)
+            weight = weights(hashes, occurrences, idf)
             own += [(hashes[a:b].copy(), weight[a:b].copy()) for a, b in zip(bounds[:-1], bounds[1:])]
         return own
 
@@ -370,7 +385,7 @@ def _compare_blocks(placed: DataFrame, frequent: tuple[np.ndarray, np.ndarray] |
                 rows = batch.slice(start, 2000)
                 key, part, block, side, band, ids, classes = (rows.column(i).to_numpy() for i in range(7))
                 drawn = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint16).reshape(-1, DRAWS)
-                sets = weighed(rows.column(8)) if frequent else []
+                sets = weighed(rows.column(8)) if idf is not None else []
                 new = (key[1:] != key[:-1]) | (part[1:] != part[:-1]) | (block[1:] != block[:-1]) | ((side[1:] > 0) != (side[:-1] > 0))
                 edges = np.flatnonzero(np.concatenate([[True], new, [True]])).tolist()
                 partners, found = [], []
@@ -382,24 +397,24 @@ def _compare_blocks(placed: DataFrame, frequent: tuple[np.ndarray, np.ndarray] |
                         kept.append((own, sets[a:b], rows.slice(a, b - a)))
                         continue
                     for held, their, source in kept:
-                        if frequent:
+                        if idf is not None:
                             found += links(held, their, own, sets[a:b], int(band[a]), joined)
                             continue
                         one, other = (np.unique(x) for x in _unlinked(held, own, int(band[a])))
                         if len(one):
                             partners += [source.take(pa.array(one)), rows.slice(a, b - a).take(pa.array(other))]
-                if frequent:
+                if idf is not None:
                     yield pa.RecordBatch.from_pydict({"doc_id": pa.array([max(p) for p in found], pa.int64()),
                                                       "leader": pa.array([min(p) for p in found], pa.int64())})
                 else:
                     yield from partners
 
     dealt = placed.repartition("key", "part", "block").sortWithinPartitions("key", "part", "block", "side")
-    return dealt.mapInArrow(run, "doc_id long, leader long" if frequent else placed.schema)
+    return dealt.mapInArrow(run, "doc_id long, leader long" if idf is not None else placed.schema)
 
 
 def links_between_classes(sketched: DataFrame, classes: DataFrame, documents: DataFrame,
-                          frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+                          idf: np.ndarray) -> DataFrame:
     """Verified links that join ``classes`` (``doc_id``, ``class_id``): of all pairs that share a bucket, none is left out.
 
     Only members outside a bucket's largest class have to meet all others, so a large group of copies costs
@@ -426,7 +441,7 @@ def links_between_classes(sketched: DataFrame, classes: DataFrame, documents: Da
               .select("key", "part", "block", "side", "band", "doc_id", "class_id", "sketch"))
     doubtful = materialize(_compare_blocks(placed).distinct(), "doubtful")
     texts = join_small(documents, doubtful.select("doc_id").distinct(), "doc_id", "left_semi")
-    return _compare_blocks(doubtful.join(texts, "doc_id").select(*doubtful.columns, "text"), frequent)
+    return _compare_blocks(doubtful.join(texts, "doc_id").select(*doubtful.columns, "text"), idf)
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -439,8 +454,8 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     no links but to equal texts.  Rows without an id are left out.
     """
     docs = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
-    frequent = frequent_shingles(docs)
-    drawn = materialize(sketches(docs, frequent), "sketches")
+    idf = inverse_frequencies(document_frequencies(docs), docs.count())
+    drawn = materialize(sketches(docs, idf), "sketches")
     repeated = (drawn.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("many"))
                 .filter("many > 1").select("digest", "copy_of"))
     copies = materialize(join_small(drawn, materialize(repeated, "repeated"), "digest").select(
@@ -448,8 +463,8 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     # Of equal texts only the first goes on; it stands for all.
     firsts = copies.filter("doc_id = copy_of and keys is not null")
     pairs = materialize(candidate_pairs(firsts), "candidates")
-    classes = components(_verified(pairs, docs, frequent))
-    more = materialize(links_between_classes(firsts, classes, docs, frequent), "more_links")
+    classes = components(_verified(pairs, docs, idf))
+    more = materialize(links_between_classes(firsts, classes, docs, idf), "more_links")
     if not more.isEmpty():
         classes = components(classes.select("doc_id", F.col("class_id").alias("leader")).union(more))
     classes = classes.withColumnRenamed("doc_id", "copy_of")

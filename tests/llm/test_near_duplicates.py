@@ -7,7 +7,8 @@ import random
 import numpy as np
 
 from quotebook.llm import near_duplicates
-from quotebook.llm.near_duplicates import components, draw, drop_near_duplicates, near_duplicate_classes
+from quotebook.llm.near_duplicates import (IDF_RANGE, components, document_frequencies, draw, drop_near_duplicates,
+                                           inverse_frequencies, near_duplicate_classes, shingles, weights)
 from quotebook.llm.text_batches import mix
 from tests.llm.rows import documents, words
 
@@ -93,6 +94,20 @@ def test_no_rows_and_no_links(spark):
     assert {tuple(r) for r in near_duplicate_classes(documents(spark, ["a b", "c d"])).collect()} == {(0, 0, 0), (1, 1, 1)}
 
 
+def test_every_shingle_counts_for_the_idf(spark):
+    rng = random.Random(10)
+    passages = {many: prose(rng, 5) for many in (1, 3, 30, 600)}     # the first stand in under 1 % of the texts
+    texts = [" ".join(w for many, passage in passages.items() if i % (600 // many) == 0 for w in [*passage, f"y{i}"]) for i in range(600)]
+    counted = document_frequencies(documents(spark, [*texts, None, ""]).repartition(7))
+    assert counted.sum() == sum(len({tuple(w[i:i + 5]) for i in range(len(w) - 4)}) for w in map(words, texts))
+    idf = inverse_frequencies(counted, 600)
+    found = []
+    for passage in passages.values():
+        data = np.frombuffer(" ".join(passage).encode(), np.uint8)
+        found.append(float(weights(*shingles(data, np.array([0, len(data)]))[:2], idf)[0]))
+    assert np.allclose(found, [1 - IDF_RANGE * np.log(many) / np.log(600) for many in passages], atol=0.002)
+
+
 def test_draws_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(3)
     hashes = np.sort(mix(rng.integers(0, 1 << 62, 900).astype(np.uint64)))
