@@ -10,9 +10,10 @@ square; large buckets are cut into blocks, whose leaders meet again.  Pairs are
 on whole texts.  That joins most classes cheaply.  Then all members of a bucket that are
 still in different classes are compared with each other, so that no link of a bucket is lost.
 
-The idf falls with the logarithm of a shingle's document frequency, counted over all texts, but
-never to nothing: the shingles that thousands of copies share are frequent *because* of the copies,
-and an unbounded idf would weigh them below the copies' few edits and tear large groups apart.
+The idf is the logarithm of how many times more documents there are than hold the shingle, counted over
+all texts.  The shingles that thousands of copies share are frequent *because* of the copies, and weigh
+less than the copies' few edits.  So that large groups stay whole, every text is also drawn from with all
+weights at 1, and texts are linked by either similarity.
 """
 
 from __future__ import annotations
@@ -33,16 +34,16 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 4          # a pair at 0.8 shares a band with probability 0.9994
 DRAWS = BANDS * ROWS
+VIEWS = 2                    # texts are drawn from by tf and idf, and with all weights at 1
 # Drawings of a pair at 0.8 agree in 45 of 56 places, give or take 3.
 SKETCH_SIMILARITY = 0.6
 BLOCK = 2000                 # members of a bucket that one task compares at a time
 LEADERS = 3                  # leaders that a bucket pairs each member with
 PART = 500                   # members on either side when classes of a bucket are compared
-IDF_RANGE = 0.1              # a shingle that every document has weighs this much less than one of a single document
 CELLS = 1 << 22              # document frequencies are counted in this many cells, a power of 2
 
 _PARTS = 64                  # cells are added up in this many parts
-_STEP = 0.1                  # weights are drawn for on a log scale with this step
+_STEP = 0.18                 # weights are drawn for on a log scale with this step, up to about 800
 _LEVELS = 40
 _SPREAD = [np.uint64(pow(0xD6E8FEB86659FD93, i, 1 << 64)) for i in range(SHINGLE)]
 
@@ -105,16 +106,16 @@ def document_frequencies(documents: DataFrame, text: str = "text") -> np.ndarray
 
 
 def inverse_frequencies(many: np.ndarray, total: int) -> np.ndarray:
-    """The idf of every cell's shingles: 1 for a single document, and less with the logarithm of the documents' number.
+    """The idf of every cell's shingles: 1 if all documents hold them, and more with the logarithm of their rarity.
 
     Other shingles of a cell add about the mean of all cells to its count, which is taken off again.
     """
     idf = many.astype(np.float32)
     idf -= many.mean()
-    np.log(np.clip(idf, 1, max(total, 1), out=idf), out=idf)
-    idf *= -IDF_RANGE / np.log(max(total, 2))
+    np.clip(idf, 1, max(total, 1), out=idf)
     idf += 1
-    return idf.astype(np.float16)
+    np.log(idf, out=idf)
+    return (1 + np.log(1 + max(total, 1)) - idf).astype(np.float16)
 
 
 def weights(hashes: np.ndarray, occurrences: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -156,6 +157,12 @@ def draw(hashes: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> np.ndarr
     return samples
 
 
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many of ``DRAWS`` places sketches agree, in the view in which they agree most."""
+    same = a == b
+    return same.reshape(*same.shape[:-1], VIEWS, DRAWS).sum(-1, dtype=np.uint8).max(-1)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two ``(sorted hashes, weights)`` sets, or the plain one if it is higher.
 
@@ -168,15 +175,16 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def sketches(documents: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``doc_id``, ``digest`` of the text, and for texts with words ``keys``, one per band, and ``sketch``."""
+    """``doc_id``, ``digest`` of the text, and for texts with words ``keys``, one per view and band, and ``sketch``."""
     def sketch(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         hashes, occurrences, bounds = shingles(data, offsets)
         full = np.flatnonzero(np.diff(bounds))
         keys, drawn = [None] * (len(offsets) - 1), [None] * (len(offsets) - 1)
         if len(full):
-            samples = draw(hashes, weights(hashes, occurrences, idf), np.append(bounds[full], len(hashes)))
+            views = [weights(hashes, occurrences, idf), np.ones(len(hashes))]
+            samples = np.hstack([draw(hashes, weight, np.append(bounds[full], len(hashes))) for weight in views])
             spread = np.array(_SPREAD[:ROWS])
-            bands = mix((samples.reshape(-1, BANDS, ROWS) * spread).sum(2) + np.arange(BANDS, dtype=np.uint64))
+            bands = mix((samples.reshape(-1, VIEWS * BANDS, ROWS) * spread).sum(2) + np.arange(VIEWS * BANDS, dtype=np.uint64))
             for row, k, s in zip(full.tolist(), bands.view(np.int64).tolist(), samples.astype(np.uint16)):
                 keys[row], drawn[row] = k, s.tobytes()
         return [pa.array(keys, pa.list_(pa.int64())), pa.array(drawn, pa.binary())]
@@ -191,18 +199,18 @@ def _nearest_leaders(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     Whoever isn't like an earlier leader becomes one.  A member is paired with the leaders
     most like it whose sketches agree well enough with its own.
     """
-    best, leaders, agreement = np.zeros(len(drawn), np.int64), [], []
+    best, leaders, agree = np.zeros(len(drawn), np.uint8), [], []
     for i in range(len(drawn)):
         if best[i] < SIMILARITY * DRAWS:
-            near = (drawn == drawn[i]).sum(1)
+            near = agreement(drawn, drawn[i])
             near[i] = 0
             best = np.maximum(best, near)
             leaders.append(i)
-            agreement.append(near.astype(np.int8))
-    agreement, leaders = np.stack(agreement), np.array(leaders)
+            agree.append(near.astype(np.int8))
+    agree, leaders = np.stack(agree), np.array(leaders)
     most = min(LEADERS, len(leaders))
-    top = np.argpartition(-agreement, most - 1, axis=0)[:most]
-    near = np.take_along_axis(agreement, top, 0) >= SKETCH_SIMILARITY * DRAWS
+    top = np.argpartition(-agree, most - 1, axis=0)[:most]
+    near = np.take_along_axis(agree, top, 0) >= SKETCH_SIMILARITY * DRAWS
     return np.nonzero(near)[1], leaders[top[near]], leaders
 
 
@@ -217,12 +225,12 @@ def _bucket_pairs(members: DataFrame) -> DataFrame:
 
         def pair(rows: pa.Table) -> pa.RecordBatch:
             keys, blocks, ids = (rows.column(i).to_numpy() for i in range(3))
-            drawn = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint16).reshape(-1, DRAWS)
+            drawn = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint16).reshape(-1, VIEWS * DRAWS)
             edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1]), [True]]))
             sizes = np.diff(edges)
             # Most buckets hold two texts: these are compared all at once.
             two = edges[:-1][sizes == 2]
-            alike = (drawn[two] == drawn[two + 1]).mean(1)
+            alike = agreement(drawn[two], drawn[two + 1]) / DRAWS
             near = two[alike >= SKETCH_SIMILARITY]
             members, their, leaders = [near + 1], [near], [two, two[alike < SIMILARITY] + 1, edges[:-1][sizes == 1]]
             for a, n in zip(edges[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
@@ -338,10 +346,10 @@ def _unlinked(held: tuple, rows: tuple, band: int) -> tuple[np.ndarray, np.ndarr
     step = max(1, (1 << 16) // len(ids))
     for at in range(0, len(rows[0]), step):
         other, their, sketch, side = (c[at:at + step] for c in rows)
-        agree = (drawn[:, None] == sketch[None]).sum(2, dtype=np.uint8)
+        agree = agreement(drawn[:, None], sketch[None])
         a, b = np.nonzero((agree >= SKETCH_SIMILARITY * DRAWS) & (classes[:, None] != their)
                           & ((side == 1) | (ids[:, None] < other)))
-        shared = (drawn[a] == sketch[b]).reshape(-1, BANDS, ROWS).all(2)
+        shared = (drawn[a] == sketch[b]).reshape(-1, VIEWS * BANDS, ROWS).all(2)
         here = shared.argmax(1) == band
         found.append((a[here], b[here] + at, agree[a, b][here]))
     a, b, agree = (np.concatenate(x) for x in zip(*found))
@@ -384,7 +392,7 @@ def _compare_blocks(placed: DataFrame, idf: np.ndarray | None = None) -> DataFra
             for start in range(0, batch.num_rows, 2000):
                 rows = batch.slice(start, 2000)
                 key, part, block, side, band, ids, classes = (rows.column(i).to_numpy() for i in range(7))
-                drawn = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint16).reshape(-1, DRAWS)
+                drawn = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint16).reshape(-1, VIEWS * DRAWS)
                 sets = weighed(rows.column(8)) if idf is not None else []
                 new = (key[1:] != key[:-1]) | (part[1:] != part[:-1]) | (block[1:] != block[:-1]) | ((side[1:] > 0) != (side[:-1] > 0))
                 edges = np.flatnonzero(np.concatenate([[True], new, [True]])).tolist()
@@ -448,8 +456,7 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     """``doc_id``, ``class_id`` (the smallest id of its class) and ``copy_of`` for every document.
 
     Documents are in one class if a chain of links leads from one to the other; a link
-    is a weighted similarity of at least 0.8 or an equal text.  Texts that are compared for
-    it are also linked by a plain similarity of 0.8, but such pairs aren't searched for.
+    is a similarity of at least 0.8, by tf and idf or with all weights at 1, or an equal text.
     ``copy_of`` is the smallest id with an equal text.  A null text is empty, and texts without words have
     no links but to equal texts.  Rows without an id are left out.
     """

@@ -7,8 +7,8 @@ import random
 import numpy as np
 
 from quotebook.llm import near_duplicates
-from quotebook.llm.near_duplicates import (IDF_RANGE, components, document_frequencies, draw, drop_near_duplicates,
-                                           inverse_frequencies, near_duplicate_classes, shingles, weights)
+from quotebook.llm.near_duplicates import (components, document_frequencies, draw, drop_near_duplicates, inverse_frequencies,
+                                           near_duplicate_classes, shingles, weights)
 from quotebook.llm.text_batches import mix
 from tests.llm.rows import documents, words
 
@@ -105,7 +105,19 @@ def test_every_shingle_counts_for_the_idf(spark):
     for passage in passages.values():
         data = np.frombuffer(" ".join(passage).encode(), np.uint8)
         found.append(float(weights(*shingles(data, np.array([0, len(data)]))[:2], idf)[0]))
-    assert np.allclose(found, [1 - IDF_RANGE * np.log(many) / np.log(600) for many in passages], atol=0.002)
+    assert np.allclose(found, [1 + np.log(601 / (1 + many)) for many in passages], atol=0.002)
+
+
+def test_rare_passages_link_texts_with_different_boilerplate(spark):
+    rng = random.Random(11)
+    boilerplate = [prose(rng, 30) for _ in range(4)]
+    texts = []
+    for i in range(200):
+        own = [f"y{rng.randint(0, 10 ** 9)}" for _ in range(200)]
+        texts += [" ".join(boilerplate[(i + turn) % 4] + own) for turn in (0, 1)]
+    assert jaccard(texts[0], texts[1]) < 0.78
+    found = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == {(i, i - i % 2) for i in range(400)}
 
 
 def test_draws_agree_as_often_as_weights_overlap():
